@@ -110,9 +110,9 @@ def on_time_flag(arr: Column, dep: Column, threshold: int = 15) -> Column:
 
 def flight_date(year: Column | str = "Year", month: Column | str = "Month", day: Column | str = "DayofMonth") -> Column:
     """The calendar date of the flight, or null when the fields do not form a real date."""
-    return F.try_make_timestamp_ntz(
-        parse_int(year), parse_int(month), parse_int(day), F.lit(0), F.lit(0), F.lit(0)
-    ).cast("date")
+    y = parse_int(year)
+    ts = F.try_make_timestamp_ntz(y, parse_int(month), parse_int(day), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(y.between(1, 9999), ts.cast("date"))
 
 
 __all__ = [

@@ -59,3 +59,11 @@ cancelled AS (
   SELECT *, {CODE} AS code, {FILE_YEAR} AS file_year
   FROM flights WHERE {NOT_HEADER} AND ({CANCELLED}) = 1
 )"""
+
+
+def date_of(y: str, m: str, d: str) -> str:
+    yi, mi, di = int_of(y), int_of(m), int_of(d)
+    return (
+        f"CASE WHEN ({yi}) BETWEEN 1 AND 9999 AND ({mi}) IS NOT NULL AND ({di}) IS NOT NULL "
+        f"THEN TRY_CAST(printf('%04d-%02d-%02d', {yi}, {mi}, {di}) AS DATE) END"
+    )

@@ -35,12 +35,12 @@ def top_cancellation_reason(flights: DataFrame, reasons: DataFrame) -> DataFrame
     """The most frequent of the four reason codes, with its description; no row when none occurs."""
     counts = cancellation_counts(flights).where(F.col("code").isin(list(REASON_CODES)))
     top = counts.orderBy(F.col("n_flights").desc(), F.col("code").asc()).limit(1)
-    labels = F.broadcast(reasons.select("code", "description"))
+    labels = reasons.select("code", "description")
     return top.join(labels, "code", "left").select("code", "description", "n_flights")
 
 
 def cancellation_counts_labelled(flights: DataFrame, reasons: DataFrame) -> DataFrame:
-    labels = F.broadcast(reasons.select("code", "description"))
+    labels = reasons.select("code", "description")
     return cancellation_counts(flights).join(labels, "code", "left").select("code", "n_flights", "description")
 
 

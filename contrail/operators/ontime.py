@@ -60,6 +60,16 @@ def ontime_carrier_ranking(flights: DataFrame) -> DataFrame:
     return ranked.select("rank", "carrier", "n_on_time", "n_flights", "probability")
 
 
+def carrier_on_time_named(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per-carrier probability with the description of the exactly equal carrier code."""
+    names = carriers.select(F.col("code").alias("carrier"), "description")
+    return (
+        carrier_on_time_probability(flights)
+        .join(names, "carrier", "left")
+        .select("carrier", "n_on_time", "n_flights", "probability", "description")
+    )
+
+
 def carrier_on_time_extremes(flights: DataFrame, k: int = 3) -> DataFrame:
     return extremes(carrier_on_time_probability(flights), "carrier", "probability", k)
 
@@ -210,3 +220,7 @@ SELECT c.file_year, c.carrier, c.probability, p.probability AS prev_probability,
 FROM y c JOIN y p ON p.carrier = c.carrier AND p.file_year = c.file_year - 1"""
 
 FLIGHT_ON_TIME_FLAGS_SQL = f"WITH {COUNTED_FLIGHTS} SELECT UniqueCarrier AS carrier, file_year, on_time FROM counted"
+
+CARRIER_ON_TIME_NAMED_SQL = f"""
+SELECT p.carrier, p.n_on_time, p.n_flights, p.probability, c.description
+FROM ({CARRIER_PROBABILITY_SQL}) p LEFT JOIN carriers c ON c.code = p.carrier"""

@@ -109,12 +109,12 @@ def airport_taxi_median(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
 def state_taxi_time(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Pooled taxi mean per state, rolling airport totals up through the airport list.
 
-    Legs are first reduced to one row per airport, so the lookup join sees a
-    few thousand rows whatever the flight volume; the airport list is a
-    fixed-size dimension and is broadcast.
+    Legs are first reduced to one row per airport, so the lookup join sees one
+    row per airport code whatever the flight volume, and Spark chooses the
+    join from the measured sizes of both sides.
     """
     per_airport = airport_taxi_average(flights)
-    states = F.broadcast(airports.select(F.col("iata").alias("airport"), "state"))
+    states = airports.select(F.col("iata").alias("airport"), "state")
     return (
         per_airport.join(states, "airport", "left")
         .groupBy("state")
@@ -200,3 +200,13 @@ STATE_TAXI_TIME_SQL = f"""
 WITH {TAXI_LEGS}
 SELECT a.state, count(DISTINCT l.airport) AS n_airports, count(*) AS n_obs, sum(minutes) / count(*) AS avg_minutes
 FROM legs l LEFT JOIN airports a ON a.iata = l.airport GROUP BY a.state"""
+
+
+def airport_taxi_named(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Pooled taxi mean per airport with the name, city and state of the exactly equal code."""
+    names = airports.select(F.col("iata").alias("airport"), F.col("airport").alias("name"), "city", "state")
+    return (
+        airport_taxi_average(flights)
+        .join(names, "airport", "left")
+        .select("airport", "n_obs", "total_minutes", "avg_minutes", "name", "city", "state")
+    )

@@ -82,3 +82,12 @@ FLIGHTS_YEAR_PARTITIONED_SQL = (
     f"CAST(regexp_extract(source_file, '([0-9]+)[.]csv', 1) AS INTEGER) AS file_year "
     f"FROM flights WHERE {NOT_HEADER} AND {_ALL_VALID}"
 )
+
+_IDENTITY = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime")
+
+FLIGHT_CORRECTIONS_UPSERT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_IDENTITY)}
+                               ORDER BY ingested_at DESC, ArrDelay DESC NULLS LAST, DepDelay DESC NULLS LAST) AS rn
+  FROM ({TYPED_FLIGHTS_SQL}) WHERE {" AND ".join(f"{k} IS NOT NULL" for k in _IDENTITY)})
+WHERE rn = 1"""

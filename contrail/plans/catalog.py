@@ -8,9 +8,24 @@ is one lazy plan that Spark optimises end to end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from contrail.operators import cancellations, ontime, progressive, taxi
-from contrail.plans import tables
+from pyspark.sql import functions as F
+
+from contrail.operators import (
+    approx,
+    cancellations,
+    corrections,
+    metrics,
+    ontime,
+    progressive,
+    quality,
+    taxi,
+    typing,
+    words,
+)
+from contrail.plans import jobs, tables
+from contrail.session import scratch_path
+from contrail.sources import lines
+from contrail.sources import metrics as metric_sources
 
 
 # On-time probability
@@ -167,3 +182,158 @@ def progressive_carrier_extremes(spark: SparkSession, data_dir: str) -> DataFram
 
 def progressive_airport_taxi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return progressive.progressive_airport_taxi_extremes(tables.flights(spark, data_dir))
+
+
+# Named lookups
+
+def carrier_on_time_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ontime.carrier_on_time_named(tables.flights(spark, data_dir), tables.carriers(spark, data_dir))
+
+
+def airport_taxi_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taxi.airport_taxi_named(tables.flights(spark, data_dir), tables.airports(spark, data_dir))
+
+
+def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_codes(
+        tables.flights(spark, data_dir), tables.carriers(spark, data_dir), tables.airports(spark, data_dir)
+    )
+
+
+# Delivery quality
+
+def flights_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flights_without_headers(tables.flights(spark, data_dir))
+
+
+def deduplicated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.deduplicated_flights(tables.flights(spark, data_dir))
+
+
+def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_flight_rows(tables.flights(spark, data_dir))
+
+
+def flights_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flights_year_range(tables.flights(spark, data_dir), 1995, 2000)
+
+
+def late_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_flight_rows(tables.flights(spark, data_dir))
+
+
+def flight_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flight_field_validation(tables.flights(spark, data_dir))
+
+
+def field_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.field_coverage_by_year(tables.flights(spark, data_dir))
+
+
+def carrier_year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_year_span(tables.flights(spark, data_dir))
+
+
+def carrier_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_network_size(tables.flights(spark, data_dir))
+
+
+def delay_cause_minutes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delay_cause_minutes_by_carrier(tables.flights(spark, data_dir))
+
+
+# Typing, quarantine and stored tables
+
+def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typing.typed_flights(tables.flights(spark, data_dir))
+
+
+def malformed_flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typing.malformed_flights(tables.flights(spark, data_dir))
+
+
+def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the typed, year-partitioned store under the shared scratch folder and reads it back."""
+    path = scratch_path(spark, "flights_by_year")
+    jobs.write_year_partitioned(tables.flights(spark, data_dir), path)
+    return jobs.read_year_partitioned(spark, path)
+
+
+def flight_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.flight_corrections_upsert(tables.flights(spark, data_dir))
+
+
+# Raw lines
+
+def flight_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.parse_flight_lines(tables.flight_lines(spark, data_dir))
+
+
+def raw_lines_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.raw_lines_on_time_ranking(tables.flight_lines(spark, data_dir))
+
+
+# Metric files
+
+def metric_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metric_sources.parse_metric_lines(tables.metric_lines(spark, data_dir))
+
+
+def metric_tsv_render(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metric_sources.render_metric_lines(tables.metric_lines(spark, data_dir))
+
+
+def metric_file_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.metric_file_sort(tables.metric_lines(spark, data_dir))
+
+
+def metric_file_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.metric_file_extremes(tables.metric_lines(spark, data_dir))
+
+
+# Text
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.document_lines(tables.documents(spark, data_dir))
+
+
+def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.word_count(tables.documents(spark, data_dir))
+
+
+def ranked_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.ranked_word_count(tables.documents(spark, data_dir))
+
+
+def word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.word_count_by_language(tables.documents(spark, data_dir))
+
+
+def top_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.top_words(tables.documents(spark, data_dir))
+
+
+# Approximate statistics
+
+def carrier_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.carrier_delay_quantiles(tables.flights(spark, data_dir))
+
+
+def distinct_tails_per_carrier_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_tails_per_carrier(tables.flights(spark, data_dir))
+
+
+# Any measure by name
+
+def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named measure, ranked: flight measures over the flight table, words over the documents."""
+    flights = tables.flights(spark, data_dir)
+    docs = tables.documents(spark, data_dir)
+    frames = []
+    for name, (_, _, _, kind) in jobs.MEASURES.items():
+        ranked = jobs.ranked_measure(docs if kind == "text" else flights, name)
+        frames.append(ranked.select(F.lit(name).alias("measure"), "rank", "key", "value"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
