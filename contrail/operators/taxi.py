@@ -210,3 +210,5 @@ def airport_taxi_named(flights: DataFrame, airports: DataFrame) -> DataFrame:
         .join(names, "airport", "left")
         .select("airport", "n_obs", "total_minutes", "avg_minutes", "name", "city", "state")
     )
+
+STREAM_AIRPORT_TAXI_SQL = f"SELECT airport, total_minutes, n_obs, avg_minutes FROM ({AIRPORT_TAXI_SQL})"
