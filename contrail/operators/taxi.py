@@ -132,10 +132,12 @@ def unchanged_taxi_averages(flights: DataFrame) -> DataFrame:
     Built on the per-(year, airport) totals, whose size is years x airports,
     then a running sum over present years per airport.
     """
-    from contrail.operators.progressive import cumulative_totals
+    from contrail.operators.progressive import cumulative_totals, file_years
 
     per_year = taxi_average(taxi_legs(flights.withColumn("file_year", file_year()), "file_year"), "file_year", "airport")
-    cum = cumulative_totals(per_year, "airport", ["total_minutes", "n_obs"], fill={"total_minutes": 0.0, "n_obs": 0})
+    cum = cumulative_totals(
+        per_year, "airport", ["total_minutes", "n_obs"], file_years(flights), fill={"total_minutes": 0.0, "n_obs": 0}
+    )
     cum = cum.withColumn("avg_minutes", F.col("total_minutes") / F.col("n_obs"))
     w = Window.partitionBy("airport").orderBy("through_year")
     return (
