@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from contrail.schema import DECIMAL_FIELDS, INT_FIELDS
+from contrail.schema import DECIMAL_FIELDS
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Java's "$" also matches before a final line break, so patterns end with "\z".
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 MISSING = "NA"
 
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -37,10 +37,22 @@ def _trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+def _no_edge_whitespace(t: Column) -> Column:
+    # Byte order puts every control and white-space character of ASCII at or below ' '.
+    return (F.substring(t, 1, 1) > F.lit(" ")) & (F.substring(t, -1, 1) > F.lit(" "))
+
+
 def parse_int(c: Column | str) -> Column:
-    """The field as INT when it is a valid integer, else null (NA, empty, junk, overflow)."""
+    """The field as INT when it is a valid integer, else null (NA, empty, junk, overflow).
+
+    Spark's ANSI ``try_cast`` to INT accepts exactly an optional sign and
+    digits within range, after stripping surrounding white space of any
+    kind; the edge test then rejects text whose white space was not all
+    plain spaces (a tab or line break). This avoids a regular expression,
+    which would copy every value into a Java string.
+    """
     t = _trim_spaces(c)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+    return F.when(_no_edge_whitespace(t), t.try_cast("int"))
 
 
 def _finite(d: Column) -> Column:
@@ -116,7 +128,6 @@ def flight_date(year: Column | str = "Year", month: Column | str = "Month", day:
 
 
 __all__ = [
-    "INT_FIELDS",
     "parse_int",
     "parse_decimal",
     "parse_number",

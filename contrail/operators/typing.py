@@ -20,6 +20,14 @@ def first_malformed_field(fields: tuple[str, ...] = NUMERIC_FIELDS) -> Column:
     return F.coalesce(*[F.when(~field_is_valid(f), F.lit(f)) for f in fields])
 
 
+def all_fields_valid(fields: tuple[str, ...] = NUMERIC_FIELDS) -> Column:
+    """True when every numeric field is 'NA' or valid."""
+    ok = F.lit(True)
+    for f in fields:
+        ok = ok & field_is_valid(f)
+    return ok
+
+
 def typed_columns() -> list[Column]:
     return [
         (typed_field(f).alias(f) if f in NUMERIC_FIELDS else F.col(f)) for f in FLIGHT_FIELDS
@@ -28,11 +36,7 @@ def typed_columns() -> list[Column]:
 
 def typed_flights(flights: DataFrame) -> DataFrame:
     """Non-header rows whose numeric fields are all 'NA' or valid, with typed columns."""
-    return (
-        flights.where(not_header())
-        .where(first_malformed_field().isNull())
-        .select(*typed_columns())
-    )
+    return flights.where(not_header() & all_fields_valid()).select(*typed_columns())
 
 
 def malformed_flights(flights: DataFrame) -> DataFrame:
@@ -47,11 +51,7 @@ def malformed_flights(flights: DataFrame) -> DataFrame:
 
 def typed_flights_with_year(flights: DataFrame) -> DataFrame:
     """The typed table plus the file year, the layout of the partitioned flight store."""
-    return (
-        flights.where(not_header())
-        .where(first_malformed_field().isNull())
-        .select(*typed_columns(), file_year().alias("file_year"))
-    )
+    return flights.where(not_header() & all_fields_valid()).select(*typed_columns(), file_year().alias("file_year"))
 
 
 def _typed_sql(c: str) -> str:

@@ -23,7 +23,7 @@ from contrail.operators import (
     words,
 )
 from contrail.plans import jobs, tables
-from contrail.session import scratch_path
+from contrail.session import scratch_path, tune_session
 from contrail.sources import lines
 from contrail.sources import metrics as metric_sources
 
@@ -223,6 +223,7 @@ def late_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return quality.flight_field_validation(tables.flights(spark, data_dir))
 
 
@@ -245,27 +246,32 @@ def delay_cause_minutes_by_carrier(spark: SparkSession, data_dir: str) -> DataFr
 # Typing, quarantine and stored tables
 
 def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return typing.typed_flights(tables.flights(spark, data_dir))
 
 
 def malformed_flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return typing.malformed_flights(tables.flights(spark, data_dir))
 
 
 def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the typed, year-partitioned store under the shared scratch folder and reads it back."""
+    tune_session(spark)
     path = scratch_path(spark, "flights_by_year")
     jobs.write_year_partitioned(tables.flights(spark, data_dir), path)
     return jobs.read_year_partitioned(spark, path)
 
 
 def flight_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return corrections.flight_corrections_upsert(tables.flights(spark, data_dir))
 
 
 # Raw lines
 
 def flight_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return lines.parse_flight_lines(tables.flight_lines(spark, data_dir))
 
 

@@ -26,6 +26,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/contrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Generated methods above this size are not JIT-compiled by the JVM; Spark then
+# falls back from whole-stage code generation for that stage, which runs faster.
+HUGE_METHOD_LIMIT = "8000"
+
+
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Settings for wide plans that type all 29 record fields at once.
+
+    Raises nothing and changes only the code-generation method limit, and
+    only while it is still at Spark's default.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535") == "65535":
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
+    return spark
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's own file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -44,5 +60,6 @@ def build_session(app_name: str = "contrail", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
     )
     return builder.getOrCreate()
