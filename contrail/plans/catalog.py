@@ -15,6 +15,7 @@ from contrail.operators import (
     cancellations,
     corrections,
     metrics,
+    model,
     ontime,
     progressive,
     quality,
@@ -343,3 +344,10 @@ def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Prediction
+
+def on_time_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the on-time model on most flights and scores every flight with known delays."""
+    return model.on_time_likelihood(tables.flights(spark, data_dir))

@@ -103,3 +103,14 @@ def test_taxi_plan_reads_flights_once(spark, small_dir):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Generate inline" in plan
+
+
+def test_on_time_model_beats_chance_on_held_out_rows(spark, data_root):
+    from contrail.operators import model
+
+    flights = tables.flights(spark, str(data_root / "sf0.01"))
+    fitted, rows = model.fit_on_time_model(flights)
+    quality = model.held_out_quality(model.score_flights(fitted, rows))
+    assert quality["n_held_out"] > 0
+    assert quality["accuracy"] >= quality["majority_rate"] - 0.01
+    assert quality["auc"] > 0.5
