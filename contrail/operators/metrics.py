@@ -22,8 +22,15 @@ def valid_metric_entries(lines: DataFrame) -> DataFrame:
 
 def metric_file_sort(lines: DataFrame) -> DataFrame:
     """Valid lines ranked within their folder: largest value first, ties by key."""
-    entries = valid_metric_entries(lines).select("folder", "key", "value")
-    ranked = sequential_rank(entries, [F.col("value").desc(), F.col("key").asc()], partition_by=["folder"])
+    entries = valid_metric_entries(lines).select(
+        "folder", "key", "value", F.xxhash64("path", "offset").alias("_line_hash")
+    )
+    ranked = sequential_rank(
+        entries,
+        [F.col("value").desc(), F.col("key").asc()],
+        partition_by=["folder"],
+        tiebreak=F.col("_line_hash"),
+    )
     return ranked.select("folder", "rank", "key", "value")
 
 

@@ -165,31 +165,30 @@ def carrier_year_span(flights: DataFrame) -> DataFrame:
 def carrier_network_size(flights: DataFrame) -> DataFrame:
     """Distinct airports and routes served by each carrier, and its row count.
 
-    Each distinct count is its own two-phase ``distinct`` on (carrier, code)
-    pairs, so a carrier flying a large share of all flights is spread over
-    every task before its pairs are counted.
+    One scan reduces the flights to (carrier, origin, dest, rows), a table no
+    larger than the route network, with a two-phase aggregate: a carrier flying
+    a large share of all flights is reduced inside every task first. Airport
+    and route counts are then taken from that small table.
     """
-    base = flights.where(not_header() & F.col("UniqueCarrier").isNotNull()).select(
-        F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest"
+    legs = (
+        flights.where(not_header() & F.col("UniqueCarrier").isNotNull())
+        .groupBy(F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rows_and_routes = legs.groupBy("carrier").agg(
+        F.sum("n").alias("n_rows"),
+        F.count_if(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).alias("n_routes"),
     )
-    rows = base.groupBy("carrier").agg(F.count(F.lit(1)).alias("n_rows"))
     airports = (
-        base.select("carrier", F.explode(F.array("Origin", "Dest")).alias("airport"))
+        legs.select("carrier", F.explode(F.array("Origin", "Dest")).alias("airport"))
         .where(F.col("airport").isNotNull())
         .distinct()
         .groupBy("carrier")
         .agg(F.count(F.lit(1)).alias("n_airports"))
     )
-    routes = (
-        base.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
-        .distinct()
-        .groupBy("carrier")
-        .agg(F.count(F.lit(1)).alias("n_routes"))
-    )
     return (
-        rows.join(airports, "carrier", "left")
-        .join(routes, "carrier", "left")
-        .fillna(0, ["n_airports", "n_routes"])
+        rows_and_routes.join(airports, "carrier", "left")
+        .fillna(0, ["n_airports"])
         .select("carrier", "n_airports", "n_routes", "n_rows")
     )
 
@@ -214,24 +213,27 @@ def delay_cause_minutes_by_carrier(flights: DataFrame) -> DataFrame:
 
 
 def unmatched_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Carrier and airport codes used by flights but missing from the reference lists."""
-    rows = flights.where(not_header())
-    carrier_refs = (
-        rows.where(F.col("UniqueCarrier").isNotNull())
-        .groupBy(F.col("UniqueCarrier").alias("code"))
-        .agg(F.count(F.lit(1)).alias("n_refs"))
-        .join(carriers.select("code"), "code", "left_anti")
-        .select(F.lit("carrier").alias("kind"), "code", "n_refs")
+    """Carrier and airport codes used by flights but missing from the reference lists.
+
+    One scan turns each flight into its (kind, code) references and counts
+    them per code; only those per-code counts meet the reference lists.
+    """
+    refs = F.array(
+        F.struct(F.lit("carrier").alias("kind"), F.col("UniqueCarrier").alias("code")),
+        F.struct(F.lit("airport").alias("kind"), F.col("Origin").alias("code")),
+        F.struct(F.lit("airport").alias("kind"), F.col("Dest").alias("code")),
     )
-    airport_refs = (
-        rows.select(F.explode(F.array("Origin", "Dest")).alias("code"))
+    counts = (
+        flights.where(not_header())
+        .select(F.inline(refs))
         .where(F.col("code").isNotNull())
-        .groupBy("code")
+        .groupBy("kind", "code")
         .agg(F.count(F.lit(1)).alias("n_refs"))
-        .join(airports.select(F.col("iata").alias("code")), "code", "left_anti")
-        .select(F.lit("airport").alias("kind"), "code", "n_refs")
     )
-    return carrier_refs.unionByName(airport_refs)
+    known = carriers.select(F.lit("carrier").alias("kind"), "code").unionByName(
+        airports.select(F.lit("airport").alias("kind"), F.col("iata").alias("code"))
+    )
+    return counts.join(known, ["kind", "code"], "left_anti").select("kind", "code", "n_refs")
 
 
 _COLS_SQL = ", ".join(ALL_COLUMNS)

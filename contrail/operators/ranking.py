@@ -74,6 +74,7 @@ def sequential_rank(
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "rank",
+    tiebreak: Column | None = None,
 ) -> DataFrame:
     """Gap-free ``row_number`` within ``partition_by`` (or globally), computed without a single-task window.
 
@@ -81,9 +82,17 @@ def sequential_rank(
     is not repeated; each output partition then contributes a (partition,
     group) count, and a running sum of those counts gives every row its offset.
     The offsets table has at most one row per partition and group boundary.
+
+    Range partitioning cannot split rows with equal sort keys, so when many
+    rows may tie exactly (the same metric line delivered again and again),
+    ``tiebreak`` adds a last sort key, such as a hash of each row's identity,
+    that spreads them over partitions.
     """
+    from contrail.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     parts = list(partition_by)
-    sort_order = [F.col(p).asc() for p in parts] + list(order)
+    sort_order = [F.col(p).asc() for p in parts] + list(order) + ([tiebreak] if tiebreak is not None else [])
     sorted_df = (
         df.orderBy(*sort_order)
         .withColumn("_part", F.spark_partition_id())

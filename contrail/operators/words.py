@@ -33,14 +33,21 @@ TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
 _SEPARATORS_RE = re.compile(TOKEN_SEPARATORS)
 
 
-def tokens(text: Column) -> Column:
-    """Array of the tokens of a text; null text gives null (no tokens)."""
-    return F.filter(F.split(text, TOKEN_SEPARATORS, -1), lambda t: t != "")
+def pieces(text: Column) -> Column:
+    """The text split at every run of separators; null text gives null (no pieces).
+
+    Leading or trailing separators leave an empty piece, which callers drop.
+    """
+    return F.split(text, TOKEN_SEPARATORS, -1)
 
 
 def words(docs: DataFrame, text: str = "text", *carry: str) -> DataFrame:
-    """One row per token occurrence, ``carry`` columns alongside."""
-    return docs.select(*carry, F.explode(tokens(F.col(text))).alias("word"))
+    """One row per token occurrence, ``carry`` columns alongside.
+
+    Empty pieces are dropped after the explode, in generated code, rather than
+    with an array lambda, which Spark evaluates outside code generation.
+    """
+    return docs.select(*carry, F.explode(pieces(F.col(text))).alias("word")).where(F.col("word") != "")
 
 
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:

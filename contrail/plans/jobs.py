@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
-from contrail.operators.typing import malformed_flights, typed_flights_with_year
+from contrail.functions.fields import file_year, not_header
+from contrail.operators.metrics import metric_file_sort
+from contrail.operators.typing import first_malformed_field, malformed_flights, typed_flights_with_year
 from contrail.schema import TYPED_FLIGHTS_SCHEMA
 from contrail.session import path_exists
 from contrail.sources.flights import flights_in_years, read_flight_files
-from contrail.sources.lines import parse_flight_lines, quarantined_flight_lines, raw_lines_on_time_ranking
+from contrail.sources.lines import (
+    malformed_delay_lines,
+    parse_flight_lines,
+    quarantined_flight_lines,
+    raw_lines_on_time_ranking,
+    read_raw_lines,
+)
+from contrail.sources.metrics import invalid_metric_lines
 from contrail.sources.sinks import write_ranked_tsv
 
 # Ranked measures by name: (function of a table, key column, value column, input kind).
@@ -32,6 +41,19 @@ MEASURES: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str, str]] = {
     "words": (words.ranked_word_count, "word", "n", "text"),
 }
 
+# The record fields each flight measure reads; a malformed value in one of them sets the row aside.
+MEASURE_FIELDS = {
+    "ontime": ("ArrDelay", "DepDelay"),
+    "taxi": ("TaxiIn", "TaxiOut"),
+    "cancel": ("Cancelled",),
+}
+
+
+def measure_quarantine(flights: DataFrame, measure: str) -> DataFrame:
+    """Non-header rows whose fields used by ``measure`` are neither 'NA' nor valid, with the first bad field."""
+    reason = first_malformed_field(MEASURE_FIELDS[measure])
+    return flights.where(not_header()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+
 
 def ranked_measure(table: DataFrame, measure: str) -> DataFrame:
     """The named measure as (rank, key, value), largest value first."""
@@ -47,18 +69,31 @@ def read_measure_input(spark: SparkSession, measure: str, path: str) -> DataFram
     return read_flight_files(spark, path)
 
 
-def run_ranked_job(spark: SparkSession, measure: str, input_path: str, output_path: str, legacy_float: bool = False) -> dict:
+def run_ranked_job(
+    spark: SparkSession,
+    measure: str,
+    input_path: str,
+    output_path: str,
+    legacy_float: bool = False,
+    quarantine_path: str | None = None,
+) -> dict:
     """Compute a measure from raw files and write ``key<TAB>value`` lines in rank order.
 
-    Rows the measure cannot use (malformed fields in the fields it reads) are
-    left out of the result and counted in the returned report.
+    Rows whose fields used by the measure are malformed are left out of the
+    result; they are written to ``quarantine_path`` (when given) and counted
+    in the returned report.
     """
     table = read_measure_input(spark, measure, input_path)
     result = ranked_measure(table, measure)
     write_ranked_tsv(result, output_path, "key", "value", legacy_float=legacy_float)
     report = {"measure": measure, "output": output_path}
     if MEASURES[measure][3] == "flights":
-        report["quarantined_rows"] = malformed_flights(table).count()
+        bad = measure_quarantine(table, measure)
+        if quarantine_path:
+            bad.write.mode("errorifexists").parquet(quarantine_path)
+            report["quarantined_rows"] = spark.read.parquet(quarantine_path).count()
+        else:
+            report["quarantined_rows"] = bad.count()
     return report
 
 
@@ -85,21 +120,35 @@ def run_progressive_job(
     return timings
 
 
-def write_year_partitioned(flights: DataFrame, path: str) -> None:
+def write_year_partitioned(flights: DataFrame, path: str, quarantine_path: str | None = None) -> None:
     """Typed flights written as a table partitioned by file year.
 
     Dynamic partition overwrite replaces exactly the years present in this run,
     so re-running a year replaces its partition instead of adding a copy.
-    Malformed rows are not written; ``malformed_flights`` lists them.
+    Malformed rows are not written to the table; with ``quarantine_path`` they
+    go there, partitioned the same way and replaced the same way.
+
+    There is no shuffle before the write: every scan task writes its own rows
+    into the year folders it holds (sorting them by year first), so a busy
+    year is written by as many tasks as read it. Yearly input files mean most
+    tasks hold a single year.
     """
     (
         typed_flights_with_year(flights)
-        .repartition("file_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_year")
         .parquet(path)
     )
+    if quarantine_path:
+        (
+            malformed_flights(flights)
+            .withColumn("file_year", file_year())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_year")
+            .parquet(quarantine_path)
+        )
 
 
 def read_year_partitioned(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -152,10 +201,34 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> dic
     return {r.status: r.n_lines for r in line_counts(lines).collect()}
 
 
-def raw_lines_ranking_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """The on-time ranking from raw text files (plain or compressed), written as carrier<TAB>probability."""
-    lines = spark.read.text(input_path).select(F.col("value").alias("line"))
+def raw_lines_ranking_job(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> dict:
+    """The on-time ranking from raw text files (plain or compressed), written as carrier<TAB>probability.
+
+    Lines with a malformed delay are written to ``quarantine_path`` (with the
+    file they came from) when given, and counted.
+    """
+    lines = read_raw_lines(spark, input_path)
     write_ranked_tsv(raw_lines_on_time_ranking(lines), output_path, "carrier", "probability")
+    bad = malformed_delay_lines(lines)
+    if quarantine_path:
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+        return {"quarantined_lines": spark.read.parquet(quarantine_path).count()}
+    return {"quarantined_lines": bad.count()}
+
+
+def metric_sort_job(spark: SparkSession, lines: DataFrame, output_root: str, quarantine_path: str | None = None) -> dict:
+    """Re-sort metric output folders: one sorted ``key<TAB>value`` folder per input folder.
+
+    Values are rendered as single-precision text, as the original outputs
+    were. Output goes to ``output_root/folder=<escaped folder>/``; invalid
+    lines go to ``quarantine_path`` when given, and are counted.
+    """
+    ranked = metric_file_sort(lines)
+    write_ranked_tsv(ranked, output_root, "key", "value", legacy_float=True, partition_by=("folder",))
+    bad = invalid_metric_lines(lines)
+    if quarantine_path:
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+    return {"invalid_lines": bad.count()}
 
 
 def main(argv: list[str] | None = None) -> None:

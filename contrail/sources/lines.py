@@ -95,6 +95,23 @@ def delay_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_delay_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty, non-header lines the on-time ranking cannot use, with the reason."""
+    parts = F.split(F.col("line"), ",", -1)
+    keys = [c for c in ("path", "offset") if c in lines.columns]
+    arr, dep = F.get(parts, 14), F.get(parts, 15)
+    reason = (
+        F.when(F.size(parts) < 16, F.format_string("field_count=%d", F.size(parts)))
+        .when(parse_int(arr).isNull() & (arr != "NA"), F.lit("ArrDelay"))
+        .when(parse_int(dep).isNull() & (dep != "NA"), F.lit("DepDelay"))
+    )
+    return (
+        lines.where((F.col("line") != "") & ~F.get(parts, 0).eqNullSafe("Year"))
+        .select(*keys, "line", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def raw_lines_on_time_ranking(lines: DataFrame) -> DataFrame:
     """Carriers ranked by on-time probability straight from raw file lines."""
     from contrail.operators.ranking import rank_desc

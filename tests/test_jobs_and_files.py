@@ -193,3 +193,76 @@ def test_corrections_keep_latest_and_rerun_is_noop(spark, tmp_path):
     a = sorted(map(str, spark.read.parquet(v0).collect()))
     b = sorted(map(str, spark.read.parquet(v1).collect()))
     assert a == b
+
+
+def test_repeated_metric_line_spreads_and_ranks_without_gaps(spark):
+    # One line repeated many times (made-up values) plus a few others in the same folder.
+    rows = [("r/m/part-0", i, "HOT\t1.5") for i in range(3000)] + [("r/m/part-1", i, f"K{i}\t{i}") for i in range(5)]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string").repartition(7)
+    ranked = metric_file_sort(lines)
+    got = ranked.select("rank").collect()
+    assert sorted(r.rank for r in got) == list(range(1, 3006))
+    top = [r.key for r in ranked.where("rank <= 5").orderBy("rank").collect()]
+    assert top == ["K4", "K3", "K2", "HOT", "HOT"]
+
+
+def test_progressive_job_writes_one_ranked_folder_per_prefix(spark, edge_dir, tmp_path):
+    from contrail.operators.progressive import ontime_progressive_years
+
+    flights = read_flight_files(spark, edge_dir)
+    root = str(tmp_path / "prefixes")
+    timings = jobs.run_progressive_job(spark, "ontime", flights, root)
+    assert [t["through_year"] for t in timings] == [1987, 1995, 2008]
+    assert all(t["seconds"] >= 0 for t in timings)
+    single_pass = ontime_progressive_years(flights)
+    for t in timings:
+        y = t["through_year"]
+        lines = [r.value for r in spark.read.text(f"{root}/through_year={y}").collect()]
+        want = [f"{r.carrier}\t{r.probability}" for r in single_pass.where(F.col("through_year") == y).orderBy("rank").collect()]
+        assert lines == want
+    assert spark.read.json(f"{root}/_timings").count() == 3
+
+
+def test_ranked_job_quarantines_malformed_used_fields(spark, tmp_path):
+    # Made-up yearly file: one good flight, one with a malformed arrival delay, one short line.
+    good = _line(("2001", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", None))
+    bad = _line(("2001", "AA", "1.5", "4", "JFK", "LAX", "5", "6", "0", None))
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "2001.csv").write_text("\n".join([good, bad, "2001,1,2"]) + "\n")
+    report = jobs.run_ranked_job(spark, "ontime", str(folder), str(tmp_path / "out"), quarantine_path=str(tmp_path / "q"))
+    assert report["quarantined_rows"] == 2
+    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect())
+    assert reasons == ["ArrDelay", "ArrDelay"]
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["AA\t1.0"]
+
+
+def test_metric_sort_job_writes_a_folder_per_input_folder(spark, tmp_path):
+    rows = [("runs/a/part-0", 0, "x\t2"), ("runs/a/part-0", 4, "y\t3"), ("runs/b/part-1", 0, "z\t1E1"),
+            ("runs/b/part-1", 6, "broken")]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string")
+    report = jobs.metric_sort_job(spark, lines, str(tmp_path / "sorted"), str(tmp_path / "bad"))
+    assert report == {"invalid_lines": 1}
+    a = [r.value for r in spark.read.text(str(tmp_path / "sorted" / "folder=runs%2Fa")).collect()]
+    b = [r.value for r in spark.read.text(str(tmp_path / "sorted" / "folder=runs%2Fb")).collect()]
+    assert a == ["y\t3.0", "x\t2.0"] and b == ["z\t10.0"]
+
+
+def test_deduplicate_reports_removed_copies(spark, edge_dir, tmp_path):
+    flights = read_flight_files(spark, edge_dir)
+    doubled = flights.unionByName(flights.where(F.col("UniqueCarrier") == "HA"))
+    report = jobs.deduplicate_to(doubled, str(tmp_path / "dedup"))
+    assert report == {"rows_in": 21, "rows_out": 17, "copies_removed": 4}
+
+
+def test_line_ingest_splits_kept_skipped_and_quarantined(spark, tmp_path):
+    header = ",".join(FLIGHT_FIELDS)
+    good = _line(("1999", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", "NA"))
+    rows = [("f.csv", 0, header), ("f.csv", 10, good), ("f.csv", 20, ""), ("f.csv", 30, good + ","),
+            ("f.csv", 40, good.replace(",3,4,", ",x,4,"))]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string")
+    counts = jobs.ingest_lines(lines, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    assert counts == {"kept": 1, "skipped": 2, "quarantined": 2}
+    q = sorted((r.offset, r.reason) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    assert q == [(30, "field_count=30"), (40, "ArrDelay")]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 1
