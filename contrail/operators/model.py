@@ -24,23 +24,30 @@ from pyspark.sql import functions as F
 from contrail.functions.fields import parse_int
 from contrail.operators.ontime import counted_flights
 
-CATEGORICAL = ("carrier", "origin", "dest")
+CATEGORICAL = ("c_carrier", "c_origin", "c_dest")
 NUMERIC = ("x_month", "x_day_of_week", "x_dep_hour", "x_distance")
 
 
+def _category(c: str) -> F.Column:
+    # Spark ML names one-hot slots after the values, and a name may not be empty: prefix every value.
+    return F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null"))
+
+
 def model_rows(flights: DataFrame) -> DataFrame:
     """Counted flights as (features..., label, held_out)."""
     crs = parse_int("CRSDepTime")
     rows = counted_flights(flights).select(
-        F.coalesce(F.col("UniqueCarrier"), F.lit("")).alias("carrier"),
-        F.coalesce(F.col("Origin"), F.lit("")).alias("origin"),
-        F.coalesce(F.col("Dest"), F.lit("")).alias("dest"),
+        _category("UniqueCarrier").alias("c_carrier"),
+        _category("Origin").alias("c_origin"),
+        _category("Dest").alias("c_dest"),
         F.coalesce(parse_int("Month"), F.lit(0)).cast("double").alias("x_month"),
         F.coalesce(parse_int("DayOfWeek"), F.lit(0)).cast("double").alias("x_day_of_week"),
         F.coalesce(F.floor(crs / 100) % 24, F.lit(0)).cast("double").alias("x_dep_hour"),
         F.coalesce(parse_int("Distance"), F.lit(0)).cast("double").alias("x_distance"),
         F.col("on_time").cast("double").alias("label"),
         F.col("UniqueCarrier"),
+        F.col("Origin"),
+        F.col("Dest"),
         F.col("FlightNum"),
         F.col("Year"),
         F.col("Month"),
@@ -77,8 +84,8 @@ def score_flights(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "Year",
         "Month",
         "DayofMonth",
-        "origin",
-        "dest",
+        F.col("Origin").alias("origin"),
+        F.col("Dest").alias("dest"),
         F.col("label").cast("int").alias("on_time"),
         vector_to_array("probability")[1].alias("p_on_time"),
         F.col("prediction").cast("int").alias("predicted_on_time"),

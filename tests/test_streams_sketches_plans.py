@@ -114,3 +114,73 @@ def test_on_time_model_beats_chance_on_held_out_rows(spark, data_root):
     assert quality["n_held_out"] > 0
     assert quality["accuracy"] >= quality["majority_rate"] - 0.01
     assert quality["auc"] > 0.5
+
+
+def test_airport_median_within_rank_error(spark, data_root):
+    flights = tables.flights(spark, str(data_root / "sf0.01"))
+    est = taxi.airport_taxi_median(flights).toPandas().set_index("airport")
+    legs = taxi.taxi_legs(flights).select("airport", "minutes").toPandas()
+    for airport, group in legs.groupby("airport"):
+        vals = group["minutes"].to_numpy()
+        v = est.loc[airport, "median_minutes"]
+        assert est.loc[airport, "n_obs"] == len(vals)
+        assert v in set(vals)
+        assert (vals < v).mean() <= 0.51 and (vals > v).mean() <= 0.51
+
+
+def _java_float_text(value: float) -> str:
+    """Single-precision text as Java prints it: shortest digits, plain or with an exponent."""
+    import numpy as np
+
+    f = np.float32(value)
+    if f == 0:
+        return "-0.0" if np.signbit(f) else "0.0"
+    digits = np.format_float_scientific(f, unique=True, trim="-")  # e.g. '1.6777216e+07'
+    mantissa, exp = digits.split("e")
+    exp = int(exp)
+    sign = "-" if mantissa.startswith("-") else ""
+    mantissa = mantissa.lstrip("-")
+    if 1e-3 <= abs(float(f)) < 1e7:
+        plain = np.format_float_positional(abs(f), unique=True, trim="-")
+        return sign + (plain if "." in plain else plain + ".0")
+    if "." not in mantissa:
+        mantissa += ".0"
+    return f"{sign}{mantissa}E{exp}"
+
+
+def test_metric_render_matches_single_precision_text(spark, data_root):
+    from contrail.sources.metrics import parse_metric_lines, render_metric_lines
+
+    lines = tables.metric_lines(spark, str(data_root / "sf0.01"))
+    parsed = {(r.path, r.offset): (r.key, r.value) for r in parse_metric_lines(lines).collect()}
+    rendered = {(r.path, r.offset): r.text for r in render_metric_lines(lines).collect()}
+    assert rendered.keys() == parsed.keys()
+    for k, (key, value) in parsed.items():
+        assert rendered[k] == f"{key}\t{_java_float_text(value)}"
+    assert _java_float_text(16777217) == "1.6777216E7"
+    assert _java_float_text(317868) == "317868.0"
+    assert _java_float_text(0.0001) == "1.0E-4"
+
+
+def test_ranked_metric_by_name_matches_each_ranking(spark, small_dir):
+    from contrail.plans import catalog
+
+    both = catalog.ranked_metric_by_name(spark, small_dir)
+    ontime_rows = {(r.rank, r.key, r.value) for r in both.where("measure = 'ontime'").collect()}
+    want = {(r.rank, r.carrier, r.probability) for r in catalog.ontime_carrier_ranking(spark, small_dir).collect()}
+    assert ontime_rows == want
+    words_rows = {(r.rank, r.key, r.value) for r in both.where("measure = 'words'").collect()}
+    want_words = {(r.rank, r.word, float(r.n)) for r in catalog.ranked_word_count(spark, small_dir).collect()}
+    assert words_rows == want_words
+    assert {r.measure for r in both.select("measure").distinct().collect()} == {"ontime", "taxi", "cancel", "words"}
+
+
+def test_model_accepts_missing_and_empty_codes(spark):
+    from contrail.operators import model
+
+    # Made-up flights, including a null and an empty carrier code.
+    carriers = ["AA", "B6", None, "", "AA", "B6"] * 20
+    rows = _flight_rows(spark, [(c, str((i * 7) % 40 - 10), str((i * 3) % 30 - 5)) for i, c in enumerate(carriers)])
+    scored = model.on_time_likelihood(rows)
+    assert scored.count() == len(carriers)
+    assert scored.where("p_on_time < 0 OR p_on_time > 1").count() == 0
