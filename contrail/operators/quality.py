@@ -303,3 +303,30 @@ UNION ALL
 SELECT 'airport', code, count(*) FROM (
   SELECT Origin AS code FROM flights WHERE {NOT_HEADER} UNION ALL SELECT Dest FROM flights WHERE {NOT_HEADER})
 WHERE code IS NOT NULL AND code NOT IN (SELECT iata FROM airports) GROUP BY code"""
+
+
+def carrier_delay_cause_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's recorded delay minutes split by cause, as minutes and as a share of its total.
+
+    Built on the per-carrier cause totals (one row per carrier), unpivoted to
+    one row per (carrier, cause). Carriers with no cause minutes at all have a
+    null share.
+    """
+    totals = delay_cause_minutes_by_carrier(flights)
+    causes = F.inline(
+        F.array(*[F.struct(F.lit(name).alias("cause"), F.col(name).alias("minutes")) for _, name in DELAY_CAUSES])
+    )
+    all_minutes = sum((F.col(name) for _, name in DELAY_CAUSES), F.lit(0))
+    return (
+        totals.select("carrier", all_minutes.alias("_all"), causes)
+        .withColumn("share", F.when(F.col("_all") > 0, F.col("minutes") / F.col("_all")))
+        .select("carrier", "cause", "minutes", "share")
+    )
+
+
+CARRIER_DELAY_CAUSE_SHARE_SQL = f"""
+WITH t AS ({DELAY_CAUSE_MINUTES_BY_CARRIER_SQL}),
+u AS (
+  {" UNION ALL ".join(f"SELECT carrier, '{name}' AS cause, {name} AS minutes, "
+                      f"{' + '.join(n for _, n in DELAY_CAUSES)} AS total FROM t" for _, name in DELAY_CAUSES)})
+SELECT carrier, cause, minutes, CASE WHEN total > 0 THEN minutes / total END AS share FROM u"""

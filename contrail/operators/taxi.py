@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.fields import file_year, not_header, parse_decimal
-from contrail.functions.sqltext import TAXI_LEGS, decimal_of, NOT_HEADER
+from contrail.functions.sqltext import NOT_HEADER, TAXI_LEGS, decimal_of, int_of
 from contrail.operators.ranking import extremes, rank_desc
 
 
@@ -214,3 +214,34 @@ def airport_taxi_named(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 STREAM_AIRPORT_TAXI_SQL = f"SELECT airport, total_minutes, n_obs, avg_minutes FROM ({AIRPORT_TAXI_SQL})"
+
+
+def airport_hourly_taxi_profile(flights: DataFrame) -> DataFrame:
+    """Mean taxi-out per origin airport and scheduled departure hour: when each airport's runways queue.
+
+    Uses taxi-out legs only (the departure queue), with a valid scheduled
+    departure time from 0 to 2400; 2400 is hour 0.
+    """
+    from contrail.functions.fields import parse_int
+
+    crs = parse_int("CRSDepTime")
+    legs = (
+        flights.where(not_header() & F.col("Origin").isNotNull())
+        .select(
+            F.col("Origin").alias("airport"),
+            crs.alias("_crs"),
+            parse_decimal("TaxiOut").alias("minutes"),
+        )
+        .where(F.col("minutes").isNotNull() & F.col("_crs").between(0, 2400))
+        .withColumn("hour", (F.floor(F.col("_crs") / 100) % 24).cast("int"))
+    )
+    return legs.groupBy("airport", "hour").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.avg("minutes").alias("avg_taxi_out")
+    )
+
+
+AIRPORT_HOURLY_TAXI_PROFILE_SQL = f"""
+SELECT Origin AS airport, CAST((crs // 100) % 24 AS INTEGER) AS hour, count(*) AS n_obs, avg(m) AS avg_taxi_out
+FROM (SELECT Origin, {int_of('CRSDepTime')} AS crs, {decimal_of('TaxiOut')} AS m FROM flights WHERE {NOT_HEADER})
+WHERE Origin IS NOT NULL AND m IS NOT NULL AND crs BETWEEN 0 AND 2400
+GROUP BY 1, 2"""

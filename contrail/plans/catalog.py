@@ -351,3 +351,13 @@ def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_time_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the on-time model on most flights and scores every flight with known delays."""
     return model.on_time_likelihood(tables.flights(spark, data_dir))
+
+
+# Further reports
+
+def airport_hourly_taxi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taxi.airport_hourly_taxi_profile(tables.flights(spark, data_dir))
+
+
+def carrier_delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_delay_cause_share(tables.flights(spark, data_dir))
