@@ -213,10 +213,10 @@ def delay_cause_minutes_by_carrier(flights: DataFrame) -> DataFrame:
 
 
 def unmatched_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Carrier and airport codes used by flights but missing from the reference lists.
+    """Carrier and airport codes used by flights but missing from the lookup lists.
 
     One scan turns each flight into its (kind, code) references and counts
-    them per code; only those per-code counts meet the reference lists.
+    them per code; only those per-code counts meet the lookup lists.
     """
     refs = F.array(
         F.struct(F.lit("carrier").alias("kind"), F.col("UniqueCarrier").alias("code")),

@@ -84,8 +84,8 @@ def run_ranked_job(
     in the returned report.
     """
     table = read_measure_input(spark, measure, input_path)
-    result = ranked_measure(table, measure)
-    write_ranked_tsv(result, output_path, "key", "value", legacy_float=legacy_float)
+    fn, key, value, _ = MEASURES[measure]
+    write_ranked_tsv(fn(table), output_path, key, value, legacy_float=legacy_float)
     report = {"measure": measure, "output": output_path}
     if MEASURES[measure][3] == "flights":
         bad = measure_quarantine(table, measure)
@@ -114,7 +114,8 @@ def run_progressive_job(
     for through in years:
         start = time.perf_counter()
         prefix = flights_in_years(flights, years[0], through)
-        write_ranked_tsv(ranked_measure(prefix, measure), f"{output_root}/through_year={through}", "key", "value")
+        fn, key, value, _ = MEASURES[measure]
+        write_ranked_tsv(fn(prefix), f"{output_root}/through_year={through}", key, value)
         timings.append({"through_year": through, "seconds": round(time.perf_counter() - start, 3)})
     spark.createDataFrame(timings).coalesce(1).write.mode("errorifexists").json(f"{output_root}/_timings")
     return timings

@@ -266,3 +266,14 @@ def test_line_ingest_splits_kept_skipped_and_quarantined(spark, tmp_path):
     q = sorted((r.offset, r.reason) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect())
     assert q == [(30, "field_count=30"), (40, "ArrDelay")]
     assert spark.read.parquet(str(tmp_path / "table")).count() == 1
+
+
+def test_command_line_runs_rank_and_store(spark, edge_dir, tmp_path):
+    from contrail.__main__ import main
+
+    report = main(["rank", "cancel", edge_dir, str(tmp_path / "cancel")])
+    assert report["quarantined_rows"] == 0
+    lines = [r.value for r in spark.read.text(str(tmp_path / "cancel")).collect()]
+    assert lines == ["NA\t3", "A\t2", "\t1", "B\t1", "C\t1"]
+    main(["store", edge_dir, str(tmp_path / "store")])
+    assert jobs.read_year_partitioned(spark, str(tmp_path / "store")).count() == 17
