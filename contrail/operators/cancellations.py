@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.fields import cancellation_code, cancelled_flag, file_year, not_header, parse_int
 from contrail.functions.sqltext import CANCELLED, CANCELLED_FLIGHTS, NOT_HEADER, FILE_YEAR, int_of
-from contrail.operators.ranking import rank_desc
+from contrail.operators.ranking import label_codes, rank_desc
 from contrail.schema import REASON_CODES
 
 
@@ -40,8 +40,8 @@ def top_cancellation_reason(flights: DataFrame, reasons: DataFrame) -> DataFrame
 
 
 def cancellation_counts_labelled(flights: DataFrame, reasons: DataFrame) -> DataFrame:
-    labels = reasons.select("code", "description")
-    return cancellation_counts(flights).join(labels, "code", "left").select("code", "n_flights", "description")
+    labelled = label_codes(cancellation_counts(flights), reasons, "code", "code", "description")
+    return labelled.select("code", "n_flights", "description")
 
 
 def cancellation_codes_by_year(flights: DataFrame) -> DataFrame:

@@ -117,3 +117,18 @@ def sequential_rank(
 def sort_metric_desc(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """A metric table in display order: largest value first, ties by key."""
     return df.orderBy(F.col(value).desc(), F.col(key).asc())
+
+
+def min_support(df: DataFrame, count_col: str = "n_obs", min_obs: int = 25) -> DataFrame:
+    """Keep groups with at least ``min_obs`` observations: a HAVING on an aggregated table."""
+    return df.where(F.col(count_col) >= min_obs)
+
+
+def label_codes(metric: DataFrame, labels: DataFrame, key: str, code_col: str = "code", label_col: str = "label") -> DataFrame:
+    """Attach readable names to the codes of an aggregated table; unknown codes get a null label.
+
+    The join runs after aggregation (one row per code), so its cost does not
+    grow with the flights, and Spark chooses its strategy from measured sizes.
+    """
+    names = labels.select(F.col(code_col).alias(key), F.col(label_col))
+    return metric.join(names, key, "left")

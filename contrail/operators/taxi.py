@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.fields import file_year, not_header, parse_decimal
 from contrail.functions.sqltext import NOT_HEADER, TAXI_LEGS, decimal_of, int_of
-from contrail.operators.ranking import extremes, rank_desc
+from contrail.operators.ranking import extremes, min_support, rank_desc
 
 
 def taxi_legs(flights: DataFrame, *carry: str) -> DataFrame:
@@ -50,7 +50,7 @@ def taxi_airport_ranking(flights: DataFrame) -> DataFrame:
 
 def airport_taxi_min_support(flights: DataFrame, min_obs: int = 25) -> DataFrame:
     """Airports with at least ``min_obs`` legs: a HAVING over the pooled mean."""
-    return airport_taxi_average(flights).where(F.col("n_obs") >= min_obs).select(
+    return min_support(airport_taxi_average(flights), "n_obs", min_obs).select(
         "airport", "total_minutes", "n_obs", "avg_minutes"
     )
 
@@ -61,7 +61,7 @@ def airport_taxi_extremes(
     """The k longest and k shortest mean taxi times, after an optional support floor and exclusions."""
     avg = airport_taxi_average(flights)
     if min_obs:
-        avg = avg.where(F.col("n_obs") >= min_obs)
+        avg = min_support(avg, "n_obs", min_obs)
     if exclude:
         avg = avg.where(~F.col("airport").isin(list(exclude)))
     return extremes(avg, "airport", "avg_minutes", k, extra=("n_obs",) if min_obs else ())

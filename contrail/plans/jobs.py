@@ -31,6 +31,7 @@ from contrail.sources.lines import (
     read_raw_lines,
 )
 from contrail.sources.metrics import invalid_metric_lines
+from contrail.sources.text import read_text_lines
 from contrail.sources.sinks import write_ranked_tsv
 
 # Ranked measures by name: (function of a table, key column, value column, input kind).
@@ -65,7 +66,7 @@ def read_measure_input(spark: SparkSession, measure: str, path: str) -> DataFram
     """Yearly flight files for flight measures; any text files, one row per line, for words."""
     kind = MEASURES[measure][3]
     if kind == "text":
-        return spark.read.text(path).select(F.col("value").alias("text"))
+        return read_text_lines(spark, path)
     return read_flight_files(spark, path)
 
 

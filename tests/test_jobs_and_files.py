@@ -277,3 +277,24 @@ def test_command_line_runs_rank_and_store(spark, edge_dir, tmp_path):
     assert lines == ["NA\t3", "A\t2", "\t1", "B\t1", "C\t1"]
     main(["store", edge_dir, str(tmp_path / "store")])
     assert jobs.read_year_partitioned(spark, str(tmp_path / "store")).count() == 17
+
+
+def test_word_job_reads_text_lines_from_files(spark, tmp_path):
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_text("the cat\nthe dog\r\n")
+    with bz2.open(folder / "b.txt.bz2", "wt") as fh:
+        fh.write("dog the\n")
+    jobs.run_ranked_job(spark, "words", str(folder), str(tmp_path / "out"))
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["the\t3", "dog\t2", "cat\t1"]
+
+
+def test_support_floor_and_labels(spark):
+    from contrail.operators.ranking import label_codes, min_support
+
+    metric = spark.createDataFrame([("A", 30), ("B", 5), ("Z", 40)], "code string, n_obs long")
+    labels = spark.createDataFrame([("A", "Carrier"), ("B", "Weather")], "code string, label string")
+    kept = {r.code for r in min_support(metric, "n_obs", 25).collect()}
+    assert kept == {"A", "Z"}
+    named = {r.code: r.label for r in label_codes(metric, labels, "code").collect()}
+    assert named == {"A": "Carrier", "B": "Weather", "Z": None}
