@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.typing import typed_flights
+from contrail.operators.records import typed_flights
 from contrail.schema import TYPED_FLIGHTS_SCHEMA
 
 FLIGHT_IDENTITY = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime")

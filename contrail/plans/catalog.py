@@ -19,8 +19,8 @@ from contrail.operators import (
     ontime,
     progressive,
     quality,
+    records,
     taxi,
-    typing,
     words,
 )
 from contrail.plans import jobs, tables
@@ -248,12 +248,12 @@ def delay_cause_minutes_by_carrier(spark: SparkSession, data_dir: str) -> DataFr
 
 def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_session(spark)
-    return typing.typed_flights(tables.flights(spark, data_dir))
+    return records.typed_flights(tables.flights(spark, data_dir))
 
 
 def malformed_flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_session(spark)
-    return typing.malformed_flights(tables.flights(spark, data_dir))
+    return records.malformed_flights(tables.flights(spark, data_dir))
 
 
 def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
 from contrail.functions.fields import file_year, not_header
 from contrail.operators.metrics import metric_file_sort
-from contrail.operators.typing import first_malformed_field, malformed_flights, typed_flights_with_year
+from contrail.operators.records import first_malformed_field, malformed_flights, typed_flights_with_year
 from contrail.schema import TYPED_FLIGHTS_SCHEMA
 from contrail.session import path_exists
 from contrail.sources.flights import flights_in_years, read_flight_files

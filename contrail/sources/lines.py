@@ -133,7 +133,7 @@ def _fields_sql() -> str:
 
 
 def _ingest_sql() -> str:
-    from contrail.operators.typing import _typed_sql, _valid_sql
+    from contrail.operators.records import _typed_sql, _valid_sql
 
     typed = ", ".join(_typed_sql(f) for f in FLIGHT_FIELDS)
     valid = " AND ".join(_valid_sql(f) for f in NUMERIC_FIELDS)

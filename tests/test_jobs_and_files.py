@@ -174,7 +174,7 @@ def test_partitioned_store_rerun_replaces_years(spark, edge_dir, tmp_path):
 
 
 def test_corrections_keep_latest_and_rerun_is_noop(spark, tmp_path):
-    from contrail.operators.typing import typed_flights
+    from contrail.operators.records import typed_flights
 
     base = ["2003", "1", "2", "4", "900", "855", "1100", "1050", "KV", "17", "N1", "120", "115", "100",
             "10", "5", "AAA", "BBB", "500", "5", "10", "0", "", "0", "NA", "NA", "NA", "NA", "NA"]
