@@ -183,3 +183,42 @@ def test_model_accepts_missing_and_empty_codes(spark):
     scored = model.on_time_likelihood(rows)
     assert scored.count() == len(carriers)
     assert scored.where("p_on_time < 0 OR p_on_time > 1").count() == 0
+
+
+def test_line_ingest_stream_writes_each_line_once_across_restarts(spark, tmp_path):
+    from contrail.plans.tables import LINES_SCHEMA
+
+    fields = ["2001", "1", "2", "2", "900", "900", "1000", "1000", "AA", "1", "N1", "60", "60", "50", "0", "0",
+              "JFK", "BOS", "187", "5", "10", "0", "", "0", "NA", "NA", "NA", "NA", "NA"]
+    good = ",".join(fields)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    first = [("d/2001.csv", 0, ",".join(live.RAW_FLIGHTS_SCHEMA.fieldNames()[:29])), ("d/2001.csv", 200, good),
+             ("d/2001.csv", 400, good.replace(",0,0,JFK", ",x,0,JFK"))]
+    spark.createDataFrame(first, LINES_SCHEMA).write.parquet(f"{landing}/a")
+    assert live.run_line_ingest_stream(spark, landing, root).count() == 1
+    assert live.run_line_ingest_stream(spark, landing, root).count() == 1
+    spark.createDataFrame([("d/2002.csv", 0, good.replace("2001,", "2002,", 1))], LINES_SCHEMA).write.parquet(f"{landing}/b")
+    table = live.run_line_ingest_stream(spark, landing, root)
+    assert sorted((r.path, r.offset, r.Year) for r in table.collect()) == [("d/2001.csv", 200, 2001), ("d/2002.csv", 0, 2002)]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def test_word_stream_counts_each_document_once_across_restarts(spark, tmp_path):
+    from contrail.plans.tables import DOCUMENTS_SCHEMA
+
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    spark.createDataFrame([(1, "a b a", "en", "s", 5)], DOCUMENTS_SCHEMA).write.parquet(f"{landing}/a")
+    live.run_word_count_stream(spark, landing, root)
+    spark.createDataFrame([(2, "b\tc", "en", "s", 3), (3, None, "en", "s", 0)], DOCUMENTS_SCHEMA).write.parquet(f"{landing}/b")
+    got = {r.word: r.n for r in live.run_word_count_stream(spark, landing, root).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_year_range_on_partitioned_store_prunes_partitions(spark, small_dir, tmp_path):
+    from contrail.plans import jobs
+
+    jobs.write_year_partitioned(tables.flights(spark, small_dir), str(tmp_path / "store"))
+    df = jobs.read_year_partitioned(spark, str(tmp_path / "store"), 1995, 2000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_year" in plan and "(file_year#" in plan
+    assert {r.file_year for r in df.select("file_year").distinct().collect()} <= set(range(1995, 2001))
