@@ -21,7 +21,7 @@ from contrail.functions.fields import file_year, not_header
 from contrail.operators.metrics import metric_file_sort
 from contrail.operators.records import first_malformed_field, malformed_flights, typed_flights_with_year
 from contrail.schema import TYPED_FLIGHTS_SCHEMA
-from contrail.session import path_exists
+from contrail.session import committed_children
 from contrail.sources.flights import flights_in_years, read_flight_files
 from contrail.sources.lines import (
     malformed_delay_lines,
@@ -105,20 +105,29 @@ def run_progressive_job(
 
     This is the per-prefix form used to measure how run time grows with the
     data; the single-pass tables in ``contrail.operators.progressive`` give the
-    same numbers for all prefixes in one job.
+    same numbers for all prefixes in one job. A re-run after a failure skips
+    the prefixes whose folders were completely written (their time is
+    reported as null) and redoes the rest.
     """
     if years is None:
         from contrail.operators.progressive import file_years
 
         years = sorted(r.file_year for r in file_years(flights).collect())
+    done = set(committed_children(spark, output_root, "through_year="))
     timings = []
     for through in years:
+        if f"through_year={through}" in done:
+            timings.append({"through_year": through, "seconds": None})
+            continue
         start = time.perf_counter()
         prefix = flights_in_years(flights, years[0], through)
         fn, key, value, _ = MEASURES[measure]
         write_ranked_tsv(fn(prefix), f"{output_root}/through_year={through}", key, value)
         timings.append({"through_year": through, "seconds": round(time.perf_counter() - start, 3)})
-    spark.createDataFrame(timings).coalesce(1).write.mode("errorifexists").json(f"{output_root}/_timings")
+    schema = "through_year int, seconds double"
+    spark.createDataFrame([(t["through_year"], t["seconds"]) for t in timings], schema).coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{output_root}/_timings")
     return timings
 
 
@@ -176,30 +185,45 @@ def deduplicate_to(flights: DataFrame, path: str) -> dict:
 def upsert_corrections(spark: SparkSession, updates: DataFrame, table_root: str) -> str:
     """Merge typed rows into the current-record table by identity, writing a new version.
 
-    Versions are folders ``version=N``; readers take the highest. Merging the
-    same rows again yields the same records, so a re-run changes nothing.
+    Versions are folders ``version=N``; readers take the highest one that was
+    completely written, so a version left half-written by a failure is never
+    read, and the next run writes over it. Merging the same rows again yields
+    the same records, so a re-run changes nothing.
     """
-    if path_exists(spark, table_root):
-        current = spark.read.parquet(table_root)
-        latest = current.agg(F.max("version")).first()[0]
-        existing = current.where(F.col("version") == latest).drop("version")
-        merged = corrections.merge_corrections(existing, updates)
-        version = latest + 1
-    else:
+    latest = latest_version(spark, table_root)
+    if latest is None:
         merged = corrections.current_records(updates)
         version = 0
+    else:
+        existing = spark.read.parquet(f"{table_root}/version={latest}")
+        merged = corrections.merge_corrections(existing, updates)
+        version = latest + 1
     target = f"{table_root}/version={version}"
-    merged.write.mode("errorifexists").parquet(target)
+    merged.write.mode("overwrite").parquet(target)
     return target
 
 
+def latest_version(spark: SparkSession, table_root: str) -> int | None:
+    """The highest completely written ``version=N`` under ``table_root``, or None."""
+    versions = [int(name.split("=", 1)[1]) for name in committed_children(spark, table_root, "version=")]
+    return max(versions) if versions else None
+
+
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> dict:
-    """Parse raw lines into the typed table (partitioned by year) and quarantine the malformed ones."""
-    parsed = parse_flight_lines(lines)
-    parsed.write.mode("append").partitionBy("Year").parquet(table_path)
-    quarantined_flight_lines(lines).write.mode("append").parquet(quarantine_path)
+    """Parse raw lines into the typed table (partitioned by year) and quarantine the malformed ones.
+
+    Both outputs are also partitioned by the folder the lines came from
+    (``source_dir``) and written with dynamic partition overwrite, so
+    ingesting the same folder again replaces its rows instead of adding them,
+    while other folders' rows stay.
+    """
     from contrail.sources.lines import line_counts
 
+    source_dir = F.regexp_replace(F.col("path"), "/[^/]*$", "")
+    parsed = parse_flight_lines(lines).withColumn("source_dir", source_dir)
+    bad = quarantined_flight_lines(lines).withColumn("source_dir", source_dir)
+    for df, path, parts in ((parsed, table_path, ("source_dir", "Year")), (bad, quarantine_path, ("source_dir",))):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     return {r.status: r.n_lines for r in line_counts(lines).collect()}
 
 

@@ -50,6 +50,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix`` whose write finished (they hold ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
 def build_session(app_name: str = "contrail", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on; cluster settings come from spark-submit or spark-defaults."""
     builder = SparkSession.builder.appName(app_name)

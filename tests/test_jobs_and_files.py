@@ -298,3 +298,23 @@ def test_support_floor_and_labels(spark):
     assert kept == {"A", "Z"}
     named = {r.code: r.label for r in label_codes(metric, labels, "code").collect()}
     assert named == {"A": "Carrier", "B": "Weather", "Z": None}
+
+
+def test_jobs_resume_and_rerun_without_duplicates(spark, edge_dir, tmp_path):
+    flights = read_flight_files(spark, edge_dir)
+    root = str(tmp_path / "prefixes")
+    jobs.run_progressive_job(spark, "taxi", flights, root, years=[1987, 1995])
+    again = jobs.run_progressive_job(spark, "taxi", flights, root)
+    assert [(t["through_year"], t["seconds"] is None) for t in again] == [(1987, True), (1995, True), (2008, False)]
+
+    header = ",".join(FLIGHT_FIELDS)
+    good = _line(("1999", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", "NA"))
+    rows = [("drop-1/f.csv", 0, header), ("drop-1/f.csv", 10, good), ("drop-1/f.csv", 20, good + ",")]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string")
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    jobs.ingest_lines(lines, table, bad)
+    jobs.ingest_lines(lines, table, bad)
+    other = spark.createDataFrame([("drop-2/g.csv", 0, good)], "path string, offset long, line string")
+    jobs.ingest_lines(other, table, bad)
+    assert sorted((r.source_dir, r.offset) for r in spark.read.parquet(table).collect()) == [("drop-1", 10), ("drop-2", 0)]
+    assert spark.read.parquet(bad).count() == 1
