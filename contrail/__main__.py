@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("measure", choices=sorted(live.STREAM_MEASURES))
     stream.add_argument("landing")
     stream.add_argument("state")
+    stream.add_argument("--every", type=int, help="keep running, looking for new files every N seconds")
     return parser
 
 
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "resort":
         report = jobs.metric_sort_job(spark, read_metric_files(spark, args.metric_files), args.output, args.quarantine)
     else:
-        current = live.run_flight_measure_stream(spark, args.measure, args.landing, args.state)
+        current = live.run_flight_measure_stream(spark, args.measure, args.landing, args.state, args.every)
         report = {"keys": current.count()}
     print(json.dumps(report))
     return report

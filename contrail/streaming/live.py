@@ -62,16 +62,23 @@ def start_changes_stream(
     output: str,
     checkpoint: str,
     mode: str = "update",
-    available_now: bool = True,
+    every_seconds: int | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query that writes each micro-batch's changed rows to ``output/batch_id=N``."""
+    """Start a query that writes each micro-batch's changed rows to ``output/batch_id=N``.
+
+    Without ``every_seconds`` the query processes what has landed and stops;
+    with it, the query keeps running and looks for new files at that interval.
+    """
     writer = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(output, transform))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
@@ -110,12 +117,24 @@ STREAM_MEASURES = {
 }
 
 
-def run_flight_measure_stream(spark: SparkSession, measure: str, landing: str, root: str) -> DataFrame:
-    """Process every flight file that has landed (resuming from ``root``), then return the current result."""
+def run_flight_measure_stream(
+    spark: SparkSession, measure: str, landing: str, root: str, every_seconds: int | None = None
+) -> DataFrame:
+    """Process every flight file that has landed (resuming from ``root``), then return the current result.
+
+    With ``every_seconds`` the query runs until stopped, and the current
+    result can be read at any time with ``current_result``.
+    """
     fn, keys, values = STREAM_MEASURES[measure]
     stream = read_landing(spark, landing, RAW_FLIGHTS_SCHEMA)
-    query = start_changes_stream(fn(stream), f"{root}/changes", f"{root}/checkpoint")
+    query = start_changes_stream(fn(stream), f"{root}/changes", f"{root}/checkpoint", every_seconds=every_seconds)
     run_to_completion(query)
+    return current_result(spark, measure, root)
+
+
+def current_result(spark: SparkSession, measure: str, root: str) -> DataFrame:
+    """The latest value per key written so far by a flight measure stream under ``root``."""
+    _, keys, values = STREAM_MEASURES[measure]
     return latest_rows(spark, f"{root}/changes", keys, values)
 
 
