@@ -2,7 +2,7 @@
 
 Commands:
 
-- ``rank MEASURE INPUT OUTPUT``: rank a measure (ontime, taxi, cancel, words) from raw files.
+- ``rank MEASURE INPUT OUTPUT``: rank a named measure (ontime, taxi, cancel, words, origin_ontime, ...) from raw files.
 - ``progressive MEASURE INPUT OUTPUT``: one ranked folder per growing year prefix, with timings.
 - ``store INPUT TABLE [--quarantine PATH]``: convert yearly files into the typed table partitioned by year.
 - ``dedupe INPUT OUTPUT``: write the flight rows without repeated deliveries and report the copies removed.

@@ -333,7 +333,10 @@ def distinct_tails_per_carrier_approx(spark: SparkSession, data_dir: str) -> Dat
 # Any measure by name
 
 def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every named measure, ranked: flight measures over the flight table, words over the documents."""
+    """Every named measure, ranked largest first: flight measures over the flight table, words over the documents.
+
+    One row per (measure, key); the measures are those of ``contrail.plans.jobs.MEASURES``.
+    """
     flights = tables.flights(spark, data_dir)
     docs = tables.documents(spark, data_dir)
     frames = []

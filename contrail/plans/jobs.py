@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
 from contrail.functions.fields import file_year, not_header
 from contrail.operators.metrics import metric_file_sort
+from contrail.operators.ranking import rank_desc
 from contrail.operators.records import first_malformed_field, malformed_flights, typed_flights_with_year
 from contrail.schema import TYPED_FLIGHTS_SCHEMA
 from contrail.session import committed_children
@@ -34,12 +35,26 @@ from contrail.sources.metrics import invalid_metric_lines
 from contrail.sources.text import read_text_lines
 from contrail.sources.sinks import write_ranked_tsv
 
+def _ranked(fn: Callable[[DataFrame], DataFrame], key: str, value: str) -> Callable[[DataFrame], DataFrame]:
+    def ranked(table: DataFrame) -> DataFrame:
+        return rank_desc(fn(table), key, value)
+
+    ranked.__name__ = f"ranked_{fn.__name__}"
+    return ranked
+
+
 # Ranked measures by name: (function of a table, key column, value column, input kind).
 MEASURES: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str, str]] = {
     "ontime": (ontime.ontime_carrier_ranking, "carrier", "probability", "flights"),
     "taxi": (taxi.taxi_airport_ranking, "airport", "avg_minutes", "flights"),
     "cancel": (cancellations.cancellation_code_ranking, "code", "n_flights", "flights"),
     "words": (words.ranked_word_count, "word", "n", "text"),
+    "origin_ontime": (_ranked(ontime.origin_on_time_probability, "origin", "probability"), "origin", "probability", "flights"),
+    "dest_ontime": (_ranked(ontime.dest_on_time_probability, "dest", "probability"), "dest", "probability", "flights"),
+    "carrier_taxi": (_ranked(taxi.carrier_taxi_time, "carrier", "avg_minutes"), "carrier", "avg_minutes", "flights"),
+    "carrier_cancel_rate": (
+        _ranked(cancellations.cancellation_rate_by_carrier, "carrier", "rate"), "carrier", "rate", "flights"
+    ),
 }
 
 # The record fields each flight measure reads; a malformed value in one of them sets the row aside.

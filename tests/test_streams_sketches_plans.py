@@ -171,7 +171,12 @@ def test_ranked_metric_by_name_matches_each_ranking(spark, small_dir):
     words_rows = {(r.rank, r.key, r.value) for r in both.where("measure = 'words'").collect()}
     want_words = {(r.rank, r.word, float(r.n)) for r in catalog.ranked_word_count(spark, small_dir).collect()}
     assert words_rows == want_words
-    assert {r.measure for r in both.select("measure").distinct().collect()} == {"ontime", "taxi", "cancel", "words"}
+    from contrail.plans.jobs import MEASURES
+
+    assert {r.measure for r in both.select("measure").distinct().collect()} == set(MEASURES)
+    dest = {(r.rank, r.key, r.value) for r in both.where("measure = 'dest_ontime'").collect()}
+    ranked_dest = catalog.dest_on_time_probability(spark, small_dir).orderBy(F.desc("probability"), "dest").collect()
+    assert dest == {(i + 1, r.dest, r.probability) for i, r in enumerate(ranked_dest)}
 
 
 def test_model_accepts_missing_and_empty_codes(spark):
