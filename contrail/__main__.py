@@ -7,7 +7,9 @@ Commands:
 - ``store INPUT TABLE [--quarantine PATH]``: convert yearly files into the typed table partitioned by year.
 - ``dedupe INPUT OUTPUT``: write the flight rows without repeated deliveries and report the copies removed.
 - ``ingest LINES TABLE QUARANTINE``: parse raw yearly-file lines into the typed table.
+- ``rank-lines INPUT OUTPUT``: the on-time ranking straight from raw yearly-file lines.
 - ``resort METRIC_FILES OUTPUT``: re-sort earlier metric outputs, one sorted folder per input folder.
+- ``render METRIC_FILES OUTPUT``: rewrite metric lines with single-precision numbers.
 - ``stream MEASURE LANDING STATE``: keep a measure (ontime, taxi, cancel) current as flight files land.
 """
 
@@ -48,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("lines")
     ingest.add_argument("table")
     ingest.add_argument("quarantine")
+    rank_lines = sub.add_parser("rank-lines", help="on-time ranking from raw yearly-file lines")
+    rank_lines.add_argument("input")
+    rank_lines.add_argument("output")
+    rank_lines.add_argument("--quarantine")
+    render = sub.add_parser("render", help="rewrite metric lines with single-precision numbers")
+    render.add_argument("metric_files")
+    render.add_argument("output")
     resort = sub.add_parser("resort", help="re-sort metric output folders")
     resort.add_argument("metric_files")
     resort.add_argument("output")
@@ -75,6 +84,10 @@ def main(argv: list[str] | None = None) -> dict:
         report = jobs.deduplicate_to(read_flight_files(spark, args.input), args.output)
     elif args.command == "ingest":
         report = jobs.ingest_lines(read_raw_lines(spark, args.lines), args.table, args.quarantine)
+    elif args.command == "rank-lines":
+        report = jobs.raw_lines_ranking_job(spark, args.input, args.output, args.quarantine)
+    elif args.command == "render":
+        report = jobs.render_metrics_job(read_metric_files(spark, args.metric_files), args.output)
     elif args.command == "resort":
         report = jobs.metric_sort_job(spark, read_metric_files(spark, args.metric_files), args.output, args.quarantine)
     else:

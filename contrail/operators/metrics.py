@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.sqltext import number_of
 from contrail.operators.ranking import extremes, sequential_rank
 from contrail.sources.metrics import with_metric_fields
 
@@ -41,15 +42,12 @@ def metric_file_extremes(lines: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-_NUMBER = "CASE WHEN isfinite(v) THEN v END"
 _PARSED = f"""
 parsed AS (
   SELECT path, "offset", regexp_replace(path, '/[^/]*$', '') AS folder, split_part(line, chr(9), 1) AS key,
-         CASE WHEN strpos(line, chr(9)) > 0 AND regexp_full_match(trim(string_split(line, chr(9))[2], ' '),
-                   '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(trim(string_split(line, chr(9))[2], ' ') AS DOUBLE) END AS v
+         CASE WHEN strpos(line, chr(9)) > 0 THEN {number_of("string_split(line, chr(9))[2]")} END AS value
   FROM metric_lines),
-valid AS (SELECT path, "offset", folder, key, {_NUMBER} AS value FROM parsed WHERE {_NUMBER} IS NOT NULL)"""
+valid AS (SELECT path, "offset", folder, key, value FROM parsed WHERE value IS NOT NULL)"""
 
 METRIC_LINES_PARSE_SQL = f'WITH {_PARSED} SELECT path, "offset", key, value FROM valid'
 

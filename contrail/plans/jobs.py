@@ -31,9 +31,9 @@ from contrail.sources.lines import (
     raw_lines_on_time_ranking,
     read_raw_lines,
 )
-from contrail.sources.metrics import invalid_metric_lines
+from contrail.sources.metrics import invalid_metric_lines, render_metric_lines
 from contrail.sources.text import read_text_lines
-from contrail.sources.sinks import write_ranked_tsv
+from contrail.sources.sinks import write_lines, write_ranked_tsv
 
 def _ranked(fn: Callable[[DataFrame], DataFrame], key: str, value: str) -> Callable[[DataFrame], DataFrame]:
     def ranked(table: DataFrame) -> DataFrame:
@@ -257,6 +257,18 @@ def raw_lines_ranking_job(spark: SparkSession, input_path: str, output_path: str
     return {"quarantined_lines": bad.count()}
 
 
+def render_metrics_job(lines: DataFrame, output_path: str) -> dict:
+    """Write valid metric lines back as text with single-precision numbers; refuses an existing folder.
+
+    Line tables are written in (path, offset) order; lines read straight from
+    files keep their input order, each task writing its own part in sequence.
+    """
+    rendered = render_metric_lines(lines)
+    order = ("path", "offset") if "offset" in lines.columns else ()
+    write_lines(rendered, output_path, "text", order=order)
+    return {"lines": lines.sparkSession.read.text(output_path).count()}
+
+
 def metric_sort_job(spark: SparkSession, lines: DataFrame, output_root: str, quarantine_path: str | None = None) -> dict:
     """Re-sort metric output folders: one sorted ``key<TAB>value`` folder per input folder.
 

@@ -42,14 +42,6 @@ def tune_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the path's own file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``path`` starting with ``prefix`` whose write finished (they hold ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm

@@ -35,14 +35,19 @@ def with_metric_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return out
 
 
+def _line_keys(lines: DataFrame) -> list[str]:
+    # Line tables carry (path, offset); lines read straight from files carry only the path.
+    return [c for c in ("path", "offset") if c in lines.columns]
+
+
 def parse_metric_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as (path, offset, key, value)."""
-    return with_metric_fields(lines).where(F.col("value").isNotNull()).select("path", "offset", "key", "value")
+    return with_metric_fields(lines).where(F.col("value").isNotNull()).select(*_line_keys(lines), "key", "value")
 
 
 def invalid_metric_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not key<TAB>number, with path and offset, for quarantine."""
-    return with_metric_fields(lines).where(F.col("value").isNull()).select("path", "offset", "line")
+    return with_metric_fields(lines).where(F.col("value").isNull()).select(*_line_keys(lines), "line")
 
 
 def float_text(value: Column) -> Column:
@@ -53,7 +58,8 @@ def float_text(value: Column) -> Column:
 def render_metric_lines(lines: DataFrame) -> DataFrame:
     """Valid lines re-rendered as ``key<TAB>value`` with single-precision numbers."""
     parsed = parse_metric_lines(lines)
-    return parsed.select("path", "offset", F.concat(F.col("key"), F.lit("\t"), float_text(F.col("value"))).alias("text"))
+    text = F.concat(F.col("key"), F.lit("\t"), float_text(F.col("value"))).alias("text")
+    return parsed.select(*_line_keys(lines), text)
 
 
 def read_metric_files(spark: SparkSession, path: str) -> DataFrame:

@@ -318,3 +318,29 @@ def test_jobs_resume_and_rerun_without_duplicates(spark, edge_dir, tmp_path):
     jobs.ingest_lines(other, table, bad)
     assert sorted((r.source_dir, r.offset) for r in spark.read.parquet(table).collect()) == [("drop-1", 10), ("drop-2", 0)]
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_render_and_raw_line_jobs_from_files(spark, tmp_path):
+    from contrail.__main__ import main
+    from contrail.operators.ranking import sort_metric_desc
+
+    runs = tmp_path / "results" / "run-1" / "cancel"
+    runs.mkdir(parents=True)
+    (runs / "part-r-00000").write_text("A\t317868\nB\t16777217\nbad\n")
+    report = main(["render", str(runs), str(tmp_path / "rendered")])
+    assert report == {"lines": 2}
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "rendered")).collect()) == ["A\t317868.0", "B\t1.6777216E7"]
+
+    header = ",".join(FLIGHT_FIELDS)
+    good = _line(("2001", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", None))
+    late = _line(("2001", "B6", "30", "4", "JFK", "LAX", "5", "6", "0", None))
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    with bz2.open(raw / "2001.csv.bz2", "wt") as fh:
+        fh.write("\n".join([good, header, late, "", good.replace(",3,4,", ",abc,4,")]) + "\n")
+    report = main(["rank-lines", str(raw), str(tmp_path / "ranked"), "--quarantine", str(tmp_path / "q")])
+    assert report == {"quarantined_lines": 1}
+    assert [r.value for r in spark.read.text(str(tmp_path / "ranked")).collect()] == ["AA\t1.0", "B6\t0.0"]
+
+    metric = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", 5.0)], "key string, value double")
+    assert [r.key for r in sort_metric_desc(metric).collect()] == ["c", "a", "b"]
