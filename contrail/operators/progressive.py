@@ -42,21 +42,22 @@ def cumulative_totals(
     """Per (through_year, key): each measure summed over file years up to through_year.
 
     ``new_<measure>`` holds the through-year's own total (``fill`` when the key
-    had no rows that year). ``years`` defaults to the years in ``per_year``.
+    had no rows that year), taken from the same aggregate, so the per-year
+    totals are computed once. ``years`` defaults to the years in ``per_year``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if years is None:
         years = per_year.select("file_year").distinct()
     through = F.broadcast(years.select(F.col("file_year").alias("through_year")))
-    cum = (
+    same_year = F.col("file_year") == F.col("through_year")
+    out = (
         per_year.join(through, F.col("file_year") <= F.col("through_year"))
         .groupBy("through_year", *keys)
-        .agg(*[F.sum(m).alias(m) for m in measures])
+        .agg(
+            *[F.sum(m).alias(m) for m in measures],
+            *[F.sum(F.when(same_year, F.col(m))).alias(f"new_{m}") for m in measures],
+        )
     )
-    own = per_year.select(
-        F.col("file_year").alias("through_year"), *keys, *[F.col(m).alias(f"new_{m}") for m in measures]
-    )
-    out = cum.join(own, ["through_year", *keys], "left")
     if fill:
         out = out.fillna({f"new_{m}": v for m, v in fill.items()})
     return out

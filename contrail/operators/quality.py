@@ -165,31 +165,33 @@ def carrier_year_span(flights: DataFrame) -> DataFrame:
 def carrier_network_size(flights: DataFrame) -> DataFrame:
     """Distinct airports and routes served by each carrier, and its row count.
 
-    One scan reduces the flights to (carrier, origin, dest, rows), a table no
-    larger than the route network, with a two-phase aggregate: a carrier flying
-    a large share of all flights is reduced inside every task first. Airport
-    and route counts are then taken from that small table.
+    One scan reduces the flights to (carrier, origin, dest, rows): a table no
+    larger than the route network, built with a two-phase aggregate, so a
+    carrier flying a large share of all flights is reduced inside every task
+    first. Each route then becomes its two airports, carrying its row count
+    and route flag on the origin side only, so a second small aggregate per
+    (carrier, airport) and a last one per carrier give all three numbers
+    without reading the flights again.
     """
-    legs = (
+    routes = (
         flights.where(not_header() & F.col("UniqueCarrier").isNotNull())
         .groupBy(F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rows_and_routes = legs.groupBy("carrier").agg(
-        F.sum("n").alias("n_rows"),
-        F.count_if(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).alias("n_routes"),
+    is_route = (F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).cast("long")
+    ends = F.array(
+        F.struct(F.col("Origin").alias("airport"), F.col("n").alias("rows"), is_route.alias("route")),
+        F.struct(F.col("Dest").alias("airport"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("route")),
     )
-    airports = (
-        legs.select("carrier", F.explode(F.array("Origin", "Dest")).alias("airport"))
-        .where(F.col("airport").isNotNull())
-        .distinct()
-        .groupBy("carrier")
-        .agg(F.count(F.lit(1)).alias("n_airports"))
+    per_airport = (
+        routes.select("carrier", F.inline(ends))
+        .groupBy("carrier", "airport")
+        .agg(F.sum("rows").alias("rows"), F.sum("route").alias("routes"))
     )
-    return (
-        rows_and_routes.join(airports, "carrier", "left")
-        .fillna(0, ["n_airports"])
-        .select("carrier", "n_airports", "n_routes", "n_rows")
+    return per_airport.groupBy("carrier").agg(
+        F.count("airport").alias("n_airports"),
+        F.sum("routes").alias("n_routes"),
+        F.sum("rows").alias("n_rows"),
     )
 
 
