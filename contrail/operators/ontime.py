@@ -10,7 +10,7 @@ one partial counter larger, never one task longer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.fields import file_year, not_header, on_time_flag, parse_int
@@ -137,13 +137,17 @@ def on_time_rule_variants(flights: DataFrame, threshold: int = ON_TIME_MINUTES)
 
 
 def carrier_on_time_yoy_change(flights: DataFrame) -> DataFrame:
-    """Change in each carrier's on-time probability against the previous file year."""
+    """Change in each carrier's on-time probability against the previous file year.
+
+    A ``lag`` over each carrier's years of the (year, carrier) table, which is
+    computed once; only pairs of consecutive calendar years are kept.
+    """
     by_year = carrier_on_time_by_year(flights).select("file_year", "carrier", "probability")
-    prev = by_year.select(
-        (F.col("file_year") + 1).alias("file_year"), "carrier", F.col("probability").alias("prev_probability")
-    )
+    w = Window.partitionBy("carrier").orderBy("file_year")
     return (
-        by_year.join(prev, ["file_year", "carrier"])
+        by_year.withColumn("_prev_year", F.lag("file_year").over(w))
+        .withColumn("prev_probability", F.lag("probability").over(w))
+        .where(F.col("_prev_year") == F.col("file_year") - 1)
         .withColumn("change", F.col("probability") - F.col("prev_probability"))
         .select("file_year", "carrier", "probability", "prev_probability", "change")
     )

@@ -9,7 +9,7 @@ phases; only (key, sum, count) triples cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.fields import file_year, not_header, parse_decimal
@@ -127,25 +127,10 @@ def state_taxi_time(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def unchanged_taxi_averages(flights: DataFrame) -> DataFrame:
-    """Airports whose cumulative mean did not move from one present file year to the next.
+    """Airports whose cumulative mean taxi time did not move from one present file year to the next."""
+    from contrail.operators.progressive import unchanged_taxi_averages as unchanged
 
-    Built on the per-(year, airport) totals, whose size is years x airports,
-    then a running sum over present years per airport.
-    """
-    from contrail.operators.progressive import cumulative_totals, file_years
-
-    per_year = taxi_average(taxi_legs(flights.withColumn("file_year", file_year()), "file_year"), "file_year", "airport")
-    cum = cumulative_totals(
-        per_year, "airport", ["total_minutes", "n_obs"], file_years(flights), fill={"total_minutes": 0.0, "n_obs": 0}
-    )
-    cum = cum.withColumn("avg_minutes", F.col("total_minutes") / F.col("n_obs"))
-    w = Window.partitionBy("airport").orderBy("through_year")
-    return (
-        cum.withColumn("prev_avg", F.lag("avg_minutes").over(w))
-        .withColumn("prev_n", F.lag("n_obs").over(w))
-        .where(F.col("prev_n").isNotNull() & (F.col("prev_n") > 0) & (F.col("avg_minutes") == F.col("prev_avg")))
-        .select("through_year", "airport", "avg_minutes", F.col("new_n_obs").alias("n_new_obs"))
-    )
+    return unchanged(flights)
 
 
 AIRPORT_TAXI_SQL = (
