@@ -62,11 +62,13 @@ def flights_year_range(flights: DataFrame, first: int = 1995, last: int = 2000)
 
 
 def late_flight_rows(flights: DataFrame, min_days: int = 7) -> DataFrame:
-    """Rows stored at least ``min_days`` whole days after midnight of the flight date."""
+    """Rows stored at least ``min_days`` whole days after midnight of the flight date.
+
+    Whole days from midnight of the flight date to the storing time, rounded
+    down, are exactly the days between the two calendar dates.
+    """
     dated = flights.where(not_header()).withColumn("flight_date", flight_date())
-    lateness = F.floor(
-        (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("flight_date").cast("timestamp"))) / 86_400_000_000
-    ).cast("int")
+    lateness = F.datediff(F.to_date(F.col("ingested_at")), F.col("flight_date"))
     fy = file_year()
     return (
         dated.where(F.col("flight_date").isNotNull())

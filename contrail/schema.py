@@ -57,15 +57,16 @@ def field_type(name: str) -> T.DataType:
 # A yearly file read as text: all 29 fields are strings.
 RAW_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FLIGHT_FIELDS])
 
-# The stored flight table: raw record plus delivery columns.
+# The stored flight table: raw record plus delivery columns. ``ingested_at`` is a wall-clock
+# timestamp without time zone, as stored, so no result depends on the session time zone.
 RAW_FLIGHTS_SCHEMA = T.StructType(
     RAW_RECORD_SCHEMA.fields
-    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampType())]
+    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType())]
 )
 
 TYPED_RECORD_SCHEMA = T.StructType([T.StructField(f, field_type(f)) for f in FLIGHT_FIELDS])
 
 TYPED_FLIGHTS_SCHEMA = T.StructType(
     TYPED_RECORD_SCHEMA.fields
-    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampType())]
+    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType())]
 )

@@ -28,13 +28,13 @@ def read_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """Yearly flight files (plain or compressed) as the raw flight table.
 
     ``source_file`` is the file name and ``ingested_at`` the file's modification
-    time, taken from the scan's file metadata, so no row leaves the JVM.
+    time (as wall-clock time in the session time zone), taken from the scan's file metadata, so no row leaves the JVM.
     """
     raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
     return raw.select(
         *split_record(F.col("value")),
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
     )
 
 

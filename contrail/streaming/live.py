@@ -155,9 +155,10 @@ def timely_and_late(flights: DataFrame) -> DataFrame:
     close every open day.
     """
     dated = counted_flights(flights).withColumn("flight_date", flight_date()).where(F.col("flight_date").isNotNull())
-    closes = F.date_add(F.col("flight_date"), DAY_CLOSES_AFTER_DAYS).cast("timestamp")
+    # Late: stored on or after the day flight_date + 8 days starts, i.e. on that date or later.
+    late = F.to_date(F.col("ingested_at")) >= F.date_add(F.col("flight_date"), DAY_CLOSES_AFTER_DAYS)
     event_day = F.least(F.col("flight_date"), F.to_date(F.col("ingested_at"))).cast("timestamp")
-    return dated.withColumn("event_day", event_day).withColumn("is_late", F.col("ingested_at") >= closes)
+    return dated.withColumn("event_day", event_day).withColumn("is_late", late)
 
 
 def daily_on_time(rows: DataFrame, disorder_days: int = 2) -> DataFrame:

@@ -183,7 +183,7 @@ def test_corrections_keep_latest_and_rerun_is_noop(spark, tmp_path):
     rows = [(*base, "2003.csv.bz2", "2003-01-03 00:00:00"), (*corrected, "2003.csv.bz2", "2003-03-01 00:00:00"),
             (*corrected, "2003.csv.bz2", "2003-03-01 00:00:00")]
     schema = ", ".join(f"{f} string" for f in FLIGHT_FIELDS) + ", source_file string, ingested_at string"
-    raw = spark.createDataFrame(rows, schema).withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    raw = spark.createDataFrame(rows, schema).withColumn("ingested_at", F.to_timestamp_ntz("ingested_at"))
     typed = typed_flights(raw)
     got = current_records(typed).collect()
     assert len(got) == 1 and got[0].ArrDelay == 25

@@ -17,7 +17,7 @@ def _flight_rows(spark, carrier_delays, ts="2004-05-01 00:00:00"):
         values.update(Year="2004", Month="4", DayofMonth="30", UniqueCarrier=carrier, ArrDelay=arr, DepDelay=dep)
         rows.append((*[values[f] for f in RAW_FLIGHTS_SCHEMA.fieldNames()[:29]], "2004.csv.bz2", ts))
     df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in RAW_FLIGHTS_SCHEMA.fieldNames()[:30]) + ", ingested_at string")
-    return df.withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    return df.withColumn("ingested_at", F.to_timestamp_ntz("ingested_at"))
 
 
 def test_stream_restart_counts_each_file_once(spark, tmp_path):
