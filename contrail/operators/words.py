@@ -113,7 +113,10 @@ def top_words(docs: DataFrame, min_share: float = 0.005, error: float = 0.001, t
     set misses no frequent word. Its counts undershoot by at most an ``error``
     share, so each task forwards only words at ``min_share - error`` or more:
     at most ``1 / (min_share - error)`` words per task. Candidates are then
-    counted exactly, and only they cross a shuffle.
+    counted exactly, and only they cross a shuffle. Texts reach Python in
+    Arrow batches that Spark caps by size (``spark.sql.execution.arrow.
+    maxBytesPerBatch``), and each task keeps at most ``1 / error`` counters,
+    so memory per task stays bounded however long the texts are.
     """
     capacity = int(round(1.0 / error))
     candidates = (
