@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
 from contrail.functions.fields import file_year, not_header
+from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
 from contrail.operators.metrics import metric_file_sort
 from contrail.operators.ranking import rank_desc
 from contrail.operators.records import first_malformed_field, malformed_flights, typed_flights_with_year
@@ -32,8 +32,9 @@ from contrail.sources.lines import (
     read_raw_lines,
 )
 from contrail.sources.metrics import invalid_metric_lines, render_metric_lines
-from contrail.sources.text import read_text_lines
 from contrail.sources.sinks import write_lines, write_ranked_tsv
+from contrail.sources.text import read_text_lines
+
 
 def _ranked(fn: Callable[[DataFrame], DataFrame], key: str, value: str) -> Callable[[DataFrame], DataFrame]:
     def ranked(table: DataFrame) -> DataFrame:
@@ -62,6 +63,10 @@ MEASURE_FIELDS = {
     "ontime": ("ArrDelay", "DepDelay"),
     "taxi": ("TaxiIn", "TaxiOut"),
     "cancel": ("Cancelled",),
+    "origin_ontime": ("ArrDelay", "DepDelay"),
+    "dest_ontime": ("ArrDelay", "DepDelay"),
+    "carrier_taxi": ("TaxiIn", "TaxiOut"),
+    "carrier_cancel_rate": ("Cancelled",),
 }
 
 

@@ -344,3 +344,12 @@ def test_render_and_raw_line_jobs_from_files(spark, tmp_path):
 
     metric = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", 5.0)], "key string, value double")
     assert [r.key for r in sort_metric_desc(metric).collect()] == ["c", "a", "b"]
+
+
+def test_every_flight_measure_runs_as_a_job(spark, edge_dir, tmp_path):
+    for name, (_, _, _, kind) in jobs.MEASURES.items():
+        if kind != "flights":
+            continue
+        report = jobs.run_ranked_job(spark, name, edge_dir, str(tmp_path / name))
+        assert report["quarantined_rows"] == 0
+        assert spark.read.text(str(tmp_path / name)).count() > 0
