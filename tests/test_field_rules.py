@@ -66,3 +66,27 @@ def test_cancelled_rule(spark, texts):
 
     texts = texts + ["NA", " NA", "0", "00", "+0", "-1", "1.0", ""]
     assert _values(spark, texts, cancelled_flag) == [rule(t) for t in texts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(-3, 3), st.sampled_from(["a", "b", "", "a b"])), min_size=1, max_size=120),
+    st.integers(1, 9),
+)
+def test_sequential_rank_equals_a_window_rank(spark, rows, n_parts):
+    from pyspark.sql import Window
+
+    from contrail.operators.ranking import sequential_rank
+
+    df = spark.createDataFrame(rows, "g int, v int, k string").repartition(n_parts)
+    order = [F.col("v").desc(), F.col("k").asc()]
+    got = sequential_rank(df, order, partition_by=["g"]).collect()
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long")).collect()
+    # Rows equal in (g, v, k) may swap ranks, so compare the rank sets of each distinct row.
+    def ranks(rs):
+        out = {}
+        for r in rs:
+            out.setdefault((r.g, r.v, r.k), []).append(r.rank)
+        return {key: sorted(v) for key, v in out.items()}
+
+    assert ranks(got) == ranks(want)

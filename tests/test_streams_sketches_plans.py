@@ -227,3 +227,17 @@ def test_year_range_on_partitioned_store_prunes_partitions(spark, small_dir, tmp
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_year" in plan and "(file_year#" in plan
     assert {r.file_year for r in df.select("file_year").distinct().collect()} <= set(range(1995, 2001))
+
+
+def test_daily_stream_counts_a_file_landing_a_day_out_of_order(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up deliveries: the second file holds rows stored a day before the first file's rows.
+    first = _flight_rows(spark, [("AA", "1", "1")], ts="2004-05-02 00:00:00")
+    first = first.withColumn("DayofMonth", F.lit("25"))
+    first.write.parquet(f"{landing}/a")
+    second = _flight_rows(spark, [("AA", "40", "1")], ts="2004-05-01 00:00:00")
+    second.write.parquet(f"{landing}/b")
+    daily, late = live.run_daily_on_time_stream(spark, landing, root)
+    got = sorted((str(r.flight_date), r.n_on_time, r.n_flights) for r in daily.collect())
+    assert got == [("2004-04-25", 1, 1), ("2004-04-30", 0, 1)]
+    assert late.count() == 0
