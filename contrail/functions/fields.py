@@ -93,6 +93,17 @@ def typed_field(name: str, c: Column | str | None = None) -> Column:
     return F.when(~is_missing(src), parse_field(name, src))
 
 
+def cast_checked_field(name: str, c: Column | str | None = None) -> Column:
+    """Typed value of a numeric field already known to be 'NA' or valid: a plain cast, no re-checking.
+
+    Only for rows that passed ``field_is_valid``; for such text the cast gives
+    exactly what ``typed_field`` gives, at a fraction of the cost.
+    """
+    src = _col(c if c is not None else name)
+    target = "double" if name in DECIMAL_FIELDS else "int"
+    return F.when(~is_missing(src), _trim_spaces(src).try_cast(target))
+
+
 def not_header(year: Column | str = "Year") -> Column:
     """False only for header lines, whose Year field is exactly 'Year'."""
     return ~_col(year).eqNullSafe("Year")

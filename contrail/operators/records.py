@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.fields import field_is_valid, file_year, not_header, typed_field
+from contrail.functions.fields import cast_checked_field, field_is_valid, file_year, not_header, typed_field
 from contrail.functions.sqltext import NOT_HEADER, decimal_of, int_of
 from contrail.schema import DECIMAL_FIELDS, DELIVERY_COLUMNS, FLIGHT_FIELDS, NUMERIC_FIELDS, RAW_FLIGHTS_SCHEMA
 
@@ -28,15 +28,17 @@ def all_fields_valid(fields: tuple[str, ...] = NUMERIC_FIELDS) -> Column:
     return ok
 
 
-def typed_columns() -> list[Column]:
-    return [
-        (typed_field(f).alias(f) if f in NUMERIC_FIELDS else F.col(f)) for f in FLIGHT_FIELDS
-    ] + [F.col(c) for c in DELIVERY_COLUMNS]
+def typed_columns(checked: bool = False) -> list[Column]:
+    """The 29 typed fields plus delivery columns; ``checked`` when every numeric field is known to be valid."""
+    typed = cast_checked_field if checked else typed_field
+    return [(typed(f).alias(f) if f in NUMERIC_FIELDS else F.col(f)) for f in FLIGHT_FIELDS] + [
+        F.col(c) for c in DELIVERY_COLUMNS
+    ]
 
 
 def typed_flights(flights: DataFrame) -> DataFrame:
     """Non-header rows whose numeric fields are all 'NA' or valid, with typed columns."""
-    return flights.where(not_header() & all_fields_valid()).select(*typed_columns())
+    return flights.where(not_header() & all_fields_valid()).select(*typed_columns(checked=True))
 
 
 def malformed_flights(flights: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def malformed_flights(flights: DataFrame) -> DataFrame:
 
 def typed_flights_with_year(flights: DataFrame) -> DataFrame:
     """The typed table plus the file year, the layout of the partitioned flight store."""
-    return flights.where(not_header() & all_fields_valid()).select(*typed_columns(), file_year().alias("file_year"))
+    return flights.where(not_header() & all_fields_valid()).select(
+        *typed_columns(checked=True), file_year().alias("file_year")
+    )
 
 
 def _typed_sql(c: str) -> str:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.fields import field_is_valid, parse_int, typed_field
+from contrail.functions.fields import cast_checked_field, field_is_valid, parse_int
 from contrail.schema import FLIGHT_FIELDS, NUMERIC_FIELDS
 
 N_FIELDS = len(FLIGHT_FIELDS)
@@ -53,7 +53,8 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Kept lines as typed flight records with their path and offset."""
     split = _split(lines).where(~_is_skipped()).where(_reason().isNull())
     keys = [c for c in ("path", "offset") if c in lines.columns]
-    typed = [typed_field(f).alias(f) if f in NUMERIC_FIELDS else F.col(f) for f in FLIGHT_FIELDS]
+    # Kept lines passed every field check, so a plain cast types them.
+    typed = [cast_checked_field(f).alias(f) if f in NUMERIC_FIELDS else F.col(f) for f in FLIGHT_FIELDS]
     return split.select(*keys, *typed)
 
 
