@@ -99,7 +99,13 @@ def _frequent_candidates(capacity: int, floor_share: float):
             seen += sum(counts.values())
             summary = _summary_merge(summary, counts, capacity)
         kept = [w for w, c in summary.items() if c >= floor_share * seen]
-        yield pd.DataFrame({"word": kept}, dtype=object)
+        # Candidate words, then one row carrying this task's token count.
+        yield pd.DataFrame(
+            {
+                "word": pd.Series([*kept, None], dtype=object),
+                "tokens": pd.array([None] * len(kept) + [seen], dtype="Int64"),
+            }
+        )
 
     return per_partition
 
@@ -118,15 +124,22 @@ def top_words(docs: DataFrame, min_share: float = 0.005, error: float = 0.001, t
     maxBytesPerBatch``), and each task keeps at most ``1 / error`` counters,
     so memory per task stays bounded however long the texts are.
     """
+    from contrail.session import checkpoint_root
+
+    checkpoint_root(docs.sparkSession)
     capacity = int(round(1.0 / error))
-    candidates = (
+    # Small: a few hundred candidates and one token count per task. Checkpointed so the
+    # Python pass runs once and feeds both the total and the candidate set.
+    summaries = (
         docs.select(F.col(text).alias("text"))
-        .mapInPandas(_frequent_candidates(capacity, min_share - error), "word string")
-        .distinct()
+        .mapInPandas(_frequent_candidates(capacity, min_share - error), "word string, tokens long")
+        .checkpoint(eager=True)
+    )
+    total = summaries.agg(F.sum("tokens")).first()[0] or 0
+    candidates = summaries.where(F.col("word").isNotNull()).select("word").distinct()
+    exact = (
+        words(docs, text).join(candidates, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("est_n"))
     )
-    occurrences = words(docs, text)
-    total = occurrences.count()
-    exact = occurrences.join(candidates, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("est_n"))
     return exact.where(F.col("est_n") >= F.lit(min_share * total))
 
 
