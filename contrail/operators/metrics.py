@@ -23,9 +23,13 @@ def valid_metric_entries(lines: DataFrame) -> DataFrame:
 
 def metric_file_sort(lines: DataFrame) -> DataFrame:
     """Valid lines ranked within their folder: largest value first, ties by key."""
-    entries = valid_metric_entries(lines).select(
-        "folder", "key", "value", F.xxhash64("path", "offset").alias("_line_hash")
-    )
+    # A last sort key unique to each line spreads repeated identical lines over partitions:
+    # the line's (path, offset) when known, else its position in the scan.
+    if "offset" in lines.columns:
+        line_id = F.xxhash64("path", "offset")
+    else:
+        line_id = F.monotonically_increasing_id()
+    entries = valid_metric_entries(lines).select("folder", "key", "value", line_id.alias("_line_hash"))
     ranked = sequential_rank(
         entries,
         [F.col("value").desc(), F.col("key").asc()],

@@ -20,8 +20,12 @@ N_FIELDS = len(FLIGHT_FIELDS)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files (plain or compressed) as (path, line). Offsets are not known to Spark's line reader."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    """Text files under ``path`` (searched recursively, plain or compressed) as (path, line).
+
+    Byte offsets are not known to Spark's line reader, so lines read this way carry only their file.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -63,5 +63,6 @@ def render_metric_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_metric_files(spark: SparkSession, path: str) -> DataFrame:
-    """Metric text files as (path, line); each file's folder names the metric run."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    """Metric text files under ``path`` (searched recursively) as (path, line); each file's folder names the run."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))

@@ -353,3 +353,25 @@ def test_every_flight_measure_runs_as_a_job(spark, edge_dir, tmp_path):
         report = jobs.run_ranked_job(spark, name, edge_dir, str(tmp_path / name))
         assert report["quarantined_rows"] == 0
         assert spark.read.text(str(tmp_path / name)).count() > 0
+
+
+def test_command_line_covers_every_job(spark, edge_dir, tmp_path):
+    from contrail.__main__ import main
+
+    assert main(["dedupe", edge_dir, str(tmp_path / "dedup")])["copies_removed"] == 0
+    assert [p["through_year"] for p in main(["progressive", "ontime", edge_dir, str(tmp_path / "prog")])["prefixes"]] == [
+        1987, 1995, 2008,
+    ]
+    lines_dir = tmp_path / "landing" / "drop-1"
+    lines_dir.mkdir(parents=True)
+    good = _line(("1999", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", "NA"))
+    (lines_dir / "1999.csv").write_text(",".join(FLIGHT_FIELDS) + "\n" + good + "\n\n" + good + ",\n")
+    counts = main(["ingest", str(lines_dir), str(tmp_path / "table"), str(tmp_path / "bad")])
+    assert counts == {"kept": 1, "skipped": 2, "quarantined": 1}
+    metrics_dir = tmp_path / "results" / "run-1" / "taxi"
+    metrics_dir.mkdir(parents=True)
+    (metrics_dir / "part-r-00000").write_text("JFK\t6.3333335\nBOS\t2\nnope\n")
+    assert main(["resort", str(tmp_path / "results"), str(tmp_path / "resorted")]) == {"invalid_lines": 1}
+    landing = tmp_path / "flights-landing"
+    read_flight_files(spark, f"{edge_dir}/*.csv*").write.parquet(str(landing / "a"))
+    assert main(["stream", "cancel", str(landing), str(tmp_path / "state")]) == {"keys": 5}
