@@ -375,3 +375,37 @@ def test_command_line_covers_every_job(spark, edge_dir, tmp_path):
     landing = tmp_path / "flights-landing"
     read_flight_files(spark, f"{edge_dir}/*.csv*").write.parquet(str(landing / "a"))
     assert main(["stream", "cancel", str(landing), str(tmp_path / "state")]) == {"keys": 5}
+
+
+def test_year_prefixes_on_the_edge_cases(spark, edge_dir):
+    from contrail.operators.progressive import cumulative_on_time, unchanged_taxi_averages
+
+    flights = read_flight_files(spark, edge_dir)
+    got = sorted((r.through_year, r.carrier, r.n_on_time, r.n_flights) for r in cumulative_on_time(flights).collect())
+    assert got == [
+        (1987, "AA", 1, 2), (1987, "ML (1)", 1, 1),
+        (1995, "AA", 1, 3), (1995, "HA", 1, 1), (1995, "ML (1)", 1, 1),
+        (2008, "AA", 1, 4), (2008, "B6", 1, 2), (2008, "HA", 1, 1), (2008, "ML (1)", 1, 1),
+    ]
+    unchanged = {(r.through_year, r.airport, r.n_new_obs) for r in unchanged_taxi_averages(flights).collect()}
+    assert unchanged == {(2008, "HNL", 0), (2008, "LAX", 0), (2008, "RCA", 0), (2008, "SKA", 0), (2008, "JFK", 2)}
+
+
+def test_field_coverage_shows_when_fields_start(spark, edge_dir):
+    from contrail.operators.quality import field_coverage_by_year
+
+    got = {r.file_year: (r.n_taxi_legs, r.n_cancelled, r.n_coded) for r in field_coverage_by_year(read_flight_files(spark, edge_dir)).collect()}
+    assert got == {1987: (0, 2, 0), 1995: (7, 1, 0), 2008: (4, 5, 4)}
+
+
+def test_taxi_extremes_with_support_floor_and_exclusions(spark, edge_dir):
+    flights = read_flight_files(spark, edge_dir)
+    top = taxi.airport_taxi_extremes(flights, k=2, exclude=("JFK",))
+    assert [(r.side, r.rank, r.airport) for r in top.orderBy("side", "rank").collect()] == [
+        ("highest", 1, "BOS"), ("highest", 2, "HNL"), ("lowest", 1, "RCA"), ("lowest", 2, "SKA"),
+    ]
+    supported = taxi.airport_taxi_extremes(flights, k=3, min_obs=3)
+    assert {r.airport for r in supported.collect()} == {"JFK", "HNL"}
+    assert cancellations.top_cancellation_reason(
+        flights, spark.createDataFrame([("A", "Carrier")], "code string, description string")
+    ).collect()[0].code == "A"
