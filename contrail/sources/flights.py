@@ -25,13 +25,14 @@ def split_record(line: Column, n_fields: int = len(FLIGHT_FIELDS)) -> list[Colum
 
 
 def read_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Yearly flight files (plain or compressed) as the raw flight table.
+    """Yearly flight files (plain or compressed) as the raw flight table, blank lines skipped.
 
     ``source_file`` is the file name and ``ingested_at`` the file's modification
     time (as wall-clock time in the session time zone), taken from the scan's file metadata, so no row leaves the JVM.
     """
     raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-    return raw.select(
+    # Blank lines carry no record; they are skipped rather than treated as malformed rows.
+    return raw.where(F.col("value") != "").select(
         *split_record(F.col("value")),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),

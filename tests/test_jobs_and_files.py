@@ -409,3 +409,17 @@ def test_taxi_extremes_with_support_floor_and_exclusions(spark, edge_dir):
     assert cancellations.top_cancellation_reason(
         flights, spark.createDataFrame([("A", "Carrier")], "code string, description string")
     ).collect()[0].code == "A"
+
+
+def test_blank_lines_and_mid_file_headers_are_skipped(spark, tmp_path):
+    # Made-up yearly file with a blank line, a repeated header and a malformed taxi value.
+    header = ",".join(FLIGHT_FIELDS)
+    ok = _line(("2002", "AA", "3", "4", "JFK", "LAX", "1.5", "6", "0", None))
+    bad_taxi = _line(("2002", "AA", "3", "4", "JFK", "LAX", "abc", "6", "0", None))
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "2002.csv").write_text("\n".join([ok, "", header, bad_taxi, ""]) + "\n")
+    report = jobs.run_ranked_job(spark, "taxi", str(folder), str(tmp_path / "out"), quarantine_path=str(tmp_path / "q"))
+    assert report["quarantined_rows"] == 1
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["TaxiIn"]
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect()) == ["JFK\t6.0", "LAX\t1.5"]
