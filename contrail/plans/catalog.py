@@ -14,6 +14,7 @@ from contrail.operators import (
     approx,
     cancellations,
     corrections,
+    measures,
     metrics,
     model,
     ontime,
@@ -400,17 +401,20 @@ def distinct_tails_per_carrier_approx(spark: SparkSession, data_dir: str) -> Dat
 def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named measure, ranked largest first: flight measures over the flight table, words over the documents.
 
-    One row per (measure, key); the measures are those of ``contrail.plans.jobs.MEASURES``.
+    One row per (measure, key); the measures are those of ``contrail.plans.jobs.MEASURES``. All flight
+    measures come from a single scan of the flights.
     """
-    flights = tables.flights(spark, data_dir)
+    flight_names = [name for name, spec in jobs.MEASURES.items() if spec[3] == "flights"]
+    flight_part = measures.flight_measures(tables.flights(spark, data_dir), flight_names)
     docs = tables.documents(spark, data_dir)
-    frames = []
-    for name, (_, _, _, kind) in jobs.MEASURES.items():
-        ranked = jobs.ranked_measure(docs if kind == "text" else flights, name)
-        frames.append(ranked.select(F.lit(name).alias("measure"), "rank", "key", "value"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    text_parts = [
+        jobs.ranked_measure(docs, name).select(F.lit(name).alias("measure"), "rank", "key", "value")
+        for name, spec in jobs.MEASURES.items()
+        if spec[3] == "text"
+    ]
+    out = flight_part
+    for part in text_parts:
+        out = out.unionByName(part)
     return out
 
 

@@ -241,3 +241,22 @@ def test_daily_stream_counts_a_file_landing_a_day_out_of_order(spark, tmp_path):
     got = sorted((str(r.flight_date), r.n_on_time, r.n_flights) for r in daily.collect())
     assert got == [("2004-04-25", 1, 1), ("2004-04-30", 0, 1)]
     assert late.count() == 0
+
+
+def test_one_scan_measures_equal_the_separate_rankings(spark, data_root):
+    from contrail.operators.measures import flight_measures
+    from contrail.plans import jobs
+
+    flights = tables.flights(spark, str(data_root / "sf0.01"))
+    names = [n for n, spec in jobs.MEASURES.items() if spec[3] == "flights"]
+    together = flight_measures(flights, names)
+    plan = together._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+    got = {}
+    for r in together.collect():
+        got.setdefault(r.measure, []).append((r.rank, r.key, r.value))
+    for name in names:
+        want = sorted((r.rank, r.key, float(r.value)) for r in jobs.ranked_measure(flights, name).collect())
+        have = sorted(got[name])
+        assert [(a, b) for a, b, _ in have] == [(a, b) for a, b, _ in want], name
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for (_, _, x), (_, _, y) in zip(have, want)), name
