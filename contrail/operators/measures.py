@@ -37,13 +37,27 @@ def _part(measure: str, key: Column, num: Column, den: Column, counts: Column) -
 
 
 def flight_contributions(flights: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """(measure, key, num, den) rows for the requested measures, from one pass over the flights."""
-    arr, dep = parse_int("ArrDelay"), parse_int("DepDelay")
+    """(measure, key, num, den) rows for the requested measures, from one pass over the flights.
+
+    Each field is parsed once in a projection; the generator only combines
+    the parsed columns, so asking for more measures adds little per row.
+    """
+    parsed = flights.where(not_header()).select(
+        F.col("UniqueCarrier").alias("_carrier"),
+        F.col("Origin").alias("_origin"),
+        F.col("Dest").alias("_dest"),
+        cancellation_code().alias("_code"),
+        parse_int("ArrDelay").alias("_arr"),
+        parse_int("DepDelay").alias("_dep"),
+        parse_decimal("TaxiOut").alias("_taxi_out"),
+        parse_decimal("TaxiIn").alias("_taxi_in"),
+        cancelled_flag().alias("_flag"),
+    )
+    arr, dep = F.col("_arr"), F.col("_dep")
     counted = arr.isNotNull() & dep.isNotNull()
     on_time = on_time_flag(arr, dep)
-    taxi_out, taxi_in = parse_decimal("TaxiOut"), parse_decimal("TaxiIn")
-    flag = cancelled_flag()
-    carrier, origin, dest = F.col("UniqueCarrier"), F.col("Origin"), F.col("Dest")
+    taxi_out, taxi_in, flag = F.col("_taxi_out"), F.col("_taxi_in"), F.col("_flag")
+    carrier, origin, dest = F.col("_carrier"), F.col("_origin"), F.col("_dest")
     parts = {
         "ontime": [_part("ontime", carrier, on_time, F.lit(1), counted)],
         "origin_ontime": [_part("origin_ontime", origin, on_time, F.lit(1), counted)],
@@ -56,15 +70,11 @@ def flight_contributions(flights: DataFrame, measures: Sequence[str]) -> DataFra
             _part("carrier_taxi", carrier, taxi_out, F.lit(1), taxi_out.isNotNull()),
             _part("carrier_taxi", carrier, taxi_in, F.lit(1), taxi_in.isNotNull()),
         ],
-        "cancel": [_part("cancel", cancellation_code(), F.lit(1), F.lit(1), flag == 1)],
+        "cancel": [_part("cancel", F.col("_code"), F.lit(1), F.lit(1), flag == 1)],
         "carrier_cancel_rate": [_part("carrier_cancel_rate", carrier, flag, F.lit(1), flag.isNotNull())],
     }
     wanted = [p for m in measures for p in parts[m]]
-    return (
-        flights.where(not_header())
-        .select(F.inline(F.array(*wanted)))
-        .where(F.col("key").isNotNull())
-    )
+    return parsed.select(F.inline(F.array(*wanted))).where(F.col("key").isNotNull())
 
 
 def flight_measures(flights: DataFrame, measures: Sequence[str]) -> DataFrame:

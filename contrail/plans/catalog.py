@@ -404,6 +404,7 @@ def ranked_metric_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (measure, key); the measures are those of ``contrail.plans.jobs.MEASURES``. All flight
     measures come from a single scan of the flights.
     """
+    tune_session(spark)
     flight_names = [name for name, spec in jobs.MEASURES.items() if spec[3] == "flights"]
     flight_part = measures.flight_measures(tables.flights(spark, data_dir), flight_names)
     docs = tables.documents(spark, data_dir)
