@@ -13,11 +13,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session; raises when the cluster names none.
+
+    A folder the caller chose with ``setCheckpointDir`` stays in force; the
+    context's own checkpoint folder is set only where none is.
+    """
+    chosen = spark.sparkContext.getCheckpointDir()
+    root = chosen or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+    if not chosen:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
