@@ -28,7 +28,7 @@ from contrail.llm.common import in_pieces
 
 SPACE = "▁"
 #: Words remembered from one block of text to the next; those not met again for so many new words are forgotten.
-MOST_WORDS = 300_000
+MOST_WORDS = 120_000
 
 _codecs: dict[bytes, Codec] = {}
 
@@ -98,7 +98,7 @@ class Codec:
     def _stand_apart(self, left: str, right: str) -> bool:
         pair = (left, right)
         if (found := self._adjacent.get(pair)) is None:
-            if len(self._adjacent) > 2_000_000:
+            if len(self._adjacent) > 400_000:
                 self._adjacent.clear()
             found = self._adjacent[pair] = self.merged(left + right) == ([left, right] if left else [right])
         return found
@@ -159,7 +159,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for batch in in_pieces(batches, text, 1 << 22):
+        for batch in in_pieces(batches, text, 1 << 21):
             rows = own.encode(batch.column(text).to_pylist())
             edges = [0, *accumulate(len(row) // 4 for row in rows)]
             flat = pa.Array.from_buffers(pa.int32(), edges[-1], [None, pa.py_buffer(b"".join(rows))])

@@ -251,7 +251,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: s
                 for t in (t for t in found if t not in seen):
                     seen[t] = max((weights.get(m, 0.0) for w in restorer.words(t) for m in marks(w)), default=0.0)
                 scores.append(max(map(seen.__getitem__, found), default=0.0) or lexicon.otherwise)
-                if len(seen) > 300_000:
+                if len(seen) > 200_000:
                     seen = {}
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, score])
 
