@@ -50,7 +50,7 @@ def shares(sizes: dict[str | None, int], weights: Sequence[float], most: float)
 def mixture(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0,
     text: str = "text", key: str = "doc_id", source: str = "source",
-) -> DataFrame:
+) -> DataFrame:
     """How often the mix takes each document: ``copies`` from 0 to ``most``.
 
     Returns one row per document: id, ``source``, ``size`` in words,
@@ -66,7 +66,7 @@ def mixture(
         F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.regexp_count(content, F.lit(NOT_SPACES)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.col(key), F.crc32(content.cast("binary")), F.lit(seed)), 64 - BITS).alias("place"),
-    )
+    )
     rows = stored(rows, "mix-sizes")
     sizes = {r[0]: r[1] for r in rows.groupBy("source").agg(F.sum("size")).toLocalIterator()}
     targets = shares(sizes, weights, most)
@@ -100,7 +100,7 @@ def _thresholds(rows: DataFrame, budgets: dict[str | None, float]) -> dict[str |
         buckets = inside.groupBy("r.source", F.shiftright("place", shift).alias("_bucket")).agg(
             F.sum("size").alias("_size"), F.first("_left").alias("_left"),
             F.min("place").alias("_low"), F.max("place").alias("_high"),
-        )
+        )
         # At most 2**STEP buckets for a source, however many documents it has.
         line = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
         summed = buckets.withColumn("_sum", F.sum("_size").over(line))

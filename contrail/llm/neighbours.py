@@ -35,7 +35,7 @@ class Grid:
 def usable(vector: str | Column) -> Column:
     """Whether a vector can be compared: not null, not all zero, and every component finite."""
     v = F.col(vector) if isinstance(vector, str) else vector
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return v.isNotNull() & F.forall(v, finite) & F.exists(v, lambda x: x != 0)
 
 
@@ -100,7 +100,7 @@ def fit_grid(sample: np.ndarray, total: int, k: int, recall: float, seed: int =
 def nearest_by_product(
     vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95,
     key: str = "vec_id", vector: str = "embedding", most_sampled: int = 20_000,
-) -> DataFrame:
+) -> DataFrame:
     """For every query the ``k`` vectors with the largest inner product: query_id, rank, ``key`` and score.
 
     ``queries`` has the same columns as ``vectors``; a query never finds its own

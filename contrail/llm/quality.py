@@ -66,7 +66,7 @@ def probabilities(net: Network, texts: Sequence[bytes]) -> np.ndarray:
     strongest = np.concatenate([
         responses(net, data[i : i + step + len(net.filters) - 1]).reshape(-1, BLOCK, len(net.bias)).max(1)
         for i in range(0, int(counts.sum()) * BLOCK, step)
-    ])
+    ])
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
     chunks = np.tanh(pooled(strongest, starts, counts)[0] + net.bias)
     features = np.hstack([np.add.reduceat(chunks, starts) / counts[:, None], np.maximum.reduceat(chunks, starts)])
@@ -79,7 +79,7 @@ def train(texts: Sequence[bytes], labels: Sequence[int], filters: int = 16, widt
     net = Network(
         rng.normal(0, 0.3, (width, 256, filters)).astype(np.float32), np.full(filters, -2.0, np.float32),
         rng.normal(0, 0.3, 2 * filters).astype(np.float32), np.zeros(1, np.float32),
-    )
+    )
     y = np.asarray(labels, dtype=np.float32)
     means, squares = [np.zeros_like(p) for p in net.parts()], [np.zeros_like(p) for p in net.parts()]
     step, size = 0, 32
@@ -127,7 +127,7 @@ def _slopes(net: Network, texts: Sequence[bytes], y: np.ndarray) -> list[np.ndar
 def fit_quality(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
     most_documents: int = 4000, most_bytes: int = 16_384,
-) -> Network:
+) -> Network:
     """A network trained on a bounded sample of labelled documents.
 
     ``most_documents`` bounds the sample, and a training text longer than

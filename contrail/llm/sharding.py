@@ -60,7 +60,7 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, text: str = "te
     rows = docs.select(
         F.col(key).alias("doc_id"), (F.octet_length(raw) + 1).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
         F.monotonically_increasing_id().alias("_tie"),
-    )
+    )
     order = [F.col("doc_id").asc_nulls_first(), F.col("text_crc32").asc(), F.col("size").asc()]
     numbered = sequential_rank(rows, order, name="_number", tiebreak=F.col("_tie"))
     place = permuted(F.col("_number") - 1, docs.count(), seed)

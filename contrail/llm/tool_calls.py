@@ -19,7 +19,7 @@ from contrail.llm.common import stored
 JSON_TYPES = {
     "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
     "array": "ARRAY.*", "object": "OBJECT.*",
-}
+}
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -115,12 +115,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
             _argument_problem(F.col("call.arguments"), F.col("_parameters")),
             F.when(F.col("result").isNull(), "call without a result"),
         ))
-    )
+    )
     arguments = F.coalesce(F.to_json(F.try_parse_json("call.arguments")), F.to_json(F.struct(F.col("call.arguments").alias("text"))))
     exchange = F.to_json(F.try_parse_json(F.to_json(F.struct(
         F.col("call_id").alias("id"), "name", F.try_parse_json(arguments).alias("arguments"), F.col("result.content").alias("result"),
-    ))))
+    ))))
     return rows.select(
         *ids, "step", F.col("call.turn").alias("call_turn"), F.col("result.turn").alias("result_turn"), "name",
         problem.alias("problem"), exchange.alias("exchange"),
-    ).orderBy("conv_id", "step", "call_turn", "call_id")
+    ).orderBy("conv_id", "step", "call_turn", "call_id")

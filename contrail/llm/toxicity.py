@@ -35,7 +35,7 @@ KINDS = OTHER + 1
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c", "£": "l",
-}
+}
 
 #: Log-probabilities of what the channel does to a character.
 DOUBLED_TO_ONE, PUNCTUATION, NO_LETTER, KEPT_AS_IS = -3.0, -1.0, -10.0, -9.0
@@ -170,7 +170,7 @@ class Lexicon:
 def fit_lexicon(
     docs: DataFrame, labels: DataFrame, model: np.ndarray, text: str = "text", key: str = "doc_id",
     label: str = "toxic", most_documents: int = 20_000,
-) -> Lexicon:
+) -> Lexicon:
     """Learn which words and beginnings of words mark toxic documents.
 
     ``most_documents`` bounds the labelled sample. A mark counts only if it is

@@ -21,7 +21,7 @@ def odd(spark):
 
 def test_digests_find_copies_within_and_across_batches(spark, odd):
     index = digest_index.open_index(spark, scratch_path(spark, "index"), buckets=4)
-    digest = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
+    digest = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
     for _ in range(2):  # a batch that is run again changes nothing
         got = digest_index.deduplicate(odd, index, "one", buckets=4).collect()
         assert sorted((r.text_sha256, r.keep_id, r.group_size) for r in got) == sorted(
@@ -73,7 +73,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 1, "c", "add", '{"y": 2, "x": {"b": 1, "a": 2}}', "b"), (1, 2, "b", "add", '{"x":{},"y":1}', "a"), (1, 3, "a", "add", '{"x":{},"y":1}', None),
         (1, 4, "d", "add", '{"x":{}}', None), (1, 5, "e", "add", '{"x":{},"y":"2"}', None), (1, 6, "f", "none", "{}", None), (1, 7, "g", "add", "[1", None),
         (2, 1, "a", "add", '{"x":{},"y":1}', "b"), (2, 2, "b", "add", '{"x":{},"y":1}', "a"), (2, 3, None, "add", "{}", None), (3, 1, "a", "add", '{"x":{},"y":1}', None),
-    ]
+    ]
     results = [(1, 9, x, f"r{x}") for x in "abcdefg"] + [(2, 9, "a", "r"), (2, 9, "b", "r"), (2, 9, "z", None)]
     made = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string"),
@@ -87,4 +87,4 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {k: r.problem for k, r in got.items() if r.problem} == {
         (1, "d"): "missing argument", (1, "e"): "argument of a wrong type", (1, "f"): "unknown tool", (1, "g"): "arguments are no JSON object",
         (2, "a"): "circular chain", (2, "b"): "circular chain", (2, None): "no identifier", (2, "z"): "result without a call", (3, "a"): "call without a result",
-    }
+    }

@@ -72,7 +72,7 @@ def test_quality_is_learned_from_bytes(spark, odd):
 
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
     texts: list[str | None] = [None, "", "one two", "One, two!", "x"]
     for size in [2, 3, 40]:
         base = [word() for _ in range(150)]
