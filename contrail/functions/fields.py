@@ -39,7 +39,9 @@ def _trim_spaces(c: Column | str) -> Column:
 
 def _no_edge_whitespace(t: Column) -> Column:
     # Byte order puts every control and white-space character of ASCII at or below ' '.
-    return (F.substring(t, 1, 1) > F.lit(" ")) & (F.substring(t, -1, 1) > F.lit(" "))
+    # The cast also strips DEL, the one control character above it.
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    return (first > F.lit(" ")) & (last > F.lit(" ")) & (first != F.lit("\x7f")) & (last != F.lit("\x7f"))
 
 
 def parse_int(c: Column | str) -> Column:

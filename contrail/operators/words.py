@@ -5,32 +5,19 @@ carriage return and form feed; vertical tab, no-break and other Unicode
 spaces belong to tokens. Case and punctuation are kept, with no normalisation.
 
 Exact counts are a split-explode-count plan that aggregates in two phases.
-The frequent-word report avoids shuffling the vocabulary at all: each task
-keeps a bounded Misra-Gries summary of its own tokens, the union of the
-summaries (a few hundred words per task) is the candidate set, and a
-second pass counts only those candidates exactly.
+The frequent-word report shuffles no words at all: each task keeps a bounded
+sketch of its most frequent tokens, and only the sketches are merged.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.ranking import sequential_rank
 
-# The per-task summary code ships with the plan, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The five characters that separate tokens: space, tab, line feed, carriage return, form feed.
 TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
-_SEPARATORS_RE = re.compile(TOKEN_SEPARATORS)
 
 
 def pieces(text: Column) -> Column:
@@ -79,68 +66,18 @@ def document_lines(docs: DataFrame) -> DataFrame:
     ).select("doc_id", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def _summary_merge(summary: Counter, batch: Counter, capacity: int) -> Counter:
-    """Merge two Misra-Gries summaries, keeping at most ``capacity`` counters."""
-    summary.update(batch)
-    if len(summary) > capacity:
-        cut = sorted(summary.values(), reverse=True)[capacity]
-        summary = Counter({w: c - cut for w, c in summary.items() if c > cut})
-    return summary
-
-
-def _frequent_candidates(capacity: int, floor_share: float):
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: Counter = Counter()
-        seen = 0
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in batch["text"].dropna():
-                counts.update(t for t in _SEPARATORS_RE.split(text) if t)
-            seen += sum(counts.values())
-            summary = _summary_merge(summary, counts, capacity)
-        kept = [w for w, c in summary.items() if c >= floor_share * seen]
-        # Candidate words, then one row carrying this task's token count.
-        yield pd.DataFrame(
-            {
-                "word": pd.Series([*kept, None], dtype=object),
-                "tokens": pd.array([None] * len(kept) + [seen], dtype="Int64"),
-            }
-        )
-
-    return per_partition
-
-
 def top_words(docs: DataFrame, min_share: float = 0.005, error: float = 0.001, text: str = "text") -> DataFrame:
-    """Every word with at least ``min_share`` of all tokens, with its count.
-
-    A word holding a ``min_share`` of all tokens holds at least that share in
-    some task's input, and a Misra-Gries summary with ``1 / error`` counters
-    keeps every word above an ``error`` share of its input, so the candidate
-    set misses no frequent word. Its counts undershoot by at most an ``error``
-    share, so each task forwards only words at ``min_share - error`` or more:
-    at most ``1 / (min_share - error)`` words per task. Candidates are then
-    counted exactly, and only they cross a shuffle. Texts reach Python in
-    Arrow batches that Spark caps by size (``spark.sql.execution.arrow.
-    maxBytesPerBatch``), and each task keeps at most ``1 / error`` counters,
-    so memory per task stays bounded however long the texts are.
+    """Words with at least ``min_share`` of all tokens, with estimated counts.
+
+    One pass: each task keeps a sketch of frequent items, the sketches are
+    merged, and nothing else crosses the shuffle. The sketch tracks ten words
+    for every ``1 / error``, so an estimate is off by far less than an
+    ``error`` share of all tokens.
     """
-    from contrail.session import checkpoint_root
-
-    checkpoint_root(docs.sparkSession)
-    capacity = int(round(1.0 / error))
-    # Small: a few hundred candidates and one token count per task. Checkpointed so the
-    # Python pass runs once and feeds both the total and the candidate set.
-    summaries = (
-        docs.select(F.col(text).alias("text"))
-        .mapInPandas(_frequent_candidates(capacity, min_share - error), "word string, tokens long")
-        .checkpoint(eager=True)
-    )
-    total = summaries.agg(F.sum("tokens")).first()[0] or 0
-    candidates = summaries.where(F.col("word").isNotNull()).select("word").distinct()
-    exact = (
-        words(docs, text).join(candidates, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("est_n"))
-    )
-    return exact.where(F.col("est_n") >= F.lit(min_share * total))
+    most, tracked = int(1 / min_share) + 50, int(10 / error)
+    found = words(docs, text).agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    listed = found.select(F.explode("top").alias("w"), "total").select(F.col("w.item").alias("word"), F.col("w.count").alias("est_n"), "total")
+    return listed.where(F.col("est_n") >= min_share * F.col("total")).select("word", "est_n")
 
 
 WORD_COUNT_SQL = r"""

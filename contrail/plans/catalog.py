@@ -260,7 +260,9 @@ def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight rows of the yearly files 1995 to 2000 (the file decides, not the Year field)."""
-    return quality.flights_year_range(tables.flights(spark, data_dir), 1995, 2000)
+    # The stored names start with the year, so a plain range lets the scan skip row groups of other years.
+    stored = tables.flights(spark, data_dir).where("source_file >= '1995' AND source_file < '2001'")
+    return quality.flights_year_range(stored, 1995, 2000)
 
 
 def late_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +314,7 @@ def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFr
     """Writes the typed, year-partitioned store under the shared scratch folder and reads it back."""
     tune_session(spark)
     path = scratch_path(spark, "flights_by_year")
-    jobs.write_year_partitioned(tables.flights(spark, data_dir), path)
+    jobs.write_year_partitioned(tables.flights(spark, data_dir), path, scratch_path(spark, "flights_by_year_quarantine"))
     return jobs.read_year_partitioned(spark, path)
 
 

@@ -126,9 +126,21 @@ def run_progressive_job(
     This is the per-prefix form used to measure how run time grows with the
     data; the single-pass tables in ``contrail.operators.progressive`` give the
     same numbers for all prefixes in one job. A re-run after a failure skips
-    the prefixes whose folders were completely written (their time is
-    reported as null) and redoes the rest.
+    the prefixes whose folders were completely written, keeps the times
+    recorded for them and redoes the rest. An output folder belongs to one
+    measure; another one is refused.
     """
+    owners = committed_children(spark, output_root, "_measure-")
+    if owners and owners != [f"_measure-{measure}"]:
+        raise ValueError(f"{output_root} holds another measure: {owners[0].removeprefix('_measure-')}")
+    schema = "through_year int, seconds double"
+    if not owners:
+        spark.createDataFrame([], schema).write.json(f"{output_root}/_measure-{measure}")
+    timed = committed_children(spark, output_root, "_timing-")
+    earlier = {}
+    if timed:
+        rows = spark.read.schema(schema).json([f"{output_root}/{name}/part-*" for name in timed]).collect()
+        earlier = {r.through_year: r.seconds for r in rows}
     if years is None:
         from contrail.operators.progressive import file_years
 
@@ -137,17 +149,15 @@ def run_progressive_job(
     timings = []
     for through in years:
         if f"through_year={through}" in done:
-            timings.append({"through_year": through, "seconds": None})
+            timings.append({"through_year": through, "seconds": earlier.get(through)})
             continue
         start = time.perf_counter()
         prefix = flights_in_years(flights, years[0], through)
         fn, key, value, _ = MEASURES[measure]
         write_ranked_tsv(fn(prefix), f"{output_root}/through_year={through}", key, value)
-        timings.append({"through_year": through, "seconds": round(time.perf_counter() - start, 3)})
-    schema = "through_year int, seconds double"
-    spark.createDataFrame([(t["through_year"], t["seconds"]) for t in timings], schema).coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{output_root}/_timings")
+        seconds = round(time.perf_counter() - start, 3)
+        spark.createDataFrame([(through, seconds)], schema).write.mode("overwrite").json(f"{output_root}/_timing-{through}")
+        timings.append({"through_year": through, "seconds": seconds})
     return timings
 
 
@@ -159,13 +169,13 @@ def write_year_partitioned(flights: DataFrame, path: str, quarantine_path: str |
     Malformed rows are not written to the table; with ``quarantine_path`` they
     go there, partitioned the same way and replaced the same way.
 
-    There is no shuffle before the write: every scan task writes its own rows
-    into the year folders it holds (sorting them by year first), so a busy
-    year is written by as many tasks as read it. Yearly input files mean most
-    tasks hold a single year.
+    Rows are first brought together by year, and a busy year is divided into
+    several parts, so the number of files follows the data and not the number
+    of tasks times that of years.
     """
     (
         typed_flights_with_year(flights)
+        .hint("rebalance", "file_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_year")

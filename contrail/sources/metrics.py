@@ -51,8 +51,16 @@ def invalid_metric_lines(lines: DataFrame) -> DataFrame:
 
 
 def float_text(value: Column) -> Column:
-    """The number rounded to single precision, in the shortest text that reads back to it."""
-    return value.cast("float").cast("string")
+    """The number rounded to single precision, in the shortest text that reads back to it.
+
+    Some Java versions write more digits than needed once a number takes an
+    exponent, so there the fewest digits that give the same number are sought.
+    """
+    number = value.cast("float")
+    forms = [F.regexp_replace(F.format_string(f"%.{n}E", number), r"E(-?)\+?0*(\d)", "E$1$2") for n in range(1, 9)]
+    shortest = F.coalesce(*(F.when(text.try_cast("float") == number, text) for text in forms), number.cast("string"))
+    size = F.abs(number)
+    return F.when(((size >= 1e7) | ((size < 1e-3) & (size > 0))) & (size < float("inf")), shortest).otherwise(number.cast("string"))
 
 
 def render_metric_lines(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ Every stream here follows one pattern:
 - the current result is the latest row per key across those folders.
 
 Aggregations run in update mode: a micro-batch emits only the keys it
-changed. The daily on-time stream adds an event-time watermark so each
-day's state is dropped once the day is closed.
+changed. The daily on-time stream keeps no state: its batches write their own
+counts, which the result sums up.
 """
 
 from __future__ import annotations
@@ -34,11 +34,14 @@ from contrail.plans.tables import DOCUMENTS_SCHEMA, LINES_SCHEMA
 from contrail.schema import RAW_FLIGHTS_SCHEMA
 from contrail.sources.lines import parse_flight_lines, quarantined_flight_lines
 
+# Files that one micro-batch reads at most, so that a long backlog takes neither one huge batch nor one batch a file.
+FILES_PER_BATCH = 1000
+
 # A day stays open for late rows until midnight at the start of flight_date + 8 days.
 DAY_CLOSES_AFTER_DAYS = 8
 
 
-def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files landing in ``folder`` (or its subfolders) as a stream, oldest first, a few files per batch."""
     return (
         spark.readStream.schema(schema)
@@ -118,7 +121,8 @@ STREAM_MEASURES = {
 
 
 def run_flight_measure_stream(
-    spark: SparkSession, measure: str, landing: str, root: str, every_seconds: int | None = None
+    spark: SparkSession, measure: str, landing: str, root: str, every_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process every flight file that has landed (resuming from ``root``), then return the current result.
 
@@ -126,7 +130,7 @@ def run_flight_measure_stream(
     result can be read at any time with ``current_result``.
     """
     fn, keys, values = STREAM_MEASURES[measure]
-    stream = read_landing(spark, landing, RAW_FLIGHTS_SCHEMA)
+    stream = read_landing(spark, landing, RAW_FLIGHTS_SCHEMA, files_per_batch)
     query = start_changes_stream(fn(stream), f"{root}/changes", f"{root}/checkpoint", every_seconds=every_seconds)
     run_to_completion(query)
     return current_result(spark, measure, root)
@@ -138,83 +142,58 @@ def current_result(spark: SparkSession, measure: str, root: str) -> DataFrame:
     return latest_rows(spark, f"{root}/changes", keys, values)
 
 
-def run_word_count_stream(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def run_word_count_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Word counts over every landed document file; state is per distinct word."""
-    stream = read_landing(spark, landing, DOCUMENTS_SCHEMA)
+    stream = read_landing(spark, landing, DOCUMENTS_SCHEMA, files_per_batch)
     query = start_changes_stream(word_count(stream), f"{root}/changes", f"{root}/checkpoint")
     run_to_completion(query)
     return latest_rows(spark, f"{root}/changes", ["word"], ["n"])
 
 
 def timely_and_late(flights: DataFrame) -> DataFrame:
-    """Counted flights with ``flight_date``, an event day for the watermark, and whether the row came too late.
-
-    The event day is the flight date, but never later than the day the row
-    was stored: a few rows carry flight dates years ahead of their delivery
-    (a mistyped Year), and one of them must not push the watermark ahead and
-    close every open day.
-    """
+    """Counted flights with ``flight_date`` and whether the row was stored after its day had closed."""
     dated = counted_flights(flights).withColumn("flight_date", flight_date()).where(F.col("flight_date").isNotNull())
     # Late: stored on or after the day flight_date + 8 days starts, i.e. on that date or later.
     late = F.to_date(F.col("ingested_at")) >= F.date_add(F.col("flight_date"), DAY_CLOSES_AFTER_DAYS)
-    event_day = F.least(F.col("flight_date"), F.to_date(F.col("ingested_at"))).cast("timestamp")
-    return dated.withColumn("event_day", event_day).withColumn("is_late", late)
+    return dated.withColumn("is_late", late)
 
 
-def daily_on_time(rows: DataFrame, disorder_days: int = 2) -> DataFrame:
-    """Per (event_day, flight_date, carrier) counts over timely rows.
-
-    Lateness is decided per row (stored on or after flight_date + 8 days),
-    so the result does not depend on arrival order. The watermark only frees
-    state: a day's state is dropped once rows a week and ``disorder_days``
-    newer have been seen, which tolerates files landing slightly out of order.
-    """
-    timely = rows.where(~F.col("is_late") & F.col("UniqueCarrier").isNotNull())
-    return (
-        timely.withWatermark("event_day", f"{DAY_CLOSES_AFTER_DAYS + disorder_days} days")
-        .groupBy("event_day", "flight_date", F.col("UniqueCarrier").alias("carrier"))
-        .agg(F.sum("on_time").cast("long").alias("n_on_time"), F.count(F.lit(1)).alias("n_flights"))
+def _per_day(batch: DataFrame) -> DataFrame:
+    """Counts of one batch per flight date, carrier and lateness."""
+    return batch.groupBy("flight_date", "carrier", "is_late").agg(
+        F.sum("on_time").cast("long").alias("n_on_time"), F.count(F.lit(1)).alias("n_flights")
     )
 
 
-def _late_per_day(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n_late"))
-
+def run_daily_on_time_stream(
+    spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> tuple[DataFrame, DataFrame]:
+    """Daily on-time probability per carrier, and the number of late rows per flight date.
 
-def run_daily_on_time_stream(spark: SparkSession, landing: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Daily on-time probability per carrier, and the side output of late rows per flight date.
-
-    Late rows never reach the daily aggregate; a second query on the same
-    source counts them per flight date, batch by batch.
+    Whether a row is late depends on that row alone, so files may land in any
+    order. Each batch writes its own counts and the result sums them up: no
+    state is kept between batches, and no watermark can drop a timely row.
     """
-    rows = timely_and_late(read_landing(spark, landing, RAW_FLIGHTS_SCHEMA))
-    daily = start_changes_stream(daily_on_time(rows), f"{root}/daily", f"{root}/checkpoint-daily")
-    late = start_changes_stream(
-        rows.where(F.col("is_late")).select("flight_date"),
-        f"{root}/late",
-        f"{root}/checkpoint-late",
-        mode="append",
-        transform=_late_per_day,
-    )
-    run_to_completion(daily)
-    run_to_completion(late)
-    per_event_day = latest_rows(spark, f"{root}/daily", ["event_day", "flight_date", "carrier"], ["n_on_time", "n_flights"])
+    rows = timely_and_late(read_landing(spark, landing, RAW_FLIGHTS_SCHEMA, files_per_batch))
+    rows = rows.select("flight_date", F.col("UniqueCarrier").alias("carrier"), "is_late", "on_time")
+    run_to_completion(start_changes_stream(rows, f"{root}/daily", f"{root}/checkpoint-daily", mode="append", transform=_per_day))
+    counts = spark.read.parquet(f"{root}/daily")
     result = (
-        per_event_day.groupBy("flight_date", "carrier")
+        counts.where(~F.col("is_late") & F.col("carrier").isNotNull())
+        .groupBy("flight_date", "carrier")
         .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_flights").alias("n_flights"))
         .withColumn("probability", F.col("n_on_time") / F.col("n_flights"))
     )
-    late_counts = spark.read.parquet(f"{root}/late").groupBy("flight_date").agg(F.sum("n_late").alias("n_late"))
-    return result, late_counts
+    return result, counts.where("is_late").groupBy("flight_date").agg(F.sum("n_flights").alias("n_late"))
 
 
-def run_line_ingest_stream(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def run_line_ingest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append parsed lines to the typed table and malformed ones to the quarantine, batch by batch.
 
     Each batch writes both outputs under its own ``batch_id`` folder, so a
     replayed batch overwrites itself and no line is written twice.
     """
-    lines = read_landing(spark, landing, LINES_SCHEMA)
+    lines = read_landing(spark, landing, LINES_SCHEMA, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -156,9 +156,7 @@ def test_sequential_rank_matches_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = df.withColumn("rank", F.row_number().over(w).cast("long"))
     # Ties in v may take their ranks in any order; compare the multiset of (g, v, rank) per tie block.
-    assert sorted((r.g, r.v, r.rank) for r in got.collect()) == sorted((r.g, r.v, r.rank) for r in want.collect()) or (
-        sorted((r.g, r.v) for r in got.collect()) == sorted((r.g, r.v) for r in want.collect())
-    )
+    assert sorted((r.g, r.v, r.rank) for r in got.collect()) == sorted((r.g, r.v, r.rank) for r in want.collect())
     ranks = got.groupBy("g").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi"), F.count("*").alias("n"))
     assert all(r.lo == 1 and r.hi == r.n for r in ranks.collect())
 
@@ -220,7 +218,7 @@ def test_progressive_job_writes_one_ranked_folder_per_prefix(spark, edge_dir, tm
         lines = [r.value for r in spark.read.text(f"{root}/through_year={y}").collect()]
         want = [f"{r.carrier}\t{r.probability}" for r in single_pass.where(F.col("through_year") == y).orderBy("rank").collect()]
         assert lines == want
-    assert spark.read.json(f"{root}/_timings").count() == 3
+    assert spark.read.json(f"{root}/_timing-*").count() == 3
 
 
 def test_ranked_job_quarantines_malformed_used_fields(spark, tmp_path):
@@ -305,7 +303,8 @@ def test_jobs_resume_and_rerun_without_duplicates(spark, edge_dir, tmp_path):
     root = str(tmp_path / "prefixes")
     jobs.run_progressive_job(spark, "taxi", flights, root, years=[1987, 1995])
     again = jobs.run_progressive_job(spark, "taxi", flights, root)
-    assert [(t["through_year"], t["seconds"] is None) for t in again] == [(1987, True), (1995, True), (2008, False)]
+    assert [t["through_year"] for t in again] == [1987, 1995, 2008]
+    assert all(t["seconds"] is not None for t in again)
 
     header = ",".join(FLIGHT_FIELDS)
     good = _line(("1999", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", "NA"))
