@@ -53,6 +53,8 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -
             end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    # Python workers outlive their tasks; memory kept here would be missing in later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def _buffers(texts: pa.Array) -> list[range]:

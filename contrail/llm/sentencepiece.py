@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 
@@ -30,16 +29,6 @@ SPACE = "▁"
 #: Words remembered from one block of text to the next; those not met again for so many new words are forgotten.
 MOST_WORDS = 120_000
 
-_codecs: dict[bytes, Codec] = {}
-
-
-def codec(model: bytes) -> Codec:
-    """The codec of a model file's content; built once in each Python process."""
-    name = sha256(model).digest()
-    if name not in _codecs:
-        _codecs[name] = Codec(model)
-    return _codecs[name]
-
 
 def marked_words(text: str) -> list[str]:
     """The words of a text, each owning the spaces before it but one; no piece reaches from a word into the next."""
@@ -149,16 +138,17 @@ class Codec:
         return b"".join(map(self._raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tokens", keep_text: bool = True) -> DataFrame:
     """``docs`` with the identifiers of each whole text in the array column ``tokens``.
 
     ``model`` is the content of a model file. Empty and null texts have empty
-    arrays. A column already named ``tokens`` is replaced.
+    arrays. A column already named ``tokens`` is replaced, and the text is left
+    out unless ``keep_text`` is set.
     """
-    kept = [c for c in docs.columns if c != tokens]
+    kept = [c for c in docs.columns if c != tokens and (keep_text or c != text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
+        own = Codec(model)
         for batch in in_pieces(batches, text, 1 << 21):
             rows = own.encode(batch.column(text).to_pylist())
             edges = [0, *accumulate(len(row) // 4 for row in rows)]
@@ -167,7 +157,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tok
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, tokens])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*kept).mapInArrow(run, f"{fields}, `{tokens}` array<int>")
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, f"{fields}, `{tokens}` array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
@@ -179,7 +169,7 @@ def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str =
     kept = [c for c in encoded.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
+        own = Codec(model)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)

@@ -234,13 +234,13 @@ def fit_lexicon(
     return Lexicon(weights, (missed + 0.5) / (missed + clean + 1))
 
 
-def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:
-    """Every row of ``docs`` with the texts' column replaced by a score from 0 to 1.
+def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: str = "text", score: str = "score", keep_text: bool = False) -> DataFrame:
+    """Every row of ``docs`` with a score from 0 to 1, in place of the text unless ``keep_text`` is set.
 
     A text scores as its surest mark does; one without any mark, an empty or a
     null text too, scores the small share of toxic documents that show none.
     """
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if keep_text or c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, weights, seen = Restorer(model), lexicon.weights, {}
@@ -251,9 +251,9 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: s
                 for t in (t for t in found if t not in seen):
                     seen[t] = max((weights.get(m, 0.0) for w in restorer.words(t) for m in marks(w)), default=0.0)
                 scores.append(max(map(seen.__getitem__, found), default=0.0) or lexicon.otherwise)
-                if len(seen) > 200_000:
+                if len(seen) > 100_000:
                     seen = {}
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, score])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    return docs.select(*kept, text).mapInArrow(run, f"{fields}, `{score}` double" if fields else f"`{score}` double")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, f"{fields}, `{score}` double" if fields else f"`{score}` double")

@@ -24,7 +24,7 @@ def test_sentencepiece_equals_the_model_and_restores_texts(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
     model = tokenizer_file("piece_bpe_32k.model")
-    own, codec = SentencePieceProcessor(model_proto=model), sentencepiece.codec(model)
+    own, codec = SentencePieceProcessor(model_proto=model), sentencepiece.Codec(model)
     rng = random.Random(5)
     mixed = ["".join(rng.choices("aehinrstTé,. \n0", k=rng.randrange(60))) for _ in range(500)]
     for text, ids in zip(mixed, codec.encode(mixed), strict=True):
