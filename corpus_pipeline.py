@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents whose toxicity score is below one half."""
     model = toxicity.character_model(docs)
     lexicon = toxicity.fit_lexicon(docs, training_labels(spark, data_dir, "toxic"), model)
-    scored = toxicity.score_toxicity(docs.withColumn("_scored", F.col("text")), model, lexicon, "_scored", "_score")
+    scored = toxicity.score_toxicity(docs, model, lexicon, score="_score", keep_text=True)
     return scored.where("_score < 0.5").select(*docs.columns)
 
 
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's SentencePiece identifiers."""
-    encoded = sentencepiece.encode(docs, tokenizer_file("piece_bpe_32k.model"))
+    encoded = sentencepiece.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep_text=False)
     return encoded.select("doc_id", "source", "lang", "tokens")
 
 
