@@ -18,7 +18,6 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, pairwise
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +26,7 @@ from contrail.llm.common import in_pieces
 
 SPACE = "▁"
 #: Words remembered from one block of text to the next; those not met again for so many new words are forgotten.
-MOST_WORDS = 120_000
+MOST_WORDS = 250_000
 
 
 def marked_words(text: str) -> list[str]:
@@ -104,7 +103,11 @@ class Codec:
             if plain.startswith(" "):  # runs of spaces have pieces of equal score
                 self._known[plain] = b"".join(map(self._pack, self.merged(word.replace(" ", SPACE))))
                 continue
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :], encoded[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 start, fitting = end - 1, []
