@@ -29,6 +29,17 @@ SPACE = "▁"
 MOST_WORDS = 250_000
 
 
+_kept: dict[bytes, Codec] = {}
+
+
+def _codec(model: bytes, keep_words: bool) -> Codec:
+    if not keep_words:
+        return Codec(model)
+    if model not in _kept:
+        _kept[model] = Codec(model)
+    return _kept[model]
+
+
 def marked_words(text: str) -> list[str]:
     """The words of a text, each owning the spaces before it but one; no piece reaches from a word into the next."""
     words = text.replace(SPACE, " ").split(" ")
@@ -141,17 +152,20 @@ class Codec:
         return b"".join(map(self._raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tokens", keep_text: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tokens", keep_text: bool = True, keep_words: bool = True
+) -> DataFrame:
     """``docs`` with the identifiers of each whole text in the array column ``tokens``.
 
     ``model`` is the content of a model file. Empty and null texts have empty
     arrays. A column already named ``tokens`` is replaced, and the text is left
-    out unless ``keep_text`` is set.
+    out unless ``keep_text`` is set. With ``keep_words`` a Python worker keeps
+    the words of one task for the next: faster, for some 200 MB a worker.
     """
     kept = [c for c in docs.columns if c != tokens and (keep_text or c != text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Codec(model)
+        own = _codec(model, keep_words)
         for batch in in_pieces(batches, text, 1 << 21):
             rows = own.encode(batch.column(text).to_pylist())
             edges = [0, *accumulate(len(row) // 4 for row in rows)]
@@ -172,7 +186,7 @@ def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str =
     kept = [c for c in encoded.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Codec(model)
+        own = _codec(model, True)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
