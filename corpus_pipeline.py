@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's SentencePiece identifiers."""
-    encoded = sentencepiece.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep_text=False)
+    encoded = sentencepiece.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep_text=False, keep_words=False)
     return encoded.select("doc_id", "source", "lang", "tokens")
 
 
