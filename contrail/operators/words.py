@@ -70,11 +70,11 @@ def top_words(docs: DataFrame, min_share: float = 0.005, error: float = 0.001, t
     """Words with at least ``min_share`` of all tokens, with estimated counts.
 
     One pass: each task keeps a sketch of frequent items, the sketches are
-    merged, and nothing else crosses the shuffle. The sketch tracks ten words
+    merged, and nothing else crosses the shuffle. The sketch tracks a hundred words
     for every ``1 / error``, so an estimate is off by far less than an
     ``error`` share of all tokens.
     """
-    most, tracked = int(1 / min_share) + 50, int(10 / error)
+    most, tracked = int(1 / min_share) + 50, int(100 / error)
     found = words(docs, text).agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
     listed = found.select(F.explode("top").alias("w"), "total").select(F.col("w.item").alias("word"), F.col("w.count").alias("est_n"), "total")
     return listed.where(F.col("est_n") >= min_share * F.col("total")).select("word", "est_n")
