@@ -21,7 +21,7 @@ import json
 from contrail.plans import jobs
 from contrail.session import build_session, tune_session
 from contrail.sources.flights import read_flight_files
-from contrail.sources.lines import read_raw_lines
+from contrail.sources.lines import read_lines_with_offsets
 from contrail.sources.metrics import read_metric_files
 from contrail.streaming import live
 
@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "dedupe":
         report = jobs.deduplicate_to(read_flight_files(spark, args.input), args.output)
     elif args.command == "ingest":
-        report = jobs.ingest_lines(read_raw_lines(spark, args.lines), args.table, args.quarantine)
+        report = jobs.ingest_lines(read_lines_with_offsets(spark, args.lines), args.table, args.quarantine)
     elif args.command == "rank-lines":
         report = jobs.raw_lines_ranking_job(spark, args.input, args.output, args.quarantine)
     elif args.command == "render":

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from contrail.operators import (
     approx,
     cancellations,
+    comparisons,
     corrections,
     measures,
     metrics,
     model,
+    network,
     ontime,
     progressive,
     quality,
     records,
+    revisions,
     taxi,
     words,
 )
@@ -438,3 +441,50 @@ def airport_hourly_taxi_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def carrier_delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's delay-cause minutes, as minutes and as a share of its total."""
     return quality.carrier_delay_cause_share(tables.flights(spark, data_dir))
+
+
+# Comparisons, the network and revisions
+
+def carrier_on_time_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's on-time share beside that of the others at the same airports in the same months."""
+    return comparisons.carrier_on_time_like_for_like(tables.flights(spark, data_dir))
+
+
+def on_time_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly on-time share as scheduled, and as if routes had kept their first year's scheduled times."""
+    return comparisons.on_time_without_padding(tables.flights(spark, data_dir))
+
+
+def airport_daily_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cancelled or late departures per airport and day, beside that of the four weeks before."""
+    return comparisons.airport_daily_disruption(tables.flights(spark, data_dir))
+
+
+def carrier_route_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each carrier's arrival-delay minutes spread over its routes, busiest first."""
+    return comparisons.carrier_route_delay_share(tables.flights(spark, data_dir))
+
+
+def airport_network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the flight network depends on each airport."""
+    return network.airport_network_importance(tables.flights(spark, data_dir))
+
+
+def broken_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections offered and broken per airport and carrier."""
+    return network.broken_connections(tables.flights(spark, data_dir))
+
+
+def flight_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every version of each flight's delays with its period under the shared scratch folder and reads it back."""
+    history = revisions.flight_revision_history(tables.flights(spark, data_dir))
+    path = scratch_path(spark, "flight-revisions")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def chosen_years_report(spark: SparkSession, data_dir: str, first: int = 2003, last: int = 2007) -> DataFrame:
+    """Punctual carriers, taxi times and cancellation reasons of some years, from a store partitioned by year."""
+    store = scratch_path(spark, "raw-years")
+    jobs.store_raw_years(tables.flights(spark, data_dir), store)
+    return jobs.report_on_years(spark, store, first, last, scratch_path(spark, "years-report"))

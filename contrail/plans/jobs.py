@@ -18,13 +18,15 @@ from pyspark.sql import types as T
 
 from contrail.functions.fields import file_year, not_header
 from contrail.operators import cancellations, corrections, ontime, quality, taxi, words
+from contrail.operators.goals import goal_report
 from contrail.operators.metrics import metric_file_sort
 from contrail.operators.ranking import rank_desc
 from contrail.operators.records import first_malformed_field, malformed_flights, typed_flights_with_year
-from contrail.schema import TYPED_FLIGHTS_SCHEMA
+from contrail.schema import RAW_FLIGHTS_SCHEMA, TYPED_FLIGHTS_SCHEMA
 from contrail.session import committed_children
 from contrail.sources.flights import flights_in_years, read_flight_files
 from contrail.sources.lines import (
+    line_ledger,
     malformed_delay_lines,
     parse_flight_lines,
     quarantined_flight_lines,
@@ -203,6 +205,27 @@ def read_year_partitioned(spark: SparkSession, path: str, first: int | None = No
     return df
 
 
+def store_raw_years(flights: DataFrame, path: str) -> None:
+    """Flight rows as delivered, partitioned by file year; storing a year again replaces it."""
+    by_year = flights.withColumn("file_year", file_year()).hint("rebalance", "file_year")
+    by_year.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_year").parquet(path)
+
+
+def report_on_years(spark: SparkSession, store: str, first: int, last: int, output: str) -> DataFrame:
+    """Write the report on carriers, taxi times and cancellations for some years; only their partitions are read."""
+    schema = T.StructType([*RAW_FLIGHTS_SCHEMA, T.StructField("file_year", T.IntegerType())])
+    chosen = spark.read.schema(schema).parquet(store).where(F.col("file_year").between(first, last))
+    report = goal_report(chosen)
+    report.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(report.schema).parquet(output)
+
+
+def write_line_ledger(lines: DataFrame, path: str) -> DataFrame:
+    """Write what became of every line, by outcome: ``outcome=malformed`` is the quarantine. Returns the ledger."""
+    line_ledger(lines).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema("path string, offset long, line string, outcome string").parquet(path)
+
+
 def deduplicate_to(flights: DataFrame, path: str) -> dict:
     """Write the deduplicated flight rows and report how many copies were removed."""
     deduped = quality.deduplicated_flights(flights)

@@ -10,7 +10,7 @@ per line: no shuffle, whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.fields import cast_checked_field, field_is_valid, parse_int
@@ -22,12 +22,37 @@ N_FIELDS = len(FLIGHT_FIELDS)
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` (searched recursively, plain or compressed) as (path, line).
 
-    Byte offsets are not known to Spark's line reader, so lines read this way carry only their file.
+    Lines read this way carry only their file; ``read_lines_with_offsets`` also tells where each begins.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
+def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as (path, offset, line), ``offset`` being the line's first byte in the uncompressed file.
+
+    Lines end at a line feed, a carriage return or both in this order. Large
+    files are read in blocks by many tasks. The blocks' sizes are summed up
+    first, one row a block; lines are then counted within their block only.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    read = raw.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value", F.endswith("value", F.lit("\r")).alias("_crlf"),
+    )
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = read.groupBy("path", "_block").agg(F.sum(F.octet_length("value") + 1).alias("_bytes"))
+    blocks = blocks.select("path", "_block", F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_before"))
+    body = F.when(F.col("_crlf"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    parts = read.withColumn("_parts", F.split(body, "\r", -1))
+    lines = parts.select("path", "_block", "_row", "_crlf", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_at", "line"))
+    ending = F.when(F.col("_crlf") & (F.col("_at") == F.col("_n") - 1), 2).otherwise(1)
+    above = Window.partitionBy("path", "_block").orderBy("_row", "_at").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum(F.octet_length("line") + ending).over(above), F.lit(0))
+    placed = lines.withColumn("_inside", inside).join(blocks, ["path", "_block"])
+    return placed.select("path", (F.col("_before") + F.col("_inside")).alias("offset"), "line")
+
+
 def _split(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), ",", -1)
     out = lines.withColumn("_parts", parts).withColumn("_n", F.size("_parts"))
@@ -53,6 +78,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("reason", F.when(~_is_skipped(), reason))
 
 
+def line_ledger(lines: DataFrame) -> DataFrame:
+    """Every line with what becomes of it: 'blank', 'header', 'kept' or 'malformed'."""
+    outcome = (
+        F.when(F.col("line") == "", "blank")
+        .when(F.get(F.col("_parts"), 0) == "Year", "header")
+        .when(_reason().isNull(), "kept")
+        .otherwise("malformed")
+    )
+    return _split(lines).select("path", "offset", "line", outcome.alias("outcome"))
+
+
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Kept lines as typed flight records with their path and offset."""
     split = _split(lines).where(~_is_skipped()).where(_reason().isNull())

@@ -28,6 +28,7 @@ from contrail.functions.fields import flight_date
 from contrail.functions.sqltext import COUNTED_FLIGHTS, date_of
 from contrail.operators.cancellations import cancellation_counts
 from contrail.operators.ontime import carrier_on_time_probability, counted_flights
+from contrail.operators.revisions import delivered_delays, latest_deliveries, on_time_of_latest
 from contrail.operators.taxi import airport_taxi_average
 from contrail.operators.words import word_count
 from contrail.plans.tables import DOCUMENTS_SCHEMA, LINES_SCHEMA
@@ -187,6 +188,23 @@ def run_daily_on_time_stream(
     return result, counts.where("is_late").groupBy("flight_date").agg(F.sum("n_flights").alias("n_late"))
 
 
+def run_current_on_time_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """On-time probability per carrier in which a flight delivered again replaces its earlier delivery.
+
+    Each batch writes the delivery that counts of each of its flights. Which
+    one counts does not depend on the order of arrival, so batches merge by
+    the same rule, and a replayed batch changes nothing.
+    """
+    rows = delivered_delays(read_landing(spark, landing, RAW_FLIGHTS_SCHEMA, files_per_batch))
+    run_to_completion(start_changes_stream(rows, f"{root}/latest", f"{root}/checkpoint", mode="append", transform=latest_deliveries))
+    return current_on_time(spark, root)
+
+
+def current_on_time(spark: SparkSession, root: str) -> DataFrame:
+    """What ``run_current_on_time_stream`` has found so far under ``root``."""
+    return on_time_of_latest(latest_deliveries(spark.read.parquet(f"{root}/latest")))
+
+
 def run_line_ingest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append parsed lines to the typed table and malformed ones to the quarantine, batch by batch.
 
