@@ -70,12 +70,13 @@ class Codec:
         self._ids = {own.id_to_piece(i): i for i in plain}
         self._scores = {own.id_to_piece(i): own.get_score(i) for i in plain}
         self._bytes = {int(own.id_to_piece(i)[3:5], 16): i for i in ids if own.is_byte(i)}
-        self._endings = {piece[i:] for piece in self._ids for i in range(len(piece))}
+        self._beginnings = {piece[:i] for piece in self._ids for i in range(1, len(piece) + 1)}
         self._raw = [b"" if own.is_control(i) else own.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for value, i in self._bytes.items():
             self._raw[i] = bytes([value])
         self._packed = {piece: array("i", [i]).tobytes() for piece, i in self._ids.items()}
         self._adjacent: dict[tuple[str, str], bool] = {}
+        self._steps: dict[str, tuple[str, tuple[str, ...]]] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -94,12 +95,18 @@ class Codec:
                 scores[i - 1] = get(parts[i - 1] + parts[i], never)
         return parts
 
-    def _stand_apart(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if (found := self._adjacent.get(pair)) is None:
-            if len(self._adjacent) > 400_000:
-                self._adjacent.clear()
-            found = self._adjacent[pair] = self.merged(left + right) == ([left, right] if left else [right])
+    def _stand_apart(self, pair: tuple[str, str]) -> bool:
+        if len(self._adjacent) > 400_000:
+            self._adjacent.clear()
+        found = self._adjacent[pair] = self.merged("".join(pair)) == [x for x in pair if x]
+        return found
+
+    def _step(self, tail: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``tail`` that begins a piece, and the pieces that ``tail`` ends with, longest first."""
+        if len(self._steps) > 400_000:
+            self._steps.clear()
+        ends = [tail[i:] for i in range(len(tail))]
+        found = self._steps[tail] = next((x for x in ends if x in self._beginnings), ""), tuple(x for x in ends if x in self._ids)
         return found
 
     def _pack(self, piece: str) -> bytes:
@@ -107,8 +114,8 @@ class Codec:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words, given without the mark of the space before them, in one walk of their trie."""
-        ids, endings, adjacent, apart = self._packed, self._endings, self._adjacent, self._stand_apart
-        before, last, encoded = "", [""], [b""]
+        ids, adjacent, steps = self._packed, self._adjacent, self._steps
+        before, last, encoded, tails = "", [""], [b""], [""]
         for plain in sorted(words):
             word = SPACE + plain
             if plain.startswith(" "):  # runs of spaces have pieces of equal score
@@ -119,20 +126,22 @@ class Codec:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], encoded[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                start, fitting = end - 1, []
-                while start and (piece := word[start - 1 : end]) in endings:
-                    start -= 1
-                    if piece in ids:
-                        fitting.append(piece)
-                for piece in reversed(fitting):
+            del last[shared + 1 :], encoded[shared + 1 :], tails[shared + 1 :]
+            tail = tails[shared]
+            for end, letter in enumerate(word[shared:], shared + 1):
+                tail += letter
+                tail, fitting = steps.get(tail) or self._step(tail)
+                for piece in fitting:
                     start = end - len(piece)
-                    if adjacent.get((last[start], piece)) or apart(last[start], piece):
+                    pair = (last[start], piece)
+                    if (fits := adjacent.get(pair)) is None:
+                        fits = self._stand_apart(pair)
+                    if fits:
                         break
                 else:
-                    piece, start = word[end - 1], end - 1
+                    piece, start = letter, end - 1
                 last.append(piece)
+                tails.append(tail)
                 encoded.append(encoded[start] + (ids.get(piece) or self._pack(piece)))
             before = word
             self._known[plain] = encoded[-1]
@@ -143,7 +152,7 @@ class Codec:
         if len(self._known) > MOST_WORDS:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
-        new = {w for words in split for w in words if w not in known}
+        new = set().union(*split) - known.keys()
         known.update((w, older[w]) for w in new if w in older)
         self.learn(w for w in new if w not in older)
         return [b"".join(map(known.__getitem__, words)) for words in split]
@@ -177,6 +186,13 @@ def encode(
     return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, f"{fields}, `{tokens}` array<int>")
 
 
+def _rows(lists: pa.ListArray) -> Iterator[list[int]]:
+    """Each row's numbers; none for a null row."""
+    flat, edges = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    for (start, end), there in zip(pairwise(edges), lists.is_valid().to_pylist(), strict=True):
+        yield flat[start:end].tolist() if there else []
+
+
 def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of each array of identifiers in the column ``text``; null arrays give empty texts.
 
@@ -190,7 +206,7 @@ def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str =
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [own.decode(x or ()) for x in batch.column(tokens).to_pylist()]
+                texts = [own.decode(x) for x in _rows(batch.column(tokens))]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, text])
 
     fields = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in kept)
