@@ -12,7 +12,7 @@ import json
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -307,14 +307,21 @@ def render_metrics_job(lines: DataFrame, output_path: str) -> dict:
     return {"lines": lines.sparkSession.read.text(output_path).count()}
 
 
+def folder_label(folder: Column) -> Column:
+    """A folder's path as one folder name; one too long for that becomes a digest of it and its last 40 characters."""
+    short = F.concat(F.substring(F.sha2(folder, 256), 1, 32), F.lit("-"), F.right(folder, F.lit(40)))
+    return F.when(F.octet_length(F.url_encode(folder)) <= 240, folder).otherwise(short)
+
+
 def metric_sort_job(spark: SparkSession, lines: DataFrame, output_root: str, quarantine_path: str | None = None) -> dict:
     """Re-sort metric output folders: one sorted ``key<TAB>value`` folder per input folder.
 
     Values are rendered as single-precision text, as the original outputs
-    were. Output goes to ``output_root/folder=<escaped folder>/``; invalid
-    lines go to ``quarantine_path`` when given, and are counted.
+    were. Output goes to ``output_root/folder=<escaped folder>/``, with long
+    paths shortened by ``folder_label``; invalid lines go to
+    ``quarantine_path`` when given, and are counted.
     """
-    ranked = metric_file_sort(lines)
+    ranked = metric_file_sort(lines).withColumn("folder", folder_label(F.col("folder")))
     write_ranked_tsv(ranked, output_root, "key", "value", legacy_float=True, partition_by=("folder",))
     bad = invalid_metric_lines(lines)
     if quarantine_path:

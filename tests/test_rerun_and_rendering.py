@@ -54,3 +54,13 @@ def test_delete_characters_are_no_part_of_a_number(spark):
 
 def test_checkpoint_folder_does_not_nest(spark):
     assert checkpoint_root(spark) == checkpoint_root(spark)
+
+
+def test_long_metric_folders_get_names_that_fit(spark, tmp_path):
+    from contrail.plans import jobs
+
+    long = "/".join(["results", *["run"] * 70])
+    rows = [(f"{long}/a/part-0", 0, "K\t1.0"), (f"{long}/b/part-0", 0, "L\t2.0"), ("results/c/part-0", 0, "M\t3.0")]
+    jobs.metric_sort_job(spark, spark.createDataFrame(rows, "path string, offset long, line string"), str(tmp_path / "sorted"))
+    got = {r.folder[-2:]: r.value for r in spark.read.text(str(tmp_path / "sorted")).collect()}
+    assert got == {"/a": "K\t1.0", "/b": "L\t2.0", "/c": "M\t3.0"}
