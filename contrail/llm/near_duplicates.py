@@ -7,10 +7,11 @@ until pairs at the similarity threshold are found with the target recall.
 Every match is verified on the full shingle sets, and verified links join texts
 into classes.
 
-A group of thousands of near copies shares its prefixes as a whole. Comparing
-all its pairs would grow with the square of the group, so its members are
-compared with a leader instead, and only members that are still in different
-classes are compared further. Texts equal in all their words are reduced to one
+A group of thousands of near copies shares its prefixes as a whole. Its members
+are first compared with a leader, which puts most of them into one class. What
+then still shares a prefix but no class is compared pair by pair. Large groups
+are split into blocks for this: a task compares two blocks and returns only the
+links that join classes. Texts equal in all their words are reduced to one
 before the join.
 """
 
@@ -28,8 +29,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from contrail.llm.common import attach_groups, in_pieces, list_column, stored
 
 TREES, DEPTH = 16, 8
-#: In prefix buckets of up to so many texts, all pairs of different classes are compared.
+#: In prefix buckets of up to so many texts, pairs of different classes are listed one by one; larger ones are compared in blocks.
 SMALL = 32
+#: A block holds about so many shingles at most. Groups of more than SPREAD texts are cut into up to BLOCKS blocks even below that.
+BLOCK_SHINGLES, SPREAD, BLOCKS = 1 << 19, 64, 16
 #: Up to so many document ids are broadcast.
 FEW_IDS = 1_000_000
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -109,9 +112,10 @@ def _sets(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
         for batch in in_pieces(batches, text, 1 << 21):
             _, hashes, counts = shingles(batch.column(text).to_pylist(), size)
             sets = [np.unique(x).view(np.int64) for x in np.split(hashes, np.cumsum(counts)[:-1])]
-            yield pa.RecordBatch.from_arrays([batch.column(key), list_column(sets, pa.int64())], names=["id", "set"])
+            sizes = pa.array([len(x) for x in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(key), list_column(sets, pa.int64()), sizes], names=["id", "set", "size"])
 
-    return docs.select(key, text).mapInArrow(run, "id long, set array<long>")
+    return docs.select(key, text).mapInArrow(run, "id long, set array<long>, size long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -123,6 +127,101 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(F.col("_common") >= threshold * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b")
 
 
+def similar_rows(
+    flat: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, labels: np.ndarray | None, threshold: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set marked in ``left``, those marked in ``right`` that are as similar as ``threshold`` or more.
+
+    ``flat`` holds the sets one after the other. A pair comes once, also where
+    both sets are in both parts. With ``labels``, only sets of different labels
+    are compared. Values that several sets hold become bits, so a comparison
+    counts the bits that two rows share.
+    """
+    _, column, holders = np.unique(flat, return_inverse=True, return_counts=True)
+    place = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[column]
+    width = -(-int((holders > 1).sum()) // 64) * 64
+    bits = np.zeros((len(sizes), width // 64), np.uint64)
+    for i, own in enumerate(np.split(place, np.cumsum(sizes)[:-1])):
+        line = np.zeros(width, bool)
+        line[own[own >= 0]] = True
+        bits[i] = np.packbits(line).view(np.uint64)
+    at = np.arange(len(sizes))
+    for i in np.flatnonzero(left):
+        others = np.flatnonzero(right & (~(left & right) | (at > i)) & (True if labels is None else labels != labels[i]))
+        common = np.bitwise_count(bits[others] & bits[i]).sum(1, dtype=np.int64)
+        yield int(i), others[common >= threshold * (sizes[others] + sizes[i] - common)]
+
+
+def _joining(matches: Iterator[tuple[int, np.ndarray]], labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Of all matches, as few as join the same labels."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := above.get(x, x)) != x:
+            above[x] = x = above.get(y, y)
+        return x
+
+    for i, others in matches:
+        for j in others[np.unique(labels[others], return_index=True)[1]].tolist():
+            x, y = top(int(labels[i])), top(int(labels[j]))
+            if x != y:
+                above[x] = y
+                yield i, j
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame, threshold: float, count: bool) -> DataFrame:
+    """Compare all members of each bucket in blocks that fit a task.
+
+    ``members`` has bucket, id, label and ``settled``; settled members of a
+    bucket are not compared with each other. With ``count``, returned are (a,
+    b) where b is the number of similar texts that a task found for a; else
+    links (a, b) that join all labels with similar members.
+    """
+    blocks = lambda n, size: F.greatest(F.ceil(size / BLOCK_SHINGLES), F.least(F.lit(BLOCKS), F.ceil(n / SPREAD)))
+    of = lambda what, which: F.coalesce(F.sum(F.when(which, what)), F.lit(0))
+    settled, one = F.col("settled"), F.lit(1)
+    groups = members.join(sets.select("id", "size"), "id").groupBy("bucket").agg(
+        F.count(one).alias("n"), F.sum("size").alias("size"),
+        blocks(of(one, settled), of(F.col("size"), settled)).alias("before"), blocks(of(one, ~settled), of(F.col("size"), ~settled)).alias("after"),
+    )
+    groups = stored(groups.where("n > 1"), "block-groups")
+    packs = max(1024, (groups.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES)
+    rows = attach_groups(members, groups.drop("size"), "bucket", "n")
+    own = F.when(settled, F.pmod(F.xxhash64("id"), "before")).otherwise(F.col("before") + F.pmod(F.xxhash64("id"), "after"))
+    rows = rows.where("after > 0").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.when(settled, F.col("before")).otherwise(F.lit(0)), F.expr("before + after - 1"))))
+    rows = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    pack = F.when(F.expr("before + after = 1"), F.pmod(F.xxhash64("bucket"), F.lit(packs))).otherwise(F.xxhash64("bucket", "low", "high"))
+    rows = rows.select(pack.alias("pack"), "bucket", "low", "high", "own", "id", "label").join(sets.select("id", "set"), "id")
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("bucket", "low", "high")]).combine_chunks()
+        bucket, low, high, own, ids, labels = (table[c].to_numpy() for c in ("bucket", "low", "high", "own", "id", "label"))
+        changes = (np.diff(bucket) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
+        edges = [0, *(np.flatnonzero(changes) + 1).tolist(), len(ids)]
+        a, b = [], []
+        for start, end in zip(edges, edges[1:], strict=False):
+            here = slice(start, end)
+            lists = table["set"].slice(start, end - start).combine_chunks()
+            flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+            left, right = own[here] == low[here], own[here] == high[here]
+            matches = similar_rows(flat, sizes, left, right, None if count else labels[here], threshold)
+            if count:
+                links = np.zeros(end - start, np.int64)
+                for i, others in matches:
+                    links[i] += len(others)
+                    links[others] += 1
+                a.append(ids[here][links > 0])
+                b.append(links[links > 0])
+            else:
+                pairs = np.array(list(_joining(matches, labels[here])), np.int64).reshape(-1, 2)
+                a.append(ids[here][pairs[:, 0]])
+                b.append(ids[here][pairs[:, 1]])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return rows.groupBy("pack").applyInArrow(run, "a long, b long")
+
+
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` (id, label) after joining the classes that ``links`` (a, b) connect; labels are the smallest ids.
 
@@ -184,26 +283,23 @@ def near_duplicate_classes(
     chosen = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
     candidates = docs.select(F.col(key).cast("long").alias("id"), text).join(chosen, "id").dropDuplicates(["id"])
     sets = stored(_sets(candidates, size, text, "id"), "shingle-sets")
-    classes, found, turn = ids.select("id", F.col("id").alias("label")), [], 0
-    while True:
-        bucket = "long" if turn == 0 else "short"
+    classes, found = ids.select("id", F.col("id").alias("label")), []
+    for turn, bucket in enumerate(["long", "short", "short"]):
         labelled, groups = _with_leaders(members, classes, bucket, max(0, turn - 1))
-        if turn and groups.isEmpty():
-            break
         inside = attach_groups(labelled, groups, "bucket", "n")
         pairs = inside.where("label != lead_label").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
         if turn == 2:
             few = inside.where(F.col("n") <= SMALL).select("bucket", "id", "label")
             other = few.select("bucket", F.col("id").alias("b"), F.col("label").alias("_other"))
             pairs = pairs.union(few.join(other, "bucket").where("id < b AND label != _other").select(F.col("id").alias("a"), "b"))
-        links = stored(_verified(pairs.distinct(), sets, threshold), "links")
-        found.append(links)
-        if links.isEmpty() and turn > 2:
-            break
-        classes = merge_classes(classes, links)
-        turn += 1
-        if turn > 2:
-            members = members.join(groups.where(F.col("n") > SMALL).select(F.col("bucket").alias("short")), "short", "left_semi")
+        found.append(stored(_verified(pairs.distinct(), sets, threshold), "links"))
+        classes = merge_classes(classes, found[-1])
+    labelled, groups = _with_leaders(members, classes, "short", 2)
+    large = stored(groups.where(F.col("n") > SMALL), "large-buckets")
+    if not large.isEmpty():
+        inside = attach_groups(labelled, large, "bucket", "n").select("bucket", "id", "label", (F.col("label") == F.col("lead_label")).alias("settled"))
+        found.append(stored(_in_blocks(inside, sets, threshold, count=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "links"))
+        classes = merge_classes(classes, found[-1])
     every = found[0]
     for links in found[1:]:
         every = every.union(links)

@@ -99,6 +99,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def _template_pages(rng, pages, changed):
+    """Made-up pages of one template, each with its own words in a random part of it."""
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base = [word() for _ in range(200)]
+    return [" ".join(base[:at] + [word() for _ in range(changed)] + base[at + changed :]) for at in (rng.randrange(200 - changed) for _ in range(pages))]
+
+
+def test_close_pairs_among_many_pages_of_one_template_are_found(spark):
+    """Pages are 0.6 to 0.7 similar; each has one partner at about 0.82."""
+    rng = random.Random(8)
+    texts = []
+    for page in _template_pages(rng, 400, 30):
+        words = page.split()
+        for at in (20, 90, 160):
+            words[at] = "".join(rng.choices("klmnop", k=6))
+        texts += [page, " ".join(words)]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    label = {r.doc_id: r.class_id for r in rows}
+    assert [i for i in range(0, len(texts), 2) if label[i] != label[i + 1]] == []
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     rng = np.random.default_rng(0)
     v = rng.normal(size=(3000, 16)).round(3)
