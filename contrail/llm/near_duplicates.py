@@ -266,9 +266,8 @@ def near_duplicate_classes(
     Returned are the id, ``class_id`` (the smallest id of the class),
     ``links`` (other texts to which the join verified a similarity of
     ``threshold`` or more on shingles of ``size`` words) and ``copies`` (rows
-    whose words are all the same). Chains of links make one class. In a large
-    group not every pair is compared, so ``links`` counts those it took to join
-    the class. Texts without a word are copies of each other and have no links;
+    whose words are all the same). Chains of links make one class, and all
+    pairs of different texts in a class are compared for ``links``. Texts without a word are copies of each other and have no links;
     null texts count as empty. Rows that repeat an id are taken as one document
     if their words are the same.
     """
@@ -283,7 +282,7 @@ def near_duplicate_classes(
     chosen = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
     candidates = docs.select(F.col(key).cast("long").alias("id"), text).join(chosen, "id").dropDuplicates(["id"])
     sets = stored(_sets(candidates, size, text, "id"), "shingle-sets")
-    classes, found = ids.select("id", F.col("id").alias("label")), []
+    classes = ids.select("id", F.col("id").alias("label"))
     for turn, bucket in enumerate(["long", "short", "short"]):
         labelled, groups = _with_leaders(members, classes, bucket, max(0, turn - 1))
         inside = attach_groups(labelled, groups, "bucket", "n")
@@ -292,18 +291,14 @@ def near_duplicate_classes(
             few = inside.where(F.col("n") <= SMALL).select("bucket", "id", "label")
             other = few.select("bucket", F.col("id").alias("b"), F.col("label").alias("_other"))
             pairs = pairs.union(few.join(other, "bucket").where("id < b AND label != _other").select(F.col("id").alias("a"), "b"))
-        found.append(stored(_verified(pairs.distinct(), sets, threshold), "links"))
-        classes = merge_classes(classes, found[-1])
+        classes = merge_classes(classes, stored(_verified(pairs.distinct(), sets, threshold), "links"))
     labelled, groups = _with_leaders(members, classes, "short", 2)
     large = stored(groups.where(F.col("n") > SMALL), "large-buckets")
     if not large.isEmpty():
         inside = attach_groups(labelled, large, "bucket", "n").select("bucket", "id", "label", (F.col("label") == F.col("lead_label")).alias("settled"))
-        found.append(stored(_in_blocks(inside, sets, threshold, count=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "links"))
-        classes = merge_classes(classes, found[-1])
-    every = found[0]
-    for links in found[1:]:
-        every = every.union(links)
-    ends = every.distinct().select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("links"))
+        classes = merge_classes(classes, stored(_in_blocks(inside, sets, threshold, count=False), "links"))
+    inside = classes.select(F.col("label").alias("bucket"), "id", "label", F.lit(False).alias("settled"))
+    ends = _in_blocks(inside, sets, threshold, count=True).groupBy(F.col("a").alias("rep")).agg(F.sum("b").alias("links"))
     classed = texts.join(classes.withColumnRenamed("id", "rep"), "rep", "left").join(ends, "rep", "left")
     classed = classed.select("words", "copies", F.coalesce("label", "rep").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     rows = attach_groups(signed.select("id", "words"), stored(classed, "text-classes"), "words", "copies")

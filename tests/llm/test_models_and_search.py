@@ -106,6 +106,13 @@ def _template_pages(rng, pages, changed):
     return [" ".join(base[:at] + [word() for _ in range(changed)] + base[at + changed :]) for at in (rng.randrange(200 - changed) for _ in range(pages))]
 
 
+def test_links_count_every_similar_text_of_a_class(spark):
+    texts = _template_pages(random.Random(6), 150, 12)
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert {r.doc_id: r.links for r in rows} == {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+
+
 def test_close_pairs_among_many_pages_of_one_template_are_found(spark):
     """Pages are 0.6 to 0.7 similar; each has one partner at about 0.82."""
     rng = random.Random(8)
