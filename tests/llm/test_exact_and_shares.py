@@ -88,3 +88,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "d"): "missing argument", (1, "e"): "argument of a wrong type", (1, "f"): "unknown tool", (1, "g"): "arguments are no JSON object",
         (2, "a"): "circular chain", (2, "b"): "circular chain", (2, None): "no identifier", (2, "z"): "result without a call", (3, "a"): "call without a result",
     }
+
+
+def test_every_use_of_a_repeated_identifier_is_returned(spark):
+    """The calls are made up for the test; identifiers start again at each turn, and the second result is lost."""
+    calls = [(1, t, "call_0", "add", f'{{"x":{t}}}', "call_0" if t > 1 else None) for t in (1, 3, 5)]
+    made = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string"),
+        spark.createDataFrame([(1, 2, "call_0", "r1"), (1, 6, "call_0", "r5")], "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("add", "x", "number", True)], "name string, parameter string, type string, required boolean"),
+    )
+    again = "identifier used again"
+    assert sorted(((r.call_turn, r.result_turn, r.step, r.problem) for r in made.collect()), key=lambda r: r[0]) == [
+        (1, 2, 0, again), (3, None, 1, f"{again}; call without a result"), (5, 6, 2, again),
+    ]
+    assert {json.loads(r.exchange)["arguments"]["x"] for r in made.collect()} == {1, 3, 5}
