@@ -39,9 +39,15 @@ LOOKALIKES = {
 
 #: Log-probabilities of what the channel does to a character.
 DOUBLED_TO_ONE, PUNCTUATION, NO_LETTER, KEPT_AS_IS = -3.0, -1.0, -10.0, -9.0
-
-#: Three or more single characters, each set apart from the next in the same way.
-SPACED = re.compile(r"(?<![^\W_])[^\s.\-_*](?:([ .\-_*])[^\s.\-_*])(?:\1[^\s.\-_*])+(?![^\W_])")
+#: What it costs to read on over a gap that is wider than others between spaced letters.
+WIDE_GAP = -4.0
+#: So many ways to cut spaced letters into words are scored, if their log-probability is at most so much below the best.
+SPLITS, LESS_LIKELY = 8, 4.0
+
+#: Three or more single characters, each set apart from the next by one or more of the same separator.
+SPACED = re.compile(r"(?<![^\W_])[^\s.\-_*](?:([ .\-_*])\1*[^\s.\-_*])(?:\1+[^\s.\-_*])+(?![^\W_])")
+GAP = re.compile(r"([ .\-_*])\1*")
+DOUBLED = re.compile(r"(.)\1")
 REPEATED = re.compile(r"(.)\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:?\"'()[]{}<>*#&%~^=/\\`-_«»…"
@@ -91,11 +97,16 @@ class Restorer:
 
     def __init__(self, model: np.ndarray) -> None:
         self._model = model.tolist()
-        self._code = {c: i for i, c in enumerate(LETTERS, 1)}
+        self._code = {c: i for i, c in enumerate(LETTERS, 1)} | {" ": EDGE}
 
-    def _choices(self, span: str) -> Iterator[list[tuple[str, float]]]:
+    def _choices(self, span: str, boundaries: bool) -> Iterator[list[tuple[str, float]]]:
+        spaced = boundaries and SPACED.fullmatch(span)
+        narrow = min(len(m[0]) for m in GAP.finditer(span)) if spaced else 0
         for run in re.finditer(r"(.)\1*", span, re.DOTALL):
             c, n = run[1], len(run[0])
+            if spaced and GAP.match(c):
+                yield [("", WIDE_GAP if n > narrow else 0.0), (" ", 0.0)]
+                continue
             letters = c if c.isalpha() else LOOKALIKES.get(c, "")
             once = DOUBLED_TO_ONE if n == 2 else 0.0
             choices = [(x, once) for x in letters] + [(x * 2, 0.0) for x in letters if n > 1]
@@ -107,27 +118,37 @@ class Restorer:
             else:
                 yield [("", 0.0)]
 
-    def restore(self, span: str) -> str:
-        """The likeliest spelling of one span in lower case, letters and kept digits only."""
-        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(EDGE, EDGE): (0.0, None)}
-        for choices in self._choices(span):
-            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            for (a, b), (score, path) in best.items():
+    def spellings(self, span: str, most: int, boundaries: bool = True) -> list[str]:
+        """Up to ``most`` spellings of one span, likeliest first, in lower case, letters and kept digits only.
+
+        Spaced-out letters may make several words, unless ``boundaries`` is off.
+        """
+        by_score = lambda way: way[0]
+        best: dict[tuple[int, int], list[tuple[float, tuple | None]]] = {(EDGE, EDGE): [(0.0, None)]}
+        for choices in self._choices(span, boundaries):
+            after: dict[tuple[int, int], list[tuple[float, tuple | None]]] = {}
+            for (a, b), ways in best.items():
                 for piece, cost in choices:
-                    x, y, s = a, b, score + cost
+                    x, y = a, b
                     for c in piece:
                         z = self._code.get(c, OTHER)
-                        s += self._model[x][y][z]
+                        cost += self._model[x][y][z]
                         x, y = y, z
-                    if (x, y) not in after or s > after[x, y][0]:
-                        after[x, y] = (s, (path, piece) if piece else path)
-            best = after
-        _, path = max(((s + self._model[a][b][EDGE], p) for (a, b), (s, p) in best.items()), key=lambda x: x[0])
-        pieces = []
-        while path:
-            path, piece = path
-            pieces.append(piece)
-        return "".join(reversed(pieces))
+                    after.setdefault((x, y), []).extend([(s + cost, (path, piece) if piece else path) for s, path in ways])
+            best = {k: ways if len(ways) <= most else sorted(ways, key=by_score, reverse=True)[:most] for k, ways in after.items()}
+        ends = [(s + self._model[a][b][EDGE], path) for (a, b), ways in best.items() for s, path in ways]
+        ends, found = sorted(ends, key=by_score, reverse=True)[:most], []
+        for _, path in (way for way in ends if way[0] >= ends[0][0] - LESS_LIKELY):
+            pieces = []
+            while path:
+                path, piece = path
+                pieces.append(piece)
+            found.append("".join(reversed(pieces)))
+        return found
+
+    def restore(self, span: str) -> str:
+        """The likeliest spelling of one span."""
+        return self.spellings(span, 1)[0]
 
     def words(self, token: str) -> list[str]:
         """The words that one lower-case token holds, after restoring what is disguised in it."""
@@ -140,6 +161,18 @@ class Restorer:
             return WORD.findall(self.restore(token))
         return [w if not REPEATED.search(w) else self.restore(w) for w in WORD.findall(token)]
 
+    def readings(self, token: str) -> set[str]:
+        """Every word that one lower-case token may be meant as: as written, joined over inner punctuation, and restored."""
+        token = token.strip(EDGES)
+        if token.isalpha() and not DOUBLED.search(token):
+            return {token}
+        if SPACED.fullmatch(token):
+            ways = self.spellings(token, SPLITS) + self.spellings(token, 1, boundaries=False)
+            return {w for way in ways for w in WORD.findall(way)}
+        written = WORD.findall(token)
+        found = {*self.words(token), *written, "".join(written)} - {""}
+        return found | {self.restore(w) for w in found if DOUBLED.search(w)}
+
     def text(self, text: str | None) -> str:
         """A whole text in lower case with every disguised span restored; a null text is empty."""
         spaced = SPACED.sub(lambda m: self.restore(m[0]), (text or "").lower())
@@ -190,7 +223,7 @@ def fit_lexicon(
         return Lexicon({}, 1 / (clean + 2))
 
     def shown(restorer: Restorer, x: str | None) -> set[str]:
-        return {m for t in tokens(x) for w in restorer.words(t) if len(w) > 2 for m in marks(w)}
+        return {m for t in tokens(x) for w in restorer.readings(t) if len(w) > 2 for m in marks(w)}
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
@@ -249,7 +282,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: s
             for x in batch.column(text).to_pylist():
                 found = tokens(x)
                 for t in (t for t in found if t not in seen):
-                    seen[t] = max((weights.get(m, 0.0) for w in restorer.words(t) for m in marks(w)), default=0.0)
+                    seen[t] = max((weights.get(m, 0.0) for w in restorer.readings(t) for m in marks(w)), default=0.0)
                 scores.append(max(map(seen.__getitem__, found), default=0.0) or lexicon.otherwise)
                 if len(seen) > 100_000:
                     seen = {}

@@ -36,6 +36,15 @@ def test_disguised_words_are_restored(made):
     assert restorer.text("The house, 2021.").split() == ["the", "house"]
 
 
+def test_insults_hidden_among_short_words_doubled_letters_and_punctuation_are_scored(spark, made):
+    """The disguised words are made up for the test."""
+    _, _, model, lexicon = made
+    hidden = ["the a n i t w i t", "t h e n i t w i t", "n  i  t  w  i  t", "t h e  n i t w i t", "nittwit", "niitwit", "nit.wit", "ni-twit"]
+    docs = spark.createDataFrame([(i, f"house {x} river") for i, x in enumerate([*hidden, "w i n t e r", "summer letter"])], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model, lexicon).collect()}
+    assert [scores[i] >= 0.5 for i in range(10)] == [True] * 8 + [False] * 2
+
+
 def test_rows_held_out_are_told_apart(made):
     docs, labels, model, lexicon = made
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model, lexicon).collect()}
