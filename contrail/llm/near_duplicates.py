@@ -1,9 +1,9 @@
-"""Near-duplicate documents: a Jaccard join on word shingles through a MinHash LSH forest.
+"""Near-duplicate documents: a Jaccard join on word shingles through MinHash prefixes.
 
 Each distinct text gets a MinHash signature, divided among several trees. In a
-tree, texts are keyed by prefixes of their part of the signature. The join
-first matches long prefixes, which only close copies share, then shortens them
-until pairs at the similarity threshold are found with the target recall.
+tree, texts are keyed by two prefixes of their part of the signature. The join
+first matches the long one, which only close copies share, then the short one.
+Its length follows from the similarity threshold and the target recall.
 Every match is verified on the full shingle sets, and verified links join texts
 into classes.
 
