@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import log
 
 import numpy as np
@@ -222,13 +223,13 @@ def fit_lexicon(
     if not toxic:
         return Lexicon({}, 1 / (clean + 2))
 
-    def shown(restorer: Restorer, x: str | None) -> set[str]:
-        return {m for t in tokens(x) for w in restorer.readings(t) if len(w) > 2 for m in marks(w)}
+    def shown(readings: Callable[[str], set[str]], x: str | None) -> set[str]:
+        return {m for t in tokens(x) for w in readings(t) if len(w) > 2 for m in marks(w)}
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model)
+        readings = lru_cache(1 << 16)(Restorer(model).readings)
         for batch in in_pieces(batches, text, 1 << 18):
-            found = [m for x in batch.column(text).to_pylist() for m in shown(restorer, x)]
+            found = [m for x in batch.column(text).to_pylist() for m in shown(readings, x)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["mark"])
 
     counted = sample.where(F.col(label) == 1).select(text).mapInArrow(marks_of, "mark string").groupBy("mark").count()
@@ -238,9 +239,9 @@ def fit_lexicon(
     in_toxic = {r[0]: r[1] for r in counted.where(F.col("count") >= least).toLocalIterator()}
 
     def known_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model)
+        readings = lru_cache(1 << 16)(Restorer(model).readings)
         for batch in in_pieces(batches, text, 1 << 18):
-            rows = [sorted(shown(restorer, x) & in_toxic.keys()) for x in batch.column(text).to_pylist()]
+            rows = [sorted(shown(readings, x) & in_toxic.keys()) for x in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.string())), batch.column(label)], names=["marks", label])
 
     kind = sample.schema[label].dataType.simpleString()
