@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import digest_index, mixing, near_duplicates, neighbours, quality, sentencepiece, sharding, token_counts, toxicity
+from contrail.llm import digest_index, mixing, near_duplicates, neighbours, quality, ranked_search, sentencepiece, sharding, token_counts, toxicity
 from contrail.plans import tables
 from contrail.session import scratch_path
 
@@ -88,3 +88,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its class of near duplicates: 0.8 or more of all five-word shingles shared."""
     return near_duplicates.near_duplicate_classes(tables.documents(spark, data_dir))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(tables.table_path(data_dir, "benchmark"))
+    return ranked_search.ranked_documents(tables.documents(spark, data_dir), items)
