@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import (
+    aircraft,
     approx,
     cancellations,
+    certainty,
     comparisons,
     corrections,
     measures,
@@ -25,12 +27,14 @@ from contrail.operators import (
     records,
     revisions,
     taxi,
+    timetable,
     words,
 )
-from contrail.plans import jobs, tables
+from contrail.plans import jobs, rollups, tables
 from contrail.session import scratch_path, tune_session
-from contrail.sources import lines
+from contrail.sources import deliveries, lines
 from contrail.sources import metrics as metric_sources
+from contrail.sources.flights import stored_years
 
 
 # On-time probability
@@ -263,9 +267,7 @@ def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight rows of the yearly files 1995 to 2000 (the file decides, not the Year field)."""
-    # The stored names start with the year, so a plain range lets the scan skip row groups of other years.
-    stored = tables.flights(spark, data_dir).where("source_file >= '1995' AND source_file < '2001'")
-    return quality.flights_year_range(stored, 1995, 2000)
+    return quality.flights_year_range(stored_years(tables.flights(spark, data_dir), 1995, 2000), 1995, 2000)
 
 
 def late_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,3 +490,42 @@ def chosen_years_report(spark: SparkSession, data_dir: str, first: int = 2003, l
     store = scratch_path(spark, "raw-years")
     jobs.store_raw_years(tables.flights(spark, data_dir), store)
     return jobs.report_on_years(spark, store, first, last, scratch_path(spark, "years-report"))
+
+
+# Aircraft, journeys, certainty and redeliveries
+
+def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every late flight traced to where its aircraft's lateness began that day."""
+    return aircraft.aircraft_delay_chains(tables.flights(spark, data_dir))
+
+
+def airport_taxi_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean taxi-out time per airport by the number of aircraft already taxiing."""
+    return aircraft.airport_taxi_queues(tables.flights(spark, data_dir))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each airport could be reached from the busiest one, for every day of the timetable."""
+    return timetable.earliest_arrivals(tables.flights(spark, data_dir))
+
+
+def carrier_rank_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain it is that a carrier belongs to the three most or least punctual."""
+    return certainty.carrier_rank_certainty(tables.flights(spark, data_dir))
+
+
+def on_time_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's periods of steady punctuality."""
+    return certainty.on_time_change_points(tables.flights(spark, data_dir))
+
+
+def delivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight lines that redelivered files add, drop or repeat."""
+    return deliveries.delivery_differences(tables.flight_lines(spark, data_dir))
+
+
+def incremental_year_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores yearly totals under the shared scratch folder and answers the goal questions for every span of years."""
+    store = scratch_path(spark, "yearly-totals")
+    rollups.store_yearly_totals(tables.flights(spark, data_dir), store)
+    return rollups.answers_by_span(spark, store)

@@ -24,13 +24,15 @@ def split_record(line: Column, n_fields: int = len(FLIGHT_FIELDS)) -> list[Colum
     return [F.get(parts, i).alias(FLIGHT_FIELDS[i]) for i in range(n_fields)]
 
 
-def read_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_flight_files(spark: SparkSession, paths: str | Sequence[str], names: str | None = None) -> DataFrame:
     """Yearly flight files (plain or compressed) as the raw flight table, blank lines skipped.
 
+    With ``names``, only files whose name matches that pattern are read.
+
     ``source_file`` is the file name and ``ingested_at`` the file's modification
     time (as wall-clock time in the session time zone), taken from the scan's file metadata, so no row leaves the JVM.
     """
-    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths, pathGlobFilter=names)
     # Blank lines carry no record; they are skipped rather than treated as malformed rows.
     return raw.where(F.col("value") != "").select(
         *split_record(F.col("value")),
@@ -39,18 +41,15 @@ def read_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     )
 
 
-def year_range_glob(directory: str, first: int, last: int, suffix: str = ".csv*") -> str:
-    """A path glob naming only the yearly files from ``first`` to ``last``.
-
-    Files that do not exist are simply not matched, so a missing year is not an error.
-    """
-    years = ",".join(str(y) for y in range(first, last + 1))
-    return f"{directory.rstrip('/')}/{{{years}}}{suffix}"
+def year_range_pattern(first: int, last: int, suffix: str = ".csv*") -> str:
+    """A pattern for the names of the yearly files from ``first`` to ``last``: the number right before '.csv' decides."""
+    years = ",".join(str(y) for y in range(first, last + 1)) or "-"
+    return f"{{,*[^0-9]}}{{{years}}}{suffix}"
 
 
 def read_flight_years(spark: SparkSession, directory: str, first: int, last: int) -> DataFrame:
-    """Only the yearly files of the chosen range: unread years cost nothing."""
-    return read_flight_files(spark, year_range_glob(directory, first, last))
+    """Only the yearly files of the chosen range; other files are skipped, and a year without a file is not an error."""
+    return read_flight_files(spark, directory, year_range_pattern(first, last))
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
@@ -67,3 +66,13 @@ def flights_in_years(flights: DataFrame, first: int, last: int) -> DataFrame:
     """Rows of the yearly files ``first``..``last``; the file decides, not the Year field."""
     fy = file_year()
     return without_headers(flights).where(fy.between(first, last))
+
+
+def stored_years(flights: DataFrame, first: int, last: int) -> DataFrame:
+    """The stored rows of the yearly files ``first``..``last``.
+
+    The names of these files are looked up first, which reads one column, so
+    that the scan can skip parts of the table that hold other files.
+    """
+    names = [r[0] for r in flights.select("source_file").distinct().where(file_year().between(first, last)).toLocalIterator()]
+    return flights.where(F.col("source_file").isin(names)) if names else flights.limit(0)

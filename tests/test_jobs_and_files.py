@@ -14,7 +14,7 @@ from contrail.operators.corrections import current_records
 from contrail.operators.metrics import metric_file_sort
 from contrail.plans import jobs
 from contrail.schema import FLIGHT_FIELDS
-from contrail.sources.flights import read_flight_files, read_flight_years, year_range_glob
+from contrail.sources.flights import read_flight_files, read_flight_years, stored_years
 from contrail.sources.sinks import write_ranked_tsv
 
 # Edge-case flights: (Year, carrier, ArrDelay, DepDelay, Origin, Dest, TaxiIn, TaxiOut, Cancelled, Code).
@@ -100,11 +100,21 @@ def test_cancellation_codes_kept_verbatim(spark, edge_dir):
 
 
 def test_year_range_reads_only_chosen_files(spark, edge_dir):
-    assert year_range_glob("/d", 1995, 1997) == "/d/{1995,1996,1997}.csv*"
     flights = read_flight_years(spark, edge_dir, 1990, 2000)
     assert {r.source_file.split(".")[0] for r in flights.select("source_file").distinct().collect()} == {"1995"}
 
 
+def test_year_is_the_number_before_the_suffix(spark, tmp_path):
+    for name in ("flights-1996.csv", "1997.csv", "11996.csv", "1995.csv", "1996-late.csv"):
+        (tmp_path / name).write_text(",".join([name, "1"]) + "\n")
+    found = lambda first, last: {r[0] for r in read_flight_years(spark, str(tmp_path), first, last).select("Year").collect()}
+    assert found(1996, 1997) == {"flights-1996.csv", "1997.csv"}
+    assert found(2001, 2003) == found(1997, 1996) == set()
+    stored = read_flight_files(spark, str(tmp_path))
+    assert {r.Year for r in stored_years(stored, 1996, 1997).collect()} == {"flights-1996.csv", "1997.csv"}
+    assert stored_years(stored, 2001, 2003).isEmpty()
+
+
 def test_ranked_job_writes_sorted_lines_and_refuses_overwrite(spark, edge_dir, tmp_path):
     out = str(tmp_path / "ranked")
     report = jobs.run_ranked_job(spark, "ontime", edge_dir, out)
