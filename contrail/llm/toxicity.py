@@ -50,6 +50,7 @@ SPACED = re.compile(r"(?<![^\W_])[^\s.\-_*](?:([ .\-_*])\1*[^\s.\-_*])(?:\1+[^\s
 GAP = re.compile(r"([ .\-_*])\1*")
 DOUBLED = re.compile(r"(.)\1")
 REPEATED = re.compile(r"(.)\1\1")
+RUN = re.compile(r"(.)\1+")
 WORD = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:?\"'()[]{}<>*#&%~^=/\\`-_«»…"
 PREFIXES = (4, 5, 6, 7)
@@ -149,7 +150,20 @@ class Restorer:
 
     def restore(self, span: str) -> str:
         """The likeliest spelling of one span."""
-        return self.spellings(span, 1)[0]
+        return RUN.sub(self._once_or_twice, span) if span.isalpha() else self.spellings(span, 1)[0]
+
+    def _once_or_twice(self, run: re.Match[str]) -> str:
+        """A repeated letter as it is likeliest meant.
+
+        In a span of letters alone these are the only choices. What the model
+        says of one depends on the letters around it, but not on how often they
+        are meant, so the best path through the lattice takes each at its best.
+        """
+        span, start, end = run.string, run.start(), run.end()
+        code, model = self._code.get, self._model
+        before, own, after = code(span[start - 1], OTHER) if start else EDGE, code(run[1], OTHER), code(span[end], OTHER) if end < len(span) else EDGE
+        once = model[before][own][after] + (DOUBLED_TO_ONE if end - start == 2 else 0.0)
+        return run[1] if once >= model[before][own][own] + model[own][own][after] else run[1] * 2
 
     def words(self, token: str) -> list[str]:
         """The words that one lower-case token holds, after restoring what is disguised in it."""
@@ -165,8 +179,8 @@ class Restorer:
     def readings(self, token: str) -> set[str]:
         """Every word that one lower-case token may be meant as: as written, joined over inner punctuation, and restored."""
         token = token.strip(EDGES)
-        if token.isalpha() and not DOUBLED.search(token):
-            return {token}
+        if token.isalpha():
+            return {token, self.restore(token)}
         if SPACED.fullmatch(token):
             ways = self.spellings(token, SPLITS) + self.spellings(token, 1, boundaries=False)
             return {w for way in ways for w in WORD.findall(way)}
@@ -200,6 +214,13 @@ class Lexicon:
     weights: dict[str, float]
     otherwise: float
 
+    def surest(self, words: set[str]) -> float:
+        """The weight of the surest mark that any of the words has, 0 without one."""
+        weight, best = self.weights.get, 0.0
+        for word in words:
+            best = max(best, weight(word + " ", 0.0), weight(word[:4], 0.0), weight(word[:5], 0.0), weight(word[:6], 0.0), weight(word[:7], 0.0))
+        return best
+
 
 def fit_lexicon(
     docs: DataFrame, labels: DataFrame, model: np.ndarray, text: str = "text", key: str = "doc_id",
@@ -271,19 +292,21 @@ def fit_lexicon(
 def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: str = "text", score: str = "score", keep_text: bool = False) -> DataFrame:
     """Every row of ``docs`` with a score from 0 to 1, in place of the text unless ``keep_text`` is set.
 
+    A column that already has the score's name is replaced.
+
     A text scores as its surest mark does; one without any mark, an empty or a
     null text too, scores the small share of toxic documents that show none.
     """
-    kept = [c for c in docs.columns if keep_text or c != text]
+    kept = [c for c in docs.columns if c != score and (keep_text or c != text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, weights, seen = Restorer(model), lexicon.weights, {}
+        restorer, seen = Restorer(model), {}
         for batch in in_pieces(batches, text, 1 << 22):
             scores = []
             for x in batch.column(text).to_pylist():
                 found = tokens(x)
                 for t in (t for t in found if t not in seen):
-                    seen[t] = max((weights.get(m, 0.0) for w in restorer.readings(t) for m in marks(w)), default=0.0)
+                    seen[t] = lexicon.surest(restorer.readings(t))
                 scores.append(max(map(seen.__getitem__, found), default=0.0) or lexicon.otherwise)
                 if len(seen) > 100_000:
                     seen = {}
