@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import scratch_path
@@ -27,6 +28,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str = "_row") -> DataFrame:
+    """``docs`` with a number of its own for every row, the same each time the rows are read.
+
+    It is made of the file that a row lies in and its place there, so ids may
+    be null or repeated. A table that is not read from files is written first.
+    """
+    try:
+        files = docs.select(F.col("_metadata.file_path").alias("_file"))
+    except AnalysisException:
+        docs = stored(docs, "numbered")
+        files = docs.select(F.col("_metadata.file_path").alias("_file"))
+    # One row for each file.
+    files = stored(files.distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long")), "files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, F.shiftleft("_number", 40).bitwiseOR(F.col("_place")).alias(name))
+
+
 def sample_by_hash(keys: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of ``key``; the same rows on every run.
 

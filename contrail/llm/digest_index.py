@@ -35,7 +35,9 @@ def open_index(spark: SparkSession, path: str, buckets: int = 64) -> str:
     return name
 
 
-def deduplicate(docs: DataFrame, index: str, batch: str, text: str = "text", key: str = "doc_id", buckets: int = 64) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, index: str, batch: str, text: str = "text", key: str = "doc_id", buckets: int = 64, row: str | None = None
+) -> DataFrame:
     """Which rows of ``docs`` stay, given the texts already in ``index``; new texts are appended to it.
 
     Returns one row per document: its id, ``keep_id`` (the id that holds this
@@ -43,20 +45,25 @@ def deduplicate(docs: DataFrame, index: str, batch: str, text: str = "text", key
     ``kept`` and ``text_sha256``. Of equal texts the row with the smallest id
     stays, unless an earlier batch brought the text. Rows that share both id
     and text count as one row delivered again and stay or go together; a null
-    id stays only where no other row has the text.
+    id stays only where no other row has the text. With ``row``, the name of a
+    column of unique numbers, exactly one row of each text stays, and that
+    column is returned as well.
 
     ``batch`` names the delivery. Running a batch again, after a failure for
     instance, gives the same answer and appends nothing twice.
     """
     spark = docs.sparkSession
-    digests = stored(docs.select(F.col(key).cast("long").alias(key), text_digest(text).alias("text_sha256")), "digests")
+    own = [row] if row else []
+    digests = stored(docs.select(F.col(key).cast("long").alias(key), text_digest(text).alias("text_sha256"), *own), "digests")
+    # Of equal ids the smallest row number stays; a null id comes last.
+    staying = [F.min(F.struct(F.col(key).isNull(), key, row))[row].alias("_staying")] if row else []
     groups = stored(
-        digests.groupBy("text_sha256").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("group_size")), "digest-groups"
+        digests.groupBy("text_sha256").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("group_size"), *staying), "digest-groups"
     )
     unseen = groups.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
     unseen = unseen.select("text_sha256", F.col("_first").alias("keep_id"), F.lit(batch).alias("batch"))
     unseen.repartition(buckets, "text_sha256").write.insertInto(index)
     known = groups.drop("_first").join(spark.table(index).hint("merge"), "text_sha256")
     rows = attach_groups(digests, known, "text_sha256", "group_size")
-    kept = (F.col("batch") == batch) & F.col(key).eqNullSafe(F.col("keep_id"))
-    return rows.select(key, "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    kept = (F.col("batch") == batch) & (F.col(row) == F.col("_staying") if row else F.col(key).eqNullSafe(F.col("keep_id")))
+    return rows.select(key, "keep_id", "group_size", kept.alias("kept"), "text_sha256", *own)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.common import NOT_SPACES, stored
+from contrail.llm.common import NOT_SPACES, numbered, stored
 
 #: The hash line has 60 bits, divided 12 at a time.
 BITS, STEP = 60, 12
@@ -49,7 +49,7 @@ def shares(sizes: dict[str | None, int], weights: Sequence[float], most: float)
 
 def mixture(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0,
-    text: str = "text", key: str = "doc_id", source: str = "source",
+    text: str = "text", key: str = "doc_id", source: str = "source", row: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document: ``copies`` from 0 to ``most``.
 
@@ -57,13 +57,15 @@ def mixture(
     ``source_size``, the source's ``target`` and ``copies``. A document is
     taken as often as its source's target holds the source whole, and once
     more if its hash lies below the source's threshold. A null text has no
-    words. Rows repeated with the same id and text are taken alike. One number
-    per source passes through the driver.
+    words. Rows repeated with the same id and text are taken alike. With
+    ``row``, that column is returned as well. One number per source passes
+    through the driver.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
+    own = [F.col(row).alias("_row")] if row else []
     rows = docs.select(
-        F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
+        *own, F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.regexp_count(content, F.lit(NOT_SPACES)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.col(key), F.crc32(content.cast("binary")), F.lit(seed)), 64 - BITS).alias("place"),
     )
@@ -79,7 +81,7 @@ def mixture(
         table = F.broadcast(table)
     joined = rows.alias("r").join(table.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
     copies = F.col("_whole") + (F.col("place") < F.col("_edge")).cast("int")
-    return joined.select("doc_id", "r.source", "size", "source_size", "target", copies.alias("copies"))
+    return joined.select("doc_id", "r.source", "size", "source_size", "target", copies.alias("copies"), *(F.col("_row").alias(row) for _ in own))
 
 
 def _thresholds(rows: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, int]:
@@ -118,8 +120,8 @@ def _thresholds(rows: DataFrame, budgets: dict[str | None, float]) -> dict[str |
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it."""
-    plan = mixture(docs, weights, most, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(plan.dropDuplicates(["_id"]), F.col("doc_id").eqNullSafe(F.col("_id")))
+    """The documents of the mix with all their columns, each as often as the mix takes it; ids may repeat."""
+    rows = numbered(docs)
+    plan = mixture(rows, weights, most, seed, row="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     repeats = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return taken.withColumn("_repeat", repeats).select(*docs.columns)
+    return rows.join(plan, "_row").withColumn("_repeat", repeats).select(*docs.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import digest_index, mixing, near_duplicates, sentencepiece, toxicity
-from contrail.llm.common import stored
+from contrail.llm.common import numbered, stored
 from contrail.llm.queries import tokenizer_file, training_labels
 from contrail.plans import tables
 from contrail.session import scratch_path
@@ -26,15 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
+    rows = numbered(docs)
     index = digest_index.open_index(spark, scratch_path(spark, "corpus-digests"))
-    decided = digest_index.deduplicate(docs, index, "corpus")
-    return _without(docs, decided.where("NOT kept").select("doc_id"))
+    decided = digest_index.deduplicate(rows, index, "corpus", row="_row")
+    return _without(rows, decided.where("NOT kept").select("_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return _without(docs, classes.where("doc_id != class_id").select("doc_id"))
+    rows = numbered(docs)
+    classes = near_duplicates.near_duplicate_classes(rows, key="_row")
+    return _without(rows, classes.where("_row != class_id").select("_row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,11 +50,11 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "source", "lang", "tokens")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``; a list of up to a million ids is broadcast."""
-    dropped = stored(dropped.distinct(), "dropped")
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number is not among ``dropped``, without it; a list of up to a million numbers is broadcast."""
+    dropped = stored(dropped, "dropped")
     dropped = F.broadcast(dropped) if dropped.count() <= near_duplicates.FEW_IDS else dropped
-    return docs.join(dropped, "doc_id", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 STAGES = [
