@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,22 @@ def sample_by_hash(keys: DataFrame, key: str, most: int) -> DataFrame:
     return keys.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(aim / total * (1 << 30)))
 
 
+def tidied(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, giving back a task's memory when it ends.
+
+    Python workers outlive their tasks, so what they keep is missing in later stages.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return whole
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the text of each piece stays near ``most_bytes``; a longer text comes alone."""
     for batch in batches:
@@ -71,7 +89,6 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -
             end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, side="right")))
             yield batch.slice(start, end - start)
             start = end
-    # Python workers outlive their tasks; memory kept here would be missing in later stages.
     pa.default_memory_pool().release_unused()
 
 

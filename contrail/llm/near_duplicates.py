@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from contrail.llm.common import attach_groups, in_pieces, list_column, stored
+from contrail.llm.common import attach_groups, in_pieces, list_column, stored, tidied
 
 TREES, DEPTH = 16, 8
 #: In prefix buckets of up to so many texts, pairs of different classes are listed one by one; larger ones are compared in blocks.
@@ -102,7 +102,7 @@ def _signatures(docs: DataFrame, size: int, short: int, text: str, key: str) ->
                 columns.append(list_column(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(digests, pa.binary()), *columns], names=["id", "words", "long", "short"])
 
-    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(run, "id long, words binary, long array<long>, short array<long>")
+    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(tidied(run), "id long, words binary, long array<long>, short array<long>")
 
 
 def _sets(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
@@ -115,7 +115,7 @@ def _sets(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
             sizes = pa.array([len(x) for x in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(key), list_column(sets, pa.int64()), sizes], names=["id", "set", "size"])
 
-    return docs.select(key, text).mapInArrow(run, "id long, set array<long>, size long")
+    return docs.select(key, text).mapInArrow(tidied(run), "id long, set array<long>, size long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -106,12 +106,12 @@ def nearest_by_product(
     ``queries`` has the same columns as ``vectors``; a query never finds its own
     id. Ties go to the smaller id. ``most_sampled`` bounds the sample on which
     the grid is fitted; every vector is indexed. Vectors that are null, zero or
-    hold null or non-finite components take no part, nor do those of another
-    length than most. Of equal vectors only the ``k + 1`` smallest ids are
+    hold null or non-finite components take no part, nor do those without an id
+    or of another length than most. Rows that share an id are ranked each. Of equal vectors only the ``k + 1`` smallest ids are
     indexed, since no result can hold more.
     """
     spark = vectors.sparkSession
-    rows = vectors.where(usable(vector)).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    rows = vectors.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     lengths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if not lengths:
         return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
@@ -148,7 +148,7 @@ def nearest_by_product(
             picked = batch.take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(strips, pa.int32()), pa.array(seconds, pa.list_(pa.int32()))], names=["id", "v", "i", "js"])
 
-    asked = queries.where(usable(vector)).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    asked = queries.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     asked = asked.where(F.size("v") == lengths["n"])
     visits = stored(asked.mapInArrow(walk, "id long, v array<double>, i int, js array<int>"), "cell-visits")
     # A strip of the grid holds all cells with the same first centroid. Large and busy strips are divided among tasks.

@@ -20,6 +20,8 @@ from contrail.llm.common import in_pieces, sample_by_hash
 
 #: Half a chunk in bytes: chunks are two blocks long and begin at every block.
 BLOCK = 256
+#: Blocks worked on at a time, however long a text is.
+STEP = 4096
 
 
 @dataclass
@@ -42,13 +44,28 @@ def laid_out(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(padded + bytes(width - 1), dtype=np.uint8), blocks
 
 
-def responses(net: Network, data: np.ndarray) -> np.ndarray:
-    """Each filter's response at each byte."""
-    n = len(data) - len(net.filters) + 1
-    total = net.filters[0].take(data[:n], axis=0)
-    for offset in range(1, len(net.filters)):
-        total += net.filters[offset].take(data[offset : offset + n], axis=0)
-    return total
+def strongest(net: Network, data: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each block, and at which of its bytes.
+
+    Texts lie side by side, so the last windows of one would reach into the
+    next; they are left out. The padding before them has seen all of the text.
+    """
+    width, blocks = len(net.filters), int(counts.sum())
+    ends = np.cumsum(counts) * BLOCK
+    values, places = np.empty((blocks, len(net.bias)), np.float32), np.empty((blocks, len(net.bias)), np.int64)
+    for start in range(0, blocks, STEP):
+        size = min(STEP, blocks - start) * BLOCK
+        part = data[start * BLOCK : start * BLOCK + size + width - 1]
+        total = net.filters[0].take(part[:size], axis=0)
+        for offset in range(1, width):
+            total += net.filters[offset].take(part[offset : offset + size], axis=0)
+        here = ends[(ends > start * BLOCK) & (ends <= start * BLOCK + size)] - start * BLOCK
+        total[(here[:, None] - np.arange(1, width)).ravel()] = -np.inf
+        total = total.reshape(-1, BLOCK, len(net.bias))
+        where = total.argmax(1)
+        places[start : start + len(where)] = where
+        values[start : start + len(where)] = np.take_along_axis(total, where[:, None], 1)[:, 0]
+    return values, places
 
 
 def pooled(blocks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +79,8 @@ def probabilities(net: Network, texts: Sequence[bytes]) -> np.ndarray:
     if not len(texts):
         return np.zeros(0)
     data, counts = laid_out(texts, len(net.filters))
-    step = 4096 * BLOCK  # bytes at a time
-    strongest = np.concatenate([
-        responses(net, data[i : i + step + len(net.filters) - 1]).reshape(-1, BLOCK, len(net.bias)).max(1)
-        for i in range(0, int(counts.sum()) * BLOCK, step)
-    ])
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    chunks = np.tanh(pooled(strongest, starts, counts)[0] + net.bias)
+    chunks = np.tanh(pooled(strongest(net, data, counts)[0], starts, counts)[0] + net.bias)
     features = np.hstack([np.add.reduceat(chunks, starts) / counts[:, None], np.maximum.reduceat(chunks, starts)])
     return 1 / (1 + np.exp(-(features @ net.combine + net.offset[0]).astype(np.float64)))
 
@@ -99,12 +111,10 @@ def train(texts: Sequence[bytes], labels: Sequence[int], filters: int = 16, widt
 def _slopes(net: Network, texts: Sequence[bytes], y: np.ndarray) -> list[np.ndarray]:
     width, n_filters = len(net.filters), len(net.bias)
     data, counts = laid_out(texts, width)
-    raw = responses(net, data).reshape(-1, BLOCK, n_filters)
-    where = raw.argmax(1)
-    strongest = np.take_along_axis(raw, where[:, None], 1)[:, 0]
+    highest, where = strongest(net, data, counts)
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
     owner = np.repeat(np.arange(len(texts)), counts)
-    joined, after = pooled(strongest, starts, counts)
+    joined, after = pooled(highest, starts, counts)
     chunks = np.tanh(joined + net.bias)
     mean, top = np.add.reduceat(chunks, starts) / counts[:, None], np.maximum.reduceat(chunks, starts)
     features = np.hstack([mean, top])
@@ -114,7 +124,7 @@ def _slopes(net: Network, texts: Sequence[bytes], y: np.ndarray) -> list[np.ndar
     is_top = chunks == top[owner]
     is_top = is_top / np.maximum(np.add.reduceat(is_top.astype(np.float32), starts), 1)[owner]
     slope = error[owner][:, None] * (to_mean / counts[owner][:, None] + to_top * is_top) * (1 - chunks**2)
-    block = np.where(strongest >= strongest[after], np.arange(len(chunks))[:, None], after[:, None])
+    block = np.where(highest >= highest[after], np.arange(len(chunks))[:, None], after[:, None])
     byte = block * BLOCK + np.take_along_axis(where, block, 0)
     column = np.broadcast_to(np.arange(n_filters), byte.shape)
     for_filters = np.zeros_like(net.filters)
@@ -126,26 +136,27 @@ def _slopes(net: Network, texts: Sequence[bytes], y: np.ndarray) -> list[np.ndar
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
-    most_documents: int = 4000, most_bytes: int = 16_384,
+    most_documents: int = 4000,
 ) -> Network:
-    """A network trained on a bounded sample of labelled documents.
+    """A network trained on a bounded sample of labelled documents, with their whole texts.
 
-    ``most_documents`` bounds the sample, and a training text longer than
-    ``most_bytes`` is represented by that many bytes from its middle; scoring
-    has no such limit. Null labels and repeated texts are left out. Without any
-    labelled document, scores mean nothing and are near one half.
+    ``most_documents`` bounds the sample; scoring has no such limit. Null
+    labels are left out, and repeated texts count once, as poor if any of them
+    is. Without any labelled document, scores mean nothing and are near one half.
     """
     wanted = sample_by_hash(labels.where(F.col(label).isNotNull()).select(key, label), key, most_documents)
-    raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    middle = F.greatest(F.lit(1), F.floor((F.octet_length(raw) - most_bytes) / 2)).cast("int")
-    sample = docs.join(F.broadcast(wanted), key).select(F.substring(raw, middle, F.lit(most_bytes)).alias("raw"), label)
-    rows = sample.dropDuplicates(["raw"]).orderBy(F.xxhash64("raw")).toArrow()
+    raw = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw")
+    sample = docs.join(F.broadcast(wanted), key).groupBy(raw).agg(F.min(label).alias(label))
+    rows = sample.orderBy(F.xxhash64("raw")).toArrow()
     return train([bytes(x) for x in rows["raw"].to_pylist()], rows[label].to_pylist())
 
 
 def score_quality(docs: DataFrame, net: Network, text: str = "text", score: str = "score") -> DataFrame:
-    """Every row of ``docs`` with the texts' column replaced by a probability of good quality; null counts as empty."""
-    kept = [c for c in docs.columns if c != text]
+    """Every row of ``docs`` with the texts' column replaced by a probability of good quality.
+
+    A null text counts as empty. A column that already has the score's name is replaced.
+    """
+    kept = [c for c in docs.columns if c not in (text, score)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, text, 1 << 20):

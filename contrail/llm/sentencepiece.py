@@ -22,11 +22,13 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from contrail.llm.common import in_pieces
+from contrail.llm.common import in_pieces, tidied
 
 SPACE = "▁"
 #: Words remembered from one block of text to the next; those not met again for so many new words are forgotten.
 MOST_WORDS = 250_000
+#: The same for workers that have to leave memory to others.
+FEW_WORDS = 30_000
 
 
 _kept: dict[bytes, Codec] = {}
@@ -34,7 +36,7 @@ _kept: dict[bytes, Codec] = {}
 
 def _codec(model: bytes, keep_words: bool) -> Codec:
     if not keep_words:
-        return Codec(model)
+        return Codec(model, FEW_WORDS)
     if model not in _kept:
         _kept[model] = Codec(model)
     return _kept[model]
@@ -58,7 +60,7 @@ def marked_words(text: str) -> list[str]:
 class Codec:
     """Pieces of a byte-pair SentencePiece model with byte fallback, and encodings of words."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, most_words: int = MOST_WORDS) -> None:
         from sentencepiece import SentencePieceProcessor
 
         own = SentencePieceProcessor(model_proto=model)
@@ -78,6 +80,7 @@ class Codec:
         self._adjacent: dict[tuple[str, str], bool] = {}
         self._steps: dict[str, tuple[str, tuple[str, ...]]] = {}
         self._known: dict[str, bytes] = {}
+        self._most = most_words
         self._older: dict[str, bytes] = {}
 
     def merged(self, unit: str) -> list[str]:
@@ -96,14 +99,14 @@ class Codec:
         return parts
 
     def _stand_apart(self, pair: tuple[str, str]) -> bool:
-        if len(self._adjacent) > 400_000:
+        if len(self._adjacent) > 1.6 * self._most:
             self._adjacent.clear()
         found = self._adjacent[pair] = self.merged("".join(pair)) == [x for x in pair if x]
         return found
 
     def _step(self, tail: str) -> tuple[str, tuple[str, ...]]:
         """The longest end of ``tail`` that begins a piece, and the pieces that ``tail`` ends with, longest first."""
-        if len(self._steps) > 400_000:
+        if len(self._steps) > 1.6 * self._most:
             self._steps.clear()
         ends = [tail[i:] for i in range(len(tail))]
         found = self._steps[tail] = next((x for x in ends if x in self._beginnings), ""), tuple(x for x in ends if x in self._ids)
@@ -149,7 +152,7 @@ class Codec:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The identifiers of each text as packed 32-bit numbers; none for an empty or null one."""
         split = [marked_words(x) if x else [] for x in texts]
-        if len(self._known) > MOST_WORDS:
+        if len(self._known) > self._most:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         new = set().union(*split) - known.keys()
@@ -183,7 +186,7 @@ def encode(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, tokens])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, f"{fields}, `{tokens}` array<int>")
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run if keep_words else tidied(run), f"{fields}, `{tokens}` array<int>")
 
 
 def _rows(lists: pa.ListArray) -> Iterator[list[int]]:

@@ -22,8 +22,8 @@ from contrail.llm.common import in_pieces
 #: How text is split before byte pairs are merged, for vocabularies in rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A stretch of white space longer than this is encoded in pieces, which the splitting pattern could not match whole.
-LONG_BLANK = re.compile(r"\s{50000}")
+#: White space too long for the splitting pattern to match; it is one piece by that pattern, but for its last character before a word.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{50000,}")
 
 RULES = ("first", "last", "most")
 
@@ -45,11 +45,13 @@ def _encoder(ranks: bytes):
 def token_ends(text: str, ranks: bytes) -> np.ndarray:
     """Where each token of the text ends, in bytes of its UTF-8 form."""
     encoding, lengths = _encoder(ranks)
-    stretches, start = [], 0
+    ids, start = [], 0
     for blank in LONG_BLANK.finditer(text):
-        stretches.append(text[start : blank.end()])
-        start = blank.end()
-    ids = [i for x in [*stretches, text[start:]] for i in encoding.encode_ordinary(x)]
+        end = blank.end() - (blank.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : blank.start()])
+        ids += encoding._encode_single_piece(text[blank.start() : end])
+        start = end
+    ids += encoding.encode_ordinary(text[start:])
     return np.cumsum(lengths[np.asarray(ids, dtype=np.int64)])
 
 

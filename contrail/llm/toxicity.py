@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import in_pieces, sample_by_hash, stored
+from contrail.llm.common import in_pieces, sample_by_hash, stored, tidied
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xDF, 0x100))).replace("÷", "")
 EDGE, OTHER = 0, len(LETTERS) + 1
@@ -232,12 +232,12 @@ def fit_lexicon(
     in more toxic documents than chance explains, given how many marks were
     tried. Marks are then taken greedily; a document counts a quarter for each
     mark it already has, so words that merely travel with insults, as in copies
-    of one text, earn next to nothing. Repeated texts count once. Null labels
-    are left out; without toxic examples every score is the same small value.
+    of one text, earn next to nothing. Repeated texts count once, as toxic if any
+    of them is. Null labels are left out; without toxic examples every score is the same small value.
     """
     wanted = sample_by_hash(labels.where(F.col(label).isNotNull()).select(key, label), key, most_documents)
     sample = stored(
-        docs.select(key, text).join(F.broadcast(wanted), key).dropDuplicates([text]).select(text, label), "toxic-sample"
+        docs.select(key, text).join(F.broadcast(wanted), key).groupBy(text).agg(F.max(label).alias(label)), "toxic-sample"
     )
     sizes = {r[0]: r[1] for r in sample.groupBy(label).count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -313,4 +313,4 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, lexicon: Lexicon, text: s
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, score])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
-    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, f"{fields}, `{score}` double" if fields else f"`{score}` double")
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(tidied(run), f"{fields}, `{score}` double" if fields else f"`{score}` double")

@@ -20,8 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents whose toxicity score is below one half."""
     model = toxicity.character_model(docs)
     lexicon = toxicity.fit_lexicon(docs, training_labels(spark, data_dir, "toxic"), model)
-    scored = toxicity.score_toxicity(docs, model, lexicon, score="_score", keep_text=True)
-    return scored.where("_score < 0.5").select(*docs.columns)
+    rows = numbered(docs)
+    scored = toxicity.score_toxicity(rows.select("_row", "text"), model, lexicon)
+    return _without(rows, scored.where("score >= 0.5").select("_row"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

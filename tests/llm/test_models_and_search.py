@@ -44,7 +44,15 @@ def test_section_tokens_sum_up_to_the_document(spark, odd):
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.section)
         assert sum(r.tokens for r in mine) == len(token_counts.token_ends(text or "", ranks))
         assert "".join((text or "")[r.start : r.end] for r in mine) == (text or "")
+
+
+def test_white_space_of_any_length_is_encoded_alike(monkeypatch):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     assert len(token_counts.token_ends(" " * 1_000_000 + "a", ranks)) > 0
+    texts = ["a" + " " * 700 + "b  c", "x" + " \n" * 300 + "y", "  " * 200, "a\t\t\t\t\t\tb  ", " " * 60 + "\x1cq"]
+    whole = [token_counts.token_ends(x, ranks).tolist() for x in texts]
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(token_counts.LONG_BLANK.pattern.replace("50000", "5")))
+    assert [token_counts.token_ends(x, ranks).tolist() for x in texts] == whole
 
 
 def test_tokens_over_a_boundary_follow_the_rule():
@@ -131,7 +139,7 @@ def test_nearest_vectors_reach_their_recall(spark):
     v = rng.normal(size=(3000, 16)).round(3)
     v[100:160] = v[100]  # copies tie and go by id
     rows = [(i, x.tolist()) for i, x in enumerate(v)]
-    rows += [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [1.0] * 3)]
+    rows += [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [1.0] * 3), (None, [9.0] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found: dict[int, list] = {}
     for r in sorted(neighbours.nearest_by_product(table, table.where("vec_id % 20 = 0")).collect(), key=lambda r: (r.query_id, r.rank)):

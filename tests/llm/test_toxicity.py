@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -36,6 +37,27 @@ def test_disguised_words_are_restored(made):
     assert restorer.text("The house, 2021.").split() == ["the", "house"]
 
 
+def test_restored_spelling_is_the_likeliest_of_all(made):
+    """Every way to read a span, scored one by one."""
+    model, rng = made[2], random.Random(9)
+    restorer, code = toxicity.Restorer(model), {c: i for i, c in enumerate(toxicity.LETTERS, 1)}
+
+    def score(letters, cost):
+        path = [toxicity.EDGE] * 2 + [code[c] for c in letters] + [toxicity.EDGE]
+        return cost + sum(float(model[a][b][c]) for a, b, c in zip(path, path[1:], path[2:]))
+
+    for _ in range(200):
+        span = "".join(c * rng.choice((1, 1, 2, 3)) for c in rng.choice(WORDS))
+        ways = [("", 0.0)]
+        for run in re.finditer(r"(.)\1*", span):
+            n = len(run[0])
+            choices = [(run[1], toxicity.DOUBLED_TO_ONE if n == 2 else 0.0)] + [(run[1] * 2, 0.0)] * (n > 1)
+            ways = [(text + piece, cost + more) for text, cost in ways for piece, more in choices]
+        best = max(score(*way) for way in ways)
+        assert max(score(*way) for way in ways if way[0] == restorer.restore(span)) == pytest.approx(best)
+        assert restorer.restore(span) == restorer.spellings(span, 1)[0]
+
+
 def test_insults_hidden_among_short_words_doubled_letters_and_punctuation_are_scored(spark, made):
     """The disguised words are made up for the test."""
     _, _, model, lexicon = made
