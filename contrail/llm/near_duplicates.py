@@ -1,16 +1,18 @@
-"""Near-duplicate documents: a Jaccard join on word shingles through MinHash prefixes.
-
-Each distinct text gets a MinHash signature, divided among several trees. In a
-tree, texts are keyed by two prefixes of their part of the signature. The join
-first matches the long one, which only close copies share, then the short one.
-Its length follows from the similarity threshold and the target recall.
-Every match is verified on the full shingle sets, and verified links join texts
-into classes.
-
-A group of thousands of near copies shares its prefixes as a whole. Its members
+"""Near-duplicate documents: a Jaccard join on word shingles through a MinHash LSH forest.
+
+Each distinct text gets a MinHash signature, cut into one label for each tree.
+A tree is its labels in sorted order, which makes it a prefix trie: texts whose
+labels begin alike lie side by side and form a node. The join first compares
+texts whose whole labels match, as close copies do. The links found there show
+how similar linked texts are in this corpus. From that the matched prefix is
+shortened, one value at a time, until the expected share of links that meet in
+some tree reaches the target recall. Every match is verified on the full
+shingle sets, and verified links join texts into classes.
+
+A group of thousands of near copies shares its nodes as a whole. Its members
 are first compared with a leader, which puts most of them into one class. What
-then still shares a prefix but no class is compared pair by pair. Large groups
-are split into blocks for this: a task compares two blocks and returns only the
+then still shares a node but no class is compared pair by pair. Large nodes are
+split into blocks for this: a task compares two blocks and returns only the
 links that join classes. Texts equal in all their words are reduced to one
 before the join.
 """
@@ -22,28 +24,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from contrail.llm.common import attach_groups, in_pieces, list_column, stored, tidied
 
 TREES, DEPTH = 16, 8
-#: In prefix buckets of up to so many texts, pairs of different classes are listed one by one; larger ones are compared in blocks.
-SMALL = 32
+LABEL = 1 + 2 * DEPTH
 #: A block holds about so many shingles at most. Groups of more than SPREAD texts are cut into up to BLOCKS blocks even below that.
-BLOCK_SHINGLES, SPREAD, BLOCKS = 1 << 19, 64, 16
+BLOCK_SHINGLES, SPREAD, BLOCKS = 1 << 19, 512, 16
 #: Up to so many document ids are broadcast.
 FEW_IDS = 1_000_000
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
-def prefix_length(threshold: float, recall: float) -> int:
-    """The longest prefix with which a pair at ``threshold`` meets in some tree with probability ``recall``."""
-    for length in range(DEPTH, 1, -1):
-        if 1 - (1 - threshold**length) ** TREES >= recall:
-            return length
-    return 1
+def meeting_chance(similarity: float, length: int) -> float:
+    """How likely two texts share a prefix of ``length`` values in at least one tree."""
+    return 1 - (1 - similarity**length) ** TREES
+
+
+def shortened(links: dict[float, int], threshold: float, recall: float) -> int:
+    """The longest prefix that is expected to find the share ``recall`` of all links.
+
+    ``links`` counts by similarity the links that whole labels found. Each
+    stands for those of its kind that whole labels miss. One more link right at
+    ``threshold`` is always reckoned with, so few findings never end the search
+    early.
+    """
+    all_links = {s: n / meeting_chance(s, DEPTH) for s, n in links.items()}
+    all_links[threshold] = all_links.get(threshold, 0) + 1
+    length = DEPTH
+    while length > 1 and sum(n * meeting_chance(s, length) for s, n in all_links.items()) < recall * sum(all_links.values()):
+        length -= 1
+    return length
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -74,8 +88,11 @@ def shingles(texts: list[str | None], size: int) -> tuple[list[bytes], np.ndarra
     return digests, joined[inside[:n]], np.maximum(taken - size + 1, 0)
 
 
-def _signatures(docs: DataFrame, size: int, short: int, text: str, key: str) -> DataFrame:
-    """Per document the digest of its words and, for each tree, a hash of the long and of the short prefix."""
+def _signatures(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
+    """Per document the digest of its words and its labels in all trees, one after the other; no labels without a word.
+
+    A label is the tree's number in one byte and two bytes of each of DEPTH minima.
+    """
     rng = np.random.default_rng(7)
     factors = (rng.integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -84,25 +101,32 @@ def _signatures(docs: DataFrame, size: int, short: int, text: str, key: str) ->
             digests, hashes, counts = shingles(batch.column(text).to_pylist(), size)
             full = counts > 0
             starts = (np.cumsum(counts) - counts)[full]
-            prefixes = np.zeros((2, TREES, int(full.sum())), np.uint64)
-            if len(starts):
-                for tree in range(TREES):
-                    key_so_far = np.full(len(starts), tree, np.uint64)
-                    for depth in range(DEPTH):
-                        least = np.minimum.reduceat((hashes * factors[tree * DEPTH + depth]) >> np.uint64(16), starts)
-                        key_so_far = _mixed(key_so_far + least)
-                        if depth + 1 == short:
-                            prefixes[1, tree] = key_so_far
-                    prefixes[0, tree] = key_so_far
-            columns = []
-            for found in prefixes.view(np.int64):
-                rows, at = [np.zeros(0, np.int64)] * len(counts), np.flatnonzero(full)
-                for i, values in zip(at, found.T, strict=True):
-                    rows[i] = values
-                columns.append(list_column(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(digests, pa.binary()), *columns], names=["id", "words", "long", "short"])
-
-    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(tidied(run), "id long, words binary, long array<long>, short array<long>")
+            minima = np.zeros((len(starts), TREES * DEPTH), np.uint16)
+            for i, factor in enumerate(factors if len(starts) else []):
+                minima[:, i] = np.minimum.reduceat((hashes * factor) >> np.uint64(16), starts) & np.uint64(0xFFFF)
+            labels = np.zeros((len(starts), TREES, LABEL), np.uint8)
+            labels[:, :, 0] = np.arange(TREES)
+            labels[:, :, 1:] = minima.view(np.uint8).reshape(-1, TREES, 2 * DEPTH)
+            of_rows = iter(labels)
+            signatures = pa.array([next(of_rows).tobytes() if x else None for x in full], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(digests, pa.binary()), signatures], names=["id", "words", "signature"])
+
+    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(tidied(run), "id long, words binary, signature binary")
+
+
+def _node(length: int) -> Column:
+    """The trie node of a label at a depth of ``length`` values."""
+    return F.xxhash64(F.substring("label", 1, 1 + 2 * length))
+
+
+def _forest(signed: DataFrame, shortest: int) -> DataFrame:
+    """The sorted labels (label, id) of all trees, without texts that are alone in their node at the depth ``shortest``."""
+    place = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    labels = signed.where("signature IS NOT NULL").select("id", "signature", place)
+    labels = labels.select("id", F.expr(f"substring(signature, tree * {LABEL} + 1, {LABEL})").alias("label")).withColumn("node", _node(shortest))
+    shared = stored(labels.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-nodes")
+    together = attach_groups(labels, shared, "node", "n").select("label", "id")
+    return stored(together.repartitionByRange("label", "id").sortWithinPartitions("label", "id"), "forest")
 
 
 def _sets(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
@@ -119,12 +143,13 @@ def _sets(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sets are as similar as ``threshold`` or more."""
+    """The pairs (a, b) whose sets are as similar as ``threshold`` or more, with their ``similarity``."""
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("_a"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("_b"))
     common = F.size(F.array_intersect("_a", "_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("_common", common)
-    return both.where(F.col("_common") >= threshold * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b")
+    both = both.withColumn("_all", F.size("_a") + F.size("_b") - F.col("_common"))
+    return both.where(F.col("_common") >= threshold * F.col("_all")).select("a", "b", (F.col("_common") / F.col("_all")).alias("similarity"))
 
 
 def similar_rows(
@@ -247,19 +272,18 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes
 
 
-def _with_leaders(members: DataFrame, classes: DataFrame, bucket: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Buckets that hold several classes: their members, each with its class and the bucket's leader."""
-    labelled = members.join(classes, "id").select(F.col(bucket).alias("bucket"), "id", "label")
-    order = F.col("id") if not seed else F.xxhash64("id", F.lit(seed))
+def _unsettled(forest: DataFrame, classes: DataFrame, length: int) -> DataFrame:
+    """The members of all nodes that hold several classes: bucket, id, label, and the node's leader with its label."""
+    labelled = forest.select(_node(length).alias("bucket"), "id").join(classes, "id")
     groups = labelled.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("o"), "id", "label")).alias("leader"), F.min("label").alias("_low"), F.max("label").alias("_high"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("id", "label")).alias("leader"), F.min("label").alias("_low"), F.max("label").alias("_high"), F.count(F.lit(1)).alias("n")
     )
-    groups = stored(groups.where("_low < _high").select("bucket", "n", F.col("leader.id").alias("lead"), F.col("leader.label").alias("lead_label")), "buckets")
-    return labelled, groups
+    groups = groups.where("_low < _high").select("bucket", "n", F.col("leader.id").alias("lead"), F.col("leader.label").alias("lead_label"))
+    return attach_groups(labelled, stored(groups, "nodes"), "bucket", "n")
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.998, text: str = "text", key: str = "doc_id"
+    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.9995, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """One row per document with its class of near duplicates.
 
@@ -267,36 +291,29 @@ def near_duplicate_classes(
     ``links`` (other texts to which the join verified a similarity of
     ``threshold`` or more on shingles of ``size`` words) and ``copies`` (rows
     whose words are all the same). Chains of links make one class, and all
-    pairs of different texts in a class are compared for ``links``. Texts without a word are copies of each other and have no links;
-    null texts count as empty. Rows that repeat an id are taken as one document
-    if their words are the same.
+    pairs of different texts in a class are compared for ``links``. ``recall``
+    is the share of all links that the forest is expected to find. Texts
+    without a word are copies of each other and have no links; null texts count
+    as empty. Rows that repeat an id are taken as one document if their words
+    are the same.
     """
-    short = prefix_length(threshold, recall)
-    signed = stored(_signatures(docs, size, short, text, key), "signatures")
+    signed = stored(_signatures(docs, size, text, key), "signatures")
     texts = stored(signed.groupBy("words").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
     of_reps = signed.join(texts.select(F.col("rep").alias("id"), "words"), ["id", "words"]).dropDuplicates(["id"])
-    keys = of_reps.select("id", F.explode(F.arrays_zip("long", "short")).alias("k")).select("id", "k.long", "k.short")
-    shared = keys.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(attach_groups(keys, stored(shared, "shared-prefixes"), "short", "n").drop("n"), "forest")
-    ids = stored(members.select("id").distinct(), "candidates")
+    forest = _forest(of_reps, shortened({}, threshold, recall))
+    ids = stored(forest.select("id").distinct(), "candidates")
     chosen = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
     candidates = docs.select(F.col(key).cast("long").alias("id"), text).join(chosen, "id").dropDuplicates(["id"])
     sets = stored(_sets(candidates, size, text, "id"), "shingle-sets")
     classes = ids.select("id", F.col("id").alias("label"))
-    for turn, bucket in enumerate(["long", "short", "short"]):
-        labelled, groups = _with_leaders(members, classes, bucket, max(0, turn - 1))
-        inside = attach_groups(labelled, groups, "bucket", "n")
-        pairs = inside.where("label != lead_label").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-        if turn == 2:
-            few = inside.where(F.col("n") <= SMALL).select("bucket", "id", "label")
-            other = few.select("bucket", F.col("id").alias("b"), F.col("label").alias("_other"))
-            pairs = pairs.union(few.join(other, "bucket").where("id < b AND label != _other").select(F.col("id").alias("a"), "b"))
-        classes = merge_classes(classes, stored(_verified(pairs.distinct(), sets, threshold), "links"))
-    labelled, groups = _with_leaders(members, classes, "short", 2)
-    large = stored(groups.where(F.col("n") > SMALL), "large-buckets")
-    if not large.isEmpty():
-        inside = attach_groups(labelled, large, "bucket", "n").select("bucket", "id", "label", (F.col("label") == F.col("lead_label")).alias("settled"))
-        classes = merge_classes(classes, stored(_in_blocks(inside, sets, threshold, count=False), "links"))
+    pairs = _unsettled(forest, classes, DEPTH).where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(_verified(pairs, sets, threshold), "links")
+    classes = merge_classes(classes, links.select("a", "b"))
+    # At most a hundred rows.
+    found = links.groupBy(F.greatest(F.lit(threshold), F.floor(F.col("similarity") * 100) / 100).alias("similarity")).count().collect()
+    length = shortened({r["similarity"]: r["count"] for r in found}, threshold, recall)
+    inside = _unsettled(forest, classes, length).select("bucket", "id", "label", (F.col("label") == F.col("lead_label")).alias("settled"))
+    classes = merge_classes(classes, stored(_in_blocks(inside, sets, threshold, count=False), "links"))
     inside = classes.select(F.col("label").alias("bucket"), "id", "label", F.lit(False).alias("settled"))
     ends = _in_blocks(inside, sets, threshold, count=True).groupBy(F.col("a").alias("rep")).agg(F.sum("b").alias("links"))
     classed = texts.join(classes.withColumnRenamed("id", "rep"), "rep", "left").join(ends, "rep", "left")

@@ -78,6 +78,13 @@ def test_quality_is_learned_from_bytes(spark, odd):
     assert one > two
 
 
+def test_prefixes_shorten_as_far_as_the_links_ask_for():
+    close, mixed = {0.98: 100_000}, {0.98: 1000, 0.8: 1000}
+    lengths = [near_duplicates.shortened(links, 0.8, 0.9995) for links in (close, mixed, {})]
+    assert lengths == sorted(lengths, reverse=True) and lengths[0] == near_duplicates.DEPTH and lengths[1] < lengths[0]
+    assert near_duplicates.meeting_chance(0.8, lengths[2]) >= 0.9995
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
