@@ -30,7 +30,7 @@ from contrail.operators import (
     timetable,
     words,
 )
-from contrail.plans import jobs, rollups, tables
+from contrail.plans import clustering, jobs, rollups, tables
 from contrail.session import scratch_path, tune_session
 from contrail.sources import deliveries, lines
 from contrail.sources import metrics as metric_sources
@@ -323,6 +323,13 @@ def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.read_year_partitioned(spark, path)
 
 
+def flights_clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the flights so that filters on date, origin or destination skip files, under the shared scratch folder, and reads them back."""
+    path = scratch_path(spark, "flights_clustered")
+    clustering.write_clustered(tables.flights(spark, data_dir), path, 64)
+    return clustering.read_clustered(spark, path)
+
+
 def flight_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per flight: the latest delivery wins, then the larger delays."""
     tune_session(spark)
