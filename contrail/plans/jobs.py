@@ -169,7 +169,8 @@ def write_year_partitioned(flights: DataFrame, path: str, quarantine_path: str |
     Dynamic partition overwrite replaces exactly the years present in this run,
     so re-running a year replaces its partition instead of adding a copy.
     Malformed rows are not written to the table; with ``quarantine_path`` they
-    go there, partitioned the same way and replaced the same way.
+    go there, partitioned the same way and replaced the same way, also where a
+    year has none any more; ``read_quarantined`` reads them.
 
     Rows are first brought together by year, and a busy year is divided into
     several parts, so the number of files follows the data and not the number
@@ -184,14 +185,27 @@ def write_year_partitioned(flights: DataFrame, path: str, quarantine_path: str |
         .parquet(path)
     )
     if quarantine_path:
-        (
-            malformed_flights(flights)
-            .withColumn("file_year", file_year())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_year")
-            .parquet(quarantine_path)
-        )
+        checked = flights.where(not_header()).select(file_year().alias("file_year"))
+        _replace_quarantined(malformed_flights(flights).withColumn("file_year", file_year()), checked, quarantine_path)
+
+
+def _replace_quarantined(bad: DataFrame, checked: DataFrame, path: str) -> None:
+    """Replace the quarantined rows of every partition that ``checked`` names in its only column.
+
+    Dynamic overwrite leaves partitions alone for which it gets no row. One
+    that has become clean therefore gets a single row without a ``reason``,
+    which takes the place of its earlier rows.
+    """
+    (part,) = checked.columns
+    still_bad = bad.select(F.col(part).alias("_bad")).distinct()
+    clean = checked.distinct().join(still_bad, F.col(part).eqNullSafe(F.col("_bad")), "left_anti")
+    rows = bad.unionByName(clean, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The rows now in quarantine, without the marks of partitions that have become clean."""
+    return spark.read.parquet(path).where(F.col("reason").isNotNull())
 
 
 def read_year_partitioned(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -275,8 +289,8 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> dic
     source_dir = F.regexp_replace(F.col("path"), "/[^/]*$", "")
     parsed = parse_flight_lines(lines).withColumn("source_dir", source_dir)
     bad = quarantined_flight_lines(lines).withColumn("source_dir", source_dir)
-    for df, path, parts in ((parsed, table_path, ("source_dir", "Year")), (bad, quarantine_path, ("source_dir",))):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_dir", "Year").parquet(table_path)
+    _replace_quarantined(bad, lines.select(source_dir.alias("source_dir")), quarantine_path)
     return {r.status: r.n_lines for r in line_counts(lines).collect()}
 
 

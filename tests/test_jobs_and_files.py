@@ -181,6 +181,28 @@ def test_partitioned_store_rerun_replaces_years(spark, edge_dir, tmp_path):
     assert jobs.read_year_partitioned(spark, path, 1995, 1995).count() == 4
 
 
+def test_a_corrected_year_leaves_the_quarantine(spark, tmp_path):
+    def delivered(**delays: str):
+        schema = ", ".join(f"{f} string" for f in FLIGHT_FIELDS) + ", source_file string, ingested_at string"
+        rows = [(*("1" if f != "ArrDelay" else delay for f in FLIGHT_FIELDS), f"{year[1:]}.csv.bz2", "2009-01-01 00:00:00") for year, delay in delays.items()]
+        return spark.createDataFrame(rows, schema).withColumn("ingested_at", F.to_timestamp_ntz("ingested_at"))
+
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    jobs.write_year_partitioned(delivered(y1995="x", y1996="x"), table, quarantine)
+    assert sorted(r.file_year for r in jobs.read_quarantined(spark, quarantine).collect()) == [1995, 1996]
+    jobs.write_year_partitioned(delivered(y1995="5"), table, quarantine)
+    assert [r.file_year for r in jobs.read_quarantined(spark, quarantine).collect()] == [1996]
+    assert jobs.read_year_partitioned(spark, table).count() == 1
+
+
+def test_a_corrected_folder_of_lines_leaves_the_quarantine(spark, tmp_path):
+    good = _line(("1999", "AA", "3", "4", "JFK", "LAX", "5", "6", "0", "NA"))
+    for line, left in ((good + ",", 1), (good, 0)):
+        lines = spark.createDataFrame([("drop/f.csv", 0, line)], "path string, offset long, line string")
+        jobs.ingest_lines(lines, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+        assert jobs.read_quarantined(spark, str(tmp_path / "quarantine")).count() == left
+
+
 def test_corrections_keep_latest_and_rerun_is_noop(spark, tmp_path):
     from contrail.operators.records import typed_flights
 
