@@ -53,16 +53,18 @@ def write_clustered(flights: DataFrame, path: str, files: int) -> None:
     the first range. An existing ``path`` is an error.
     """
     rows = flights.where(not_header()).select(*RAW_FLIGHTS_SCHEMA.fieldNames(), flight_date().alias("flight_date"))
-    orders = [F.unix_date("flight_date").cast("long"), code_order("Origin"), code_order("Dest")]
+    # Columns of their own, so that each is worked out once for a row.
+    rows = rows.withColumns({"_date": F.unix_date("flight_date").cast("long"), "_origin": code_order("Origin"), "_dest": code_order("Dest")})
+    orders = ["_date", "_origin", "_dest"]
     shares = [i / 2**BITS for i in range(1, 2**BITS)]
     starts = rows.agg(*(F.percentile_approx(order, shares, 1000) for order in orders)).first()
-    ranges = []
+    ranges = {}
     for order, found in zip(orders, starts, strict=True):
-        above = [F.coalesce((order > start).cast("int"), F.lit(0)) for start in found or []]
-        ranges.append(sum(above, F.lit(0)))
-    placed = rows.withColumn("_position", curve_position(ranges))
+        above = [F.coalesce((F.col(order) > start).cast("int"), F.lit(0)) for start in found or []]
+        ranges[order] = sum(above, F.lit(0))
+    placed = rows.withColumns(ranges).withColumn("_position", curve_position([F.col(order) for order in orders]))
     curve = ["_position", "flight_date", "Origin", "Dest", "FlightNum", "TailNum", "DepTime"]
-    placed.repartitionByRange(files, *curve).sortWithinPartitions(*curve).drop("_position").write.mode("errorifexists").parquet(path)
+    placed.repartitionByRange(files, *curve).sortWithinPartitions(*curve).drop("_position", *orders).write.mode("errorifexists").parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str) -> DataFrame:
