@@ -325,6 +325,7 @@ def flights_year_partitioned_table(spark: SparkSession, data_dir: str) -> DataFr
 
 def flights_clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the flights so that filters on date, origin or destination skip files, under the shared scratch folder, and reads them back."""
+    tune_session(spark)
     path = scratch_path(spark, "flights_clustered")
     clustering.write_clustered(tables.flights(spark, data_dir), path, 64)
     return clustering.read_clustered(spark, path)
