@@ -45,6 +45,16 @@ def test_a_late_arrival_breaks_a_connection(spark):
     assert [tuple(r) for r in network.broken_connections(table).collect()] == [("Y", "AA", 2, 1, 0.5)]
 
 
+def test_connections_shuffle_no_whole_rows_and_count_copies_once(spark):
+    onward = {"Origin": "Y", "Dest": "W", "CRSDepTime": "945", "FlightNum": "2"}
+    # Two rows alike but for which of two unused fields is null are two flights.
+    one, other = {"TailNum": None, "CancellationCode": "N"}, {"TailNum": "N", "CancellationCode": None}
+    found = network.broken_connections(flights(spark, one, one, other, onward, onward))
+    assert [tuple(r) for r in found.collect()] == [("Y", "AA", 2, 0, 0.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "SecurityDelay" in line]
+
+
 def test_carriers_are_compared_where_they_meet(spark):
     late, other = {"ArrDelay": "16"}, {"UniqueCarrier": "BB"}
     table = flights(spark, {}, late, other, other, other | late, other | late, {"Origin": "Q"})
