@@ -123,3 +123,19 @@ def test_redelivered_year_replaces_only_its_own_totals(spark, tmp_path):
     assert {f.name: f.stat().st_mtime_ns for f in (tmp_path / "totals" / "file_year=2000").iterdir()} == kept
     got = {(r.first_year, r.last_year): r.value for r in rollups.answers_by_span(spark, store).where("side = 'highest'").collect()}
     assert got == {(2000, 2000): 0.75, (2001, 2001): 1.0, (2000, 2001): 0.875}
+
+
+def test_longer_journeys_take_no_more_jobs(spark):
+    def jobs(n_stops: int) -> int:
+        stops = ["A", *(f"S{i}" for i in range(n_stops))]
+        day = {"Year": "2001", "Month": "1", "DayofMonth": "1", "CRSElapsedTime": "20"}
+        rows = [day | {"Origin": a, "Dest": b, "CRSDepTime": f"{6 + i}00", "CRSArrTime": f"{6 + i}20"} for i, (a, b) in enumerate(itertools.pairwise(stops))]
+        group = f"journeys-{n_stops}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert timetable.earliest_arrivals(_flights(spark, rows)).count() == n_stops
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(9) == jobs(2)
