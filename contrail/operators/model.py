@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.fields import parse_int
 from contrail.operators.ontime import counted_flights
+from contrail.session import scratch_path
 
 CATEGORICAL = ("c_carrier", "c_origin", "c_dest")
 NUMERIC = ("x_month", "x_day_of_week", "x_dep_hour", "x_distance")
@@ -59,18 +60,26 @@ def model_rows(flights: DataFrame) -> DataFrame:
 
 
 def on_time_pipeline(max_iter: int = 25, reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all columns counts their values in one pass.
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_on_time_model(flights: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training rows; returns the model and the prepared rows (training and held out)."""
-    rows = model_rows(flights)
+    """Fit on the training rows; returns the model and the prepared rows (training and held out).
+
+    Fitting and scoring go over the rows several times, so they are typed once
+    and kept under the shared scratch folder.
+    """
+    prepared = model_rows(flights)
+    path = scratch_path(flights.sparkSession, "model-rows")
+    prepared.write.parquet(path)
+    rows = flights.sparkSession.read.schema(prepared.schema).parquet(path)
     model = on_time_pipeline().fit(rows.where(~F.col("held_out")))
     return model, rows
 

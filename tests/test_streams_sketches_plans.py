@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from contrail.operators import approx, ontime, taxi, words
+from contrail.operators import approx, model, ontime, taxi, words
 from contrail.plans import tables
 from contrail.schema import RAW_FLIGHTS_SCHEMA
 from contrail.streaming import live
@@ -260,3 +260,9 @@ def test_one_scan_measures_equal_the_separate_rankings(spark, data_root):
         have = sorted(got[name])
         assert [(a, b) for a, b, _ in have] == [(a, b) for a, b, _ in want], name
         assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for (_, _, x), (_, _, y) in zip(have, want)), name
+
+
+def test_model_rows_are_typed_once(spark, small_dir):
+    flights = tables.flights(spark, small_dir)
+    _, rows = model.fit_on_time_model(flights)
+    assert not set(rows.inputFiles()) & set(flights.inputFiles())
