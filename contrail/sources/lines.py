@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.fields import cast_checked_field, field_is_valid, parse_int
+from contrail.functions.fields import cast_checked_field, field_is_valid, parse_int, typed_once
 from contrail.schema import FLIGHT_FIELDS, NUMERIC_FIELDS
 
 N_FIELDS = len(FLIGHT_FIELDS)
@@ -54,8 +54,9 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    parts = F.split(F.col("line"), ",", -1)
-    out = lines.withColumn("_parts", parts).withColumn("_n", F.size("_parts"))
+    """The lines with their fields; each line is split once, however many checks look at its fields."""
+    parts = F.split(F.col("line"), ",", -1).alias("_parts")
+    out = typed_once(lines, *[F.col(c) for c in lines.columns], parts).withColumn("_n", F.size("_parts"))
     return out.withColumns({f: F.get(F.col("_parts"), i) for i, f in enumerate(FLIGHT_FIELDS)})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from contrail.operators import approx, model, ontime, taxi, words
 from contrail.plans import tables
 from contrail.schema import RAW_FLIGHTS_SCHEMA
+from contrail.sources import lines
 from contrail.streaming import live
 
 
@@ -97,6 +98,12 @@ def test_on_time_plan_stays_in_the_jvm_and_pushes_filters(spark, small_dir):
     assert "ReadSchema: struct<Year:string,UniqueCarrier:string,ArrDelay:string,DepDelay:string>" in plan
 
 
+def test_parsing_splits_each_line_once(spark, small_dir):
+    raw = tables.flight_lines(spark, small_dir)
+    for parsed in (lines.parse_flight_lines(raw), lines.quarantined_flight_lines(raw)):
+        assert _plan(parsed).count("split(line") == 1
+
+
 def test_taxi_plan_reads_flights_once(spark, small_dir):
     df = taxi.taxi_airport_ranking(tables.flights(spark, small_dir))
     plan = df._jdf.queryExecution().sparkPlan().toString()
