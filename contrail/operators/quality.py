@@ -38,13 +38,18 @@ def flights_without_headers(flights: DataFrame) -> DataFrame:
     return flights.where(not_header()).select(*ALL_COLUMNS)
 
 
-def deduplicated_flights(flights: DataFrame) -> DataFrame:
-    """One row per distinct non-header row, nulls equal to nulls.
+def _copies_together(flights: DataFrame) -> DataFrame:
+    """All columns, with equal rows in the same partition.
 
-    ``distinct`` aggregates in two phases: copies collapse inside each task
-    before the shuffle, so even a row repeated a billion times ships once per task.
+    Most rows have no copy, so looking for copies before the shuffle would
+    only hold every whole row that a task reads in its memory.
     """
-    return flights.where(not_header()).select(*ALL_COLUMNS).distinct()
+    return flights.select(*ALL_COLUMNS).repartition(*ALL_COLUMNS)
+
+
+def deduplicated_flights(flights: DataFrame) -> DataFrame:
+    """One row per distinct non-header row, nulls equal to nulls."""
+    return _copies_together(flights.where(not_header())).distinct()
 
 
 def duplicate_flight_rows(flights: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from contrail.operators import approx, model, ontime, taxi, words
+from contrail.operators import approx, corrections, model, ontime, quality, taxi, words
 from contrail.plans import tables
 from contrail.schema import RAW_FLIGHTS_SCHEMA
 from contrail.sources import lines
@@ -104,6 +104,14 @@ def test_parsing_splits_each_line_once(spark, small_dir):
         assert _plan(parsed).count("split(line") == 1
 
 
+def _holds_rows_before_the_shuffle(df) -> bool:
+    return "Aggregate" in _plan(df).split("Exchange", 1)[1]
+
+
+def test_deduplication_holds_no_rows_before_the_shuffle(spark, small_dir):
+    assert not _holds_rows_before_the_shuffle(quality.deduplicated_flights(tables.flights(spark, small_dir)))
+
+
 def test_taxi_plan_reads_flights_once(spark, small_dir):
     df = taxi.taxi_airport_ranking(tables.flights(spark, small_dir))
     plan = df._jdf.queryExecution().sparkPlan().toString()
