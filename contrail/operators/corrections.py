@@ -6,10 +6,10 @@ among deliveries at the same instant the greatest ArrDelay wins, then the
 greatest DepDelay, nulls lowest.
 
 The choice is an aggregate, ``max(struct(ingested_at, ArrDelay, DepDelay,
-...))`` per identity, rather than a ranking window: it reduces inside each
-task before the shuffle, so a flight delivered millions of times still costs
-one partial row per task, and merging new rows into a table is the same
-reduction over the union, which makes a re-run with the same rows a no-op.
+...))`` per identity, so merging new rows into a table is the same reduction
+over the union, which makes a re-run with the same rows a no-op. Few flights
+are delivered twice, so rows are brought together by identity first: reducing
+them before the shuffle would hold all rows that a task reads in its memory.
 """
 
 from __future__ import annotations
@@ -31,11 +31,14 @@ def current_records(typed: DataFrame) -> DataFrame:
         key_present = key_present & F.col(k).isNotNull()
     order_first = ["ingested_at", "ArrDelay", "DepDelay"]
     rest = [c for c in _TYPED if c not in order_first]
-    best = F.max(F.struct(*[F.col(c) for c in order_first + rest])).alias("_best")
+    keys = [f"_k_{k}" for k in FLIGHT_IDENTITY]
+    record = F.struct(*[F.col(c) for c in order_first + rest]).alias("_record")
     return (
         typed.where(key_present)
-        .groupBy(*[F.col(k).alias(f"_k_{k}") for k in FLIGHT_IDENTITY])
-        .agg(best)
+        .select(*[F.col(k).alias(f"_k_{k}") for k in FLIGHT_IDENTITY], record)
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.max("_record").alias("_best"))
         .select(*[F.col(f"_best.{c}").alias(c) for c in _TYPED])
     )
 

@@ -112,6 +112,10 @@ def test_deduplication_holds_no_rows_before_the_shuffle(spark, small_dir):
     assert not _holds_rows_before_the_shuffle(quality.deduplicated_flights(tables.flights(spark, small_dir)))
 
 
+def test_corrections_hold_no_rows_before_the_shuffle(spark, small_dir):
+    assert not _holds_rows_before_the_shuffle(corrections.flight_corrections_upsert(tables.flights(spark, small_dir)))
+
+
 def test_taxi_plan_reads_flights_once(spark, small_dir):
     df = taxi.taxi_airport_ranking(tables.flights(spark, small_dir))
     plan = df._jdf.queryExecution().sparkPlan().toString()
