@@ -55,7 +55,8 @@ def deduplicated_flights(flights: DataFrame) -> DataFrame:
 def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
     """Distinct rows (headers included) delivered at least twice, with their number of copies."""
     return (
-        flights.groupBy(*ALL_COLUMNS)
+        _copies_together(flights)
+        .groupBy(*ALL_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )

@@ -116,6 +116,10 @@ def test_corrections_hold_no_rows_before_the_shuffle(spark, small_dir):
     assert not _holds_rows_before_the_shuffle(corrections.flight_corrections_upsert(tables.flights(spark, small_dir)))
 
 
+def test_counting_copies_holds_no_rows_before_the_shuffle(spark, small_dir):
+    assert not _holds_rows_before_the_shuffle(quality.duplicate_flight_rows(tables.flights(spark, small_dir)))
+
+
 def test_taxi_plan_reads_flights_once(spark, small_dir):
     df = taxi.taxi_airport_ranking(tables.flights(spark, small_dir))
     plan = df._jdf.queryExecution().sparkPlan().toString()
