@@ -12,6 +12,7 @@ import json
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,6 +200,14 @@ def _replace_quarantined(bad: DataFrame, checked: DataFrame, path: str) -> None:
     (part,) = checked.columns
     still_bad = bad.select(F.col(part).alias("_bad")).distinct()
     clean = checked.distinct().join(still_bad, F.col(part).eqNullSafe(F.col("_bad")), "left_anti")
+    try:
+        earlier = bad.sparkSession.read.schema(bad.schema).parquet(path).where(F.col("reason").isNotNull())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        held = earlier.select(F.col(part).alias("_held")).distinct()
+        clean = clean.join(held, F.col(part).eqNullSafe(F.col("_held")), "left_semi")
     rows = bad.unionByName(clean, allowMissingColumns=True)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
