@@ -19,7 +19,9 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from contrail.llm.common import in_pieces, tidied
@@ -31,6 +33,13 @@ MOST_WORDS = 250_000
 FEW_WORDS = 30_000
 
 
+#: The pieces that may follow one: whether merging leaves both, by piece.
+Neighbours = dict[str | None, str | bool]
+#: A piece that a text ends with, minus its length, its packed identifiers and its neighbours.
+Ending = tuple[str, int, bytes, Neighbours]
+#: A beginning of pieces: by the next letter, what it turns into and the pieces that end there; under None, its text.
+Tail = dict[str | None, object]
+
 _kept: dict[bytes, Codec] = {}
 
 
@@ -76,9 +85,9 @@ class Codec:
         self._raw = [b"" if own.is_control(i) else own.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for value, i in self._bytes.items():
             self._raw[i] = bytes([value])
+        self._bytes_of: pa.Array | None = None
         self._packed = {piece: array("i", [i]).tobytes() for piece, i in self._ids.items()}
-        self._adjacent: dict[tuple[str, str], bool] = {}
-        self._steps: dict[str, tuple[str, tuple[str, ...]]] = {}
+        self._forget_steps()
         self._known: dict[str, bytes] = {}
         self._most = most_words
         self._older: dict[str, bytes] = {}
@@ -98,18 +107,35 @@ class Codec:
                 scores[i - 1] = get(parts[i - 1] + parts[i], never)
         return parts
 
-    def _stand_apart(self, pair: tuple[str, str]) -> bool:
-        if len(self._adjacent) > 1.6 * self._most:
-            self._adjacent.clear()
-        found = self._adjacent[pair] = self.merged("".join(pair)) == [x for x in pair if x]
+    def _forget_steps(self) -> None:
+        """Start the walk's tables anew; both only remember what can be worked out again."""
+        self._after: dict[str, Neighbours] = {}
+        self._tails: dict[str, Tail] = {}
+        self._remembered = 0
+
+    def _neighbours(self, piece: str) -> Neighbours:
+        """Which pieces merging leaves next to ``piece``, as far as known; under None, ``piece`` itself."""
+        if piece not in self._after:
+            self._after[piece] = {None: piece}
+        return self._after[piece]
+
+    def _stand_apart(self, near: Neighbours, piece: str) -> bool:
+        pair = near[None], piece
+        self._remembered += 1
+        found = near[piece] = self.merged("".join(pair)) == [x for x in pair if x]
         return found
 
-    def _step(self, tail: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of ``tail`` that begins a piece, and the pieces that ``tail`` ends with, longest first."""
-        if len(self._steps) > 1.6 * self._most:
-            self._steps.clear()
-        ends = [tail[i:] for i in range(len(tail))]
-        found = self._steps[tail] = next((x for x in ends if x in self._beginnings), ""), tuple(x for x in ends if x in self._ids)
+    def _step(self, tail: Tail, letter: str) -> tuple[Tail, tuple[Ending, ...]]:
+        """The longest end of the text so far that begins a piece, and the pieces that the text ends with, longest first.
+
+        The letter alone comes last, whether it is a piece or not.
+        """
+        text = tail[None] + letter
+        ends = [text[i:] for i in range(len(text))]
+        longest = next((x for x in ends if x in self._beginnings), "")
+        fitting = tuple((x, -len(x), self._pack(x), self._neighbours(x)) for x in ends if x in self._ids or x == letter)
+        self._remembered += 1
+        found = tail[letter] = self._tails.setdefault(longest, {None: longest}), fitting
         return found
 
     def _pack(self, piece: str) -> bytes:
@@ -117,12 +143,15 @@ class Codec:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words, given without the mark of the space before them, in one walk of their trie."""
-        ids, adjacent, steps = self._packed, self._adjacent, self._steps
-        before, last, encoded, tails = "", [""], [b""], [""]
+        if self._remembered > 3 * self._most:
+            self._forget_steps()
+        known, step, stand_apart = self._known, self._step, self._stand_apart
+        # What is known at every letter of the path: the last piece's neighbours, the encoding, the tail.
+        before, last, encoded, tails = "", [self._neighbours("")], [b""], [self._tails.setdefault("", {None: ""})]
         for plain in sorted(words):
             word = SPACE + plain
             if plain.startswith(" "):  # runs of spaces have pieces of equal score
-                self._known[plain] = b"".join(map(self._pack, self.merged(word.replace(" ", SPACE))))
+                known[plain] = b"".join(map(self._pack, self.merged(word.replace(" ", SPACE))))
                 continue
             shared = 0
             for a, b in zip(before, word, strict=False):
@@ -131,23 +160,19 @@ class Codec:
                 shared += 1
             del last[shared + 1 :], encoded[shared + 1 :], tails[shared + 1 :]
             tail = tails[shared]
-            for end, letter in enumerate(word[shared:], shared + 1):
-                tail += letter
-                tail, fitting = steps.get(tail) or self._step(tail)
-                for piece in fitting:
-                    start = end - len(piece)
-                    pair = (last[start], piece)
-                    if (fits := adjacent.get(pair)) is None:
-                        fits = self._stand_apart(pair)
+            for letter in word[shared:]:
+                tail, fitting = tail.get(letter) or step(tail, letter)
+                for piece, start, packed, after in fitting:
+                    near = last[start]
+                    if (fits := near.get(piece)) is None:
+                        fits = stand_apart(near, piece)
                     if fits:
                         break
-                else:
-                    piece, start = letter, end - 1
-                last.append(piece)
+                last.append(after)
                 tails.append(tail)
-                encoded.append(encoded[start] + (ids.get(piece) or self._pack(piece)))
+                encoded.append(encoded[start] + packed)
             before = word
-            self._known[plain] = encoded[-1]
+            known[plain] = encoded[-1]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The identifiers of each text as packed 32-bit numbers; none for an empty or null one."""
@@ -163,6 +188,21 @@ class Codec:
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self._raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each row of identifiers; none for a null row."""
+        if self._bytes_of is None:
+            self._bytes_of = pa.array(self._raw, pa.large_binary())
+        found = self._bytes_of.take(lists.flatten())
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        letters = np.frombuffer(found.buffers()[1], np.int64)[found.offset :] if len(found) else np.zeros(1, np.int64)
+        edges = letters[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
+        texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(edges), found.buffers()[2])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # pieces of letters that do not make up a whole one
+            return pa.array([self.decode(x or ()) for x in lists.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1).cast(pa.string())
+
 
 def encode(
     docs: DataFrame, model: bytes, text: str = "text", tokens: str = "tokens", keep_text: bool = True, keep_words: bool = True
@@ -189,13 +229,6 @@ def encode(
     return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run if keep_words else tidied(run), f"{fields}, `{tokens}` array<int>")
 
 
-def _rows(lists: pa.ListArray) -> Iterator[list[int]]:
-    """Each row's numbers; none for a null row."""
-    flat, edges = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-    for (start, end), there in zip(pairwise(edges), lists.is_valid().to_pylist(), strict=True):
-        yield flat[start:end].tolist() if there else []
-
-
 def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of each array of identifiers in the column ``text``; null arrays give empty texts.
 
@@ -209,8 +242,8 @@ def decode(encoded: DataFrame, model: bytes, tokens: str = "tokens", text: str =
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [own.decode(x) for x in _rows(batch.column(tokens))]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, text])
+                texts = own.decode_all(batch.column(tokens))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts], names=[*kept, text])
 
     fields = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in kept)
     return encoded.select(*kept).mapInArrow(run, f"{fields}, `{text}` string")

@@ -7,6 +7,7 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contrail.llm import near_duplicates, neighbours, quality, sentencepiece, token_counts
@@ -37,6 +38,16 @@ def test_sentencepiece_equals_the_model_and_restores_texts(spark, odd):
     assert sentencepiece.encode(odd.limit(0), model).count() == 0
 
 
+def test_whole_columns_are_decoded_like_single_rows():
+    codec = sentencepiece.Codec(tokenizer_file("piece_bpe_32k.model"))
+    rows = [array("i", x).tolist() for x in codec.encode(["the house", "", "日本 😀 é", "  two  "])]
+    # The last row is made up for the test: it ends in the middle of a letter.
+    rows += [None, rows[0], array("i", codec.encode(["𝄞"])[0]).tolist()[:-1]]
+    lists = pa.array(rows, pa.list_(pa.int32()))
+    for part in (lists, lists[:5], lists[1:6], lists[:0]):
+        assert codec.decode_all(part).to_pylist() == [codec.decode(x or ()) for x in part.to_pylist()]
+
+
 def test_section_tokens_sum_up_to_the_document(spark, odd):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     rows = token_counts.section_tokens(odd, ranks).collect()
