@@ -33,6 +33,7 @@ from contrail.operators.taxi import airport_taxi_average
 from contrail.operators.words import word_count
 from contrail.plans.tables import DOCUMENTS_SCHEMA, LINES_SCHEMA
 from contrail.schema import RAW_FLIGHTS_SCHEMA
+from contrail.session import tune_session
 from contrail.sources.lines import parse_flight_lines, quarantined_flight_lines
 
 # Files that one micro-batch reads at most, so that a long backlog takes neither one huge batch nor one batch a file.
@@ -195,6 +196,7 @@ def run_current_on_time_stream(spark: SparkSession, landing: str, root: str, fil
     one counts does not depend on the order of arrival, so batches merge by
     the same rule, and a replayed batch changes nothing.
     """
+    tune_session(spark)  # reading every key field as a number makes methods that the JVM would not compile
     rows = delivered_delays(read_landing(spark, landing, RAW_FLIGHTS_SCHEMA, files_per_batch))
     run_to_completion(start_changes_stream(rows, f"{root}/latest", f"{root}/checkpoint", mode="append", transform=latest_deliveries))
     return current_on_time(spark, root)

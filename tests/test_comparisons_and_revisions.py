@@ -10,6 +10,7 @@ import pytest
 from contrail.operators import comparisons, network, revisions
 from contrail.plans import jobs
 from contrail.schema import RAW_FLIGHTS_SCHEMA
+from contrail.session import HUGE_METHOD_LIMIT
 from contrail.sources.lines import line_ledger, read_lines_with_offsets
 from contrail.streaming import live
 
@@ -82,6 +83,18 @@ def test_corrections_replace_and_keep_their_history(spark, tmp_path):
             assert [tuple(r) for r in live.run_current_on_time_stream(spark, landing, root).collect()] == [("AA", 1, 1, 1.0)], first
 
 
+def test_large_methods_of_the_delivery_stream_are_avoided(spark, tmp_path):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "65535")
+    try:
+        flights(spark, {}).write.parquet(str(tmp_path / "landing"))
+        live.run_current_on_time_stream(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+        assert spark.conf.get(limit) == HUGE_METHOD_LIMIT
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_lines_know_the_byte_where_they_start(spark, tmp_path, ending):
     # Invented lines of many lengths, some with letters of two bytes, some empty.
